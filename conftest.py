@@ -1,0 +1,72 @@
+"""Fixtures shared by all tests."""
+
+import os
+
+import pytest
+
+from wayrank import settings
+from wayrank.session import build_session
+
+pytest.register_assert_rewrite("tests.support")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving time shows up any step that treats times as anything but zoneless.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", options)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir(request) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def small_data_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tight_limits(configure):
+    """Limits so low that small test data takes the routes meant for huge groups and lookups."""
+    configure(
+        {
+            settings.GROUP_ROWS.key: 25,
+            settings.BROADCAST_BYTES.key: 0,
+            settings.INLINE_VALUES.key: 60,
+            settings.CELL_POINTS.key: 16,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
