@@ -1,15 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import os
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wayrank.schemas import Table
+from wayrank.sources.tables import small_frame
 
 
 def frame_of(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
@@ -74,3 +79,27 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, dict) and isinstance(wanted, dict):
         return _close(list(got.values()), list(wanted.values()))
     return got == wanted
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def points_of(spark: SparkSession, x: np.ndarray, labels: list[str], element_type: str = "double") -> DataFrame:
+    """Labelled points whose ids are their row numbers in ``x``."""
+    rows = [(str(number), label, vector) for number, (label, vector) in enumerate(zip(labels, x.tolist()))]
+    return small_frame(spark, rows, f"id string, label string, features array<{element_type}>")
+
+
+def mean_gain(ranked: list[dict], labels: dict[str, str]) -> float:
+    """NDCG@5 of rows with ``id``, ``rank`` and ``country``."""
+    hits = [row["rank"] for row in ranked if row["country"] == labels[row["id"]] and row["rank"] <= 5]
+    return sum(1 / math.log2(1 + rank) for rank in hits) / len({row["id"] for row in ranked})
+
+
+def frequency_gain(labels: list[str]) -> float:
+    """NDCG@5 of giving everyone the five most common labels."""
+    counts = [count for _, count in Counter(labels).most_common(5)]
+    return sum(count / math.log2(1 + rank) for rank, count in enumerate(counts, 1)) / len(labels)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 from wayrank.queries import (
     clickstream,
@@ -101,6 +102,22 @@ SIZE_DEPENDENT = (
     service.append_prediction_log,
 )
 
+# These only rerun steps of other queries, or read tables that have tests of their own.
+COVERED_ELSEWHERE = (
+    features.fitted_feature_state,
+    features.training_matrix,
+    features.frequency_encode,
+    features.compact_feature_matrix,
+    profiles.check_input_files,
+    profiles.training_gate_checks,
+    profiles.numeric_describe,
+)
+
+
+@pytest.fixture(scope="module")
+def odd_data_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
 
 def name_of(query) -> str:
     return query.__name__
@@ -111,6 +128,11 @@ def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
 
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in COVERED_ELSEWHERE], ids=name_of)
+def test_query_matches_sql_on_odd_rows(spark, odd_data_dir, query):
+    assert_matches_sql(query(spark, odd_data_dir), STATEMENTS[query], odd_data_dir)
+
+
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
 def test_strategies_for_large_data_give_the_same_result(spark, small_data_dir, tight_limits, query):
     assert_matches_sql(query(spark, small_data_dir), STATEMENTS[query], small_data_dir)

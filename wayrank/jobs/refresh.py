@@ -7,7 +7,14 @@ delivery's events, and recomputes only the users that a new delivery touches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayrank.operators.session_stats import DISTINCT_COUNTS, INTENTS, MODES, SESSION_STATS, session_stats
+from wayrank.operators.session_stats import (
+    DESCRIBED_COLUMNS,
+    DISTINCT_COUNTS,
+    INTENTS,
+    MODES,
+    SESSION_STATS,
+    session_stats,
+)
 from wayrank.operators.skew import broadcast_if_small
 from wayrank.schemas import DOUBLE, LONG, SESSION_EVENTS, TEXT, struct
 from wayrank.sources import editions
@@ -15,7 +22,7 @@ from wayrank.sources.inputs import read_events
 from wayrank.sources.keyed_table import KeyedTable
 from wayrank.sources.workspace import materialize
 
-_KEPT_COLUMNS = ("user_id", *DISTINCT_COUNTS.values(), "secs_elapsed")
+_KEPT_COLUMNS = ("user_id", *DESCRIBED_COLUMNS)
 _KEPT_EVENTS = struct(**{name: SESSION_EVENTS.schema[name].dataType for name in _KEPT_COLUMNS})
 _STAT_TYPES = {
     **dict.fromkeys(SESSION_STATS, DOUBLE),

@@ -1,54 +1,81 @@
-"""A classifier over dense inputs plus one TF-IDF input per action, kept sparse throughout."""
+"""Logistic regression over the dense inputs plus one TF-IDF input per action, kept sparse throughout."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayrank.models.mllib import Logistic, MLlibModel, standardized_features
+from wayrank.models import mllib
+from wayrank.models.base import count_classes
 from wayrank.operators.action_text import TermVocabulary, term_counts
 from wayrank.schemas import struct
 from wayrank.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
-class ActionTermLearner:
-    """Learns vocabulary, IDF, scaling and coefficients from the training users alone.
+class ActionInputs:
+    """All users' term counts, with the vocabulary and IDF of the training users alone."""
 
-    Hundreds of rarely set inputs overfit easily, hence the strong penalty.
-    """
+    counts: DataFrame
+    vocabulary: TermVocabulary
 
-    events: DataFrame
-    regression: Logistic = Logistic(penalty=30.0, balanced=False)
+    @classmethod
+    def fit(cls, events: DataFrame, training_points: DataFrame) -> "ActionInputs":
+        counts = materialize(term_counts(events))
+        return cls(counts, TermVocabulary.fit(materialize(_of_users(counts, training_points))))
 
-    def fit(self, points: DataFrame) -> MLlibModel:
-        counts = materialize(term_counts(self.events))
-        vocabulary = TermVocabulary.fit(materialize(_of_users(counts, points)))
-        dense = standardized_features(points)
+    def add_vector(self, points: DataFrame) -> DataFrame:
+        """Add a sparse ``vector``: the features, then the TF-IDF weights of the user's known actions.
 
-        def add_vector(rows: DataFrame) -> DataFrame:
-            terms = vocabulary.vectors(_of_users(counts, rows), "tfidf").withColumnRenamed("user_id", "id")
-            joined = rows.join(terms, "id", "left").withColumns(
-                {"dense": dense, "norm": F.expr("sqrt(aggregate(term_values, 0D, (sum, x) -> sum + x * x))")}
-            )
-            return joined.withColumn("vector", _sparse_vector(vocabulary.size))
+        Both are long-tailed, so they enter as their inverse hyperbolic sine, which keeps zeros and signs.
+        Spark has no function that builds a sparse vector, but it reads one from the JSON of its fields.
+        """
+        terms = self.vocabulary.vectors(_of_users(self.counts, points), "tfidf").withColumnRenamed("user_id", "id")
+        fields = f"""to_json(struct(struct(
+            0 AS type,
+            size(features) + {self.vocabulary.size} AS size,
+            sequence(0, size(features) - 1) || transform(nvl(term_ids, array()), id -> id + size(features)) AS indices,
+            transform(features || nvl(term_values, array()), x -> asinh(x)) AS values) AS vector))"""
+        vector = F.from_json(F.expr(fields), struct(vector=VectorUDT()))["vector"]
+        return points.join(terms, "id", "left").select(*points.columns, vector.alias("vector"))
 
-        return self.regression.fit_vectors(points, add_vector)
 
+@dataclass(frozen=True)
+class ActionTermModel:
+    classes: Sequence[str]
+    inputs: ActionInputs
+    regression: LogisticRegressionModel
 
-def _of_users(counts: DataFrame, users: DataFrame) -> DataFrame:
-    return counts.join(users.selectExpr("id AS user_id"), "user_id", "left_semi")
+    def predict(self, points: DataFrame) -> DataFrame:
+        """Add ``probabilities``, in the order of ``classes``."""
+        scored = mllib.add_probabilities(self.inputs.add_vector(points), self.regression, "probabilities")
+        return scored.withColumn("probabilities", F.slice("probabilities", 1, len(self.classes))).drop("vector")
 
 
-def _sparse_vector(terms: int) -> Column:
-    """The dense inputs, then the TF-IDF weights at unit length so that no automated account dominates.
+@dataclass(frozen=True)
+class ActionTermLearner:
+    """An unweighted learner. Hundreds of rarely set inputs overfit easily, hence the strong penalty."""
 
-    Spark has no function that builds a sparse vector, but it reads one from the JSON of its stored form.
-    """
-    stored = f"""to_json(struct(
-        0 AS type,
-        size(dense) + {terms} AS size,
-        sequence(0, size(dense) - 1) || nvl(transform(term_ids, id -> id + size(dense)), array()) AS indices,
-        dense || nvl(transform(term_values, x -> nvl(try_divide(x, norm), 0)), array()) AS values))"""
-    return F.from_json(F.expr(f"""'{{"vector":' || {stored} || '}}'"""), struct(vector=VectorUDT()))["vector"]
+    events: DataFrame
+    penalty: float = 0.1
+    max_iterations: int = 500
+    tolerance: float = 1e-4
+
+    def fit(self, points: DataFrame) -> ActionTermModel:
+        sizes, inputs = count_classes(points), ActionInputs.fit(self.events, points)
+        regression = LogisticRegression(
+            family="multinomial",
+            regParam=self.penalty,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+            **mllib.COLUMNS,
+        )
+        rows = mllib.training_rows(inputs.add_vector(points), sizes, balanced=False)
+        return ActionTermModel(list(sizes), inputs, regression.fit(rows))
+
+
+def _of_users(counts: DataFrame, users: DataFrame) -> DataFrame:
+    return counts.join(users.selectExpr("id AS user_id"), "user_id", "left_semi")

@@ -3,20 +3,21 @@
 Training rows have a unique ``id``, a text ``label`` and ``features``, an array of numbers.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wayrank.errors import DataQualityError
+from wayrank.functions.arrow import to_lists
+from wayrank.schemas import DOUBLE
 
 MAX_CLASSES = 1_000
 
-# What a training task sends back has a fixed size, so very small tasks would send more than they read.
-_FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 class Model(Protocol):
     classes: Sequence[str]
@@ -46,7 +47,18 @@ def class_weights(sizes: dict[str, int], balanced: bool) -> list[float]:
     return [mean_size / size if balanced else 1.0 for size in sizes.values()]
 
 
-def task_count(points: DataFrame, rows: int) -> int:
-    """Into how many partitions to divide this many training rows for repeated scans."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from one row of class scores per point."""
+    raised = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return raised / raised.sum(axis=1, keepdims=True)
+
+
+def add_probabilities(points: DataFrame, scores_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Add ``probabilities``: the softmax of the class scores that ``scores_of`` gives a batch of features."""
+
+    @F.arrow_udf(ArrayType(DOUBLE))
+    def probabilities(features: pa.Array) -> pa.Array:
+        return to_lists(softmax(scores_of(features)))
+
+    # Marked so that the optimizer never copies the call into a filter and scores rows twice.
+    return points.withColumn("probabilities", probabilities.asNondeterministic()("features"))

@@ -8,10 +8,9 @@ rows, and reducers merge them and choose splits. Two things keep passes few:
 * Rounds overlap. Each pass starts a few trees, adds a level to those under way, and gives leaves to those
   that are deep enough. Leaves are thus always fitted to the loss that all earlier passes left.
 
-The same model takes 36 scans, every one of them over all training rows.
+The same model takes 21 scans, every one of them over all training rows.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -20,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayrank.functions.arrow import to_lists, to_matrix
 from wayrank.functions.probabilities import class_code
 from wayrank.functions.sql import literal_array
-from wayrank.models.base import class_weights, count_classes, task_count
-from wayrank.models.histograms import DECISIONS, SUMS, Pass, TreeSettings, merge_sums
+from wayrank.models.base import class_weights, count_classes
+from wayrank.models.binning import Bins
+from wayrank.models.histograms import Pass, TreeSettings
+from wayrank.models.scans import TrainingRows, task_count
 from wayrank.models.trees import BoostedModel, Tree
-from wayrank.sources.workspace import materialize
 
 _BINNED = "bins array<tinyint>, code int, lot bigint, scores array<float>"
 
@@ -36,8 +35,7 @@ class BoostedTrees:
     """A learner of boosted trees.
 
     ``rounds_per_pass`` trees get their leaves in the same pass; 1 is closest to textbook boosting and
-    takes the most passes. Rows are stored anew with their scores every ``checkpoint_rounds``. No reducer
-    merges the sums of more than about ``fan_in`` tasks per tree.
+    takes the most passes. Rows are stored anew with their scores every ``checkpoint_rounds``.
     """
 
     rounds: int = 300
@@ -45,79 +43,61 @@ class BoostedTrees:
     tree: TreeSettings = TreeSettings()
     balanced: bool = False
     max_bins: int = 32
-    rounds_per_pass: int = 10
+    rounds_per_pass: int = 20
     checkpoint_rounds: int = 100
-    fan_in: int = 256
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or not 0 < self.learning_rate <= 1 or not 2 <= self.max_bins <= 128:
-            raise ValueError("boosting needs a round, a learning rate in (0, 1] and from 2 to 128 bins")
+        if min(self.rounds, self.rounds_per_pass) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError("boosting needs at least one round, and a learning rate above 0 and up to 1")
 
     def fit(self, points: DataFrame) -> BoostedModel:
         sizes = count_classes(points)
         classes, weights = list(sizes), np.array(class_weights(sizes, self.balanced))
         base = np.log(weights * list(sizes.values()) / sum(sizes.values()))
-        edges = self._bin_edges(points)
+        bins = Bins.fit(points, self.max_bins)
         tasks = task_count(points, sum(sizes.values()))
-        rows = materialize(self._binned(points, classes, edges, base).repartition(tasks, "lot"))
+        rows = TrainingRows(_binned(points, classes, bins, base).repartition(tasks, "lot"), tasks)
 
-        bin_counts = np.array([len(upper_edges) + 1 for upper_edges in edges])
         finished, growing, stored = [], {}, 0
         while len(finished) < self.rounds:
             started = len(finished) + len(growing)
             growing |= {n: Tree.seedling() for n in range(started, min(started + self.rounds_per_pass, self.rounds))}
-            scan = Pass(self.tree, bin_counts, weights, finished[stored:], growing)
+            scan = Pass(self.tree, bins, weights, finished[stored:], growing)
             if len(scan.finished) >= self.checkpoint_rounds:
-                rows, stored = materialize(rows.mapInArrow(scan.update_scores, rows.schema)), len(finished)
+                rows, stored = rows.updated(scan.update_scores), len(finished)
                 scan = replace(scan, finished=[])
-            self._grow(scan, rows, tasks)
+            self._grow(scan, rows)
             finished += [growing.pop(n) for n in sorted(growing) if growing[n].leaves is not None]
-        return BoostedModel(classes, base, [_in_feature_units(tree, edges) for tree in finished])
-
-    def _grow(self, scan: Pass, rows: DataFrame, tasks: int) -> None:
-        """Run one pass and apply its decisions, a few numbers per node, to the growing trees."""
-        sums = rows.mapInArrow(scan.sum_rows, SUMS)
-        if tasks > self.fan_in:
-            teams = sums.withColumn("team", F.expr(f"spark_partition_id() div {self.fan_in}"))
-            mergers = math.ceil(tasks / self.fan_in) * min(tasks, len(scan.growing))
-            sums = teams.repartition(mergers, "tree", "team").mapInArrow(merge_sums, SUMS)
-        decisions = sums.repartition(min(tasks, len(scan.growing)), "tree").mapInArrow(scan.decide, DECISIONS)
-
-        # Trees that finish together correct the same error, so they share the step they would take in turn.
+        return BoostedModel(classes, base, [_in_feature_units(tree, bins.edges) for tree in finished])
+
+    def _grow(self, scan: Pass, rows: TrainingRows) -> None:
+        """Run one pass and apply its decisions, a few numbers per node, to the growing trees.
+
+        Trees that finish together correct the same error, so they share the way that they would cover in
+        turn. One tree covers half the learning rate of what is left, as curvature is taken twice over.
+        """
         together = max(1, sum(map(scan.is_grown, scan.growing.values())))
-        rate = (1 - (1 - self.learning_rate) ** together) / together
-        for number, values in decisions.collect():
+        rate = 2 * (1 - (1 - self.learning_rate / 2) ** together) / together
+        for number, decision in rows.scan(scan.sums, len(scan.growing), scan.decide).items():
             tree = scan.growing[number]
             if scan.is_grown(tree):
-                tree.leaves = rate * np.reshape(values, (tree.width, -1))
+                tree.leaves = rate * decision
             else:
-                tree.add_level(*np.reshape(values, (3, tree.width)))
-
-    def _bin_edges(self, points: DataFrame) -> list[np.ndarray]:
-        """For each feature, the inclusive upper edges of all its bins but the last."""
-        quantiles = ", ".join(f"{step / self.max_bins}D" for step in range(1, self.max_bins))
-        sketched = (
-            points.selectExpr("posexplode(features) AS (feature, x)")
-            .groupBy("feature")
-            .agg(F.expr(f"percentile_approx(nanvl(double(x), 0), array({quantiles}), {16 * self.max_bins})"))
-        )
-        return [np.unique(np.nan_to_num(values)) for _, values in sorted(sketched.collect())]
-
-    def _binned(self, points: DataFrame, classes: list[str], edges: list[np.ndarray], base: np.ndarray) -> DataFrame:
-        """The rows that passes read: one byte per feature, and the scores before any tree."""
-
-        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = np.nan_to_num(to_matrix(batch["features"]).astype(np.float64)).T
-                bins = np.stack([np.searchsorted(*pair) for pair in zip(edges, columns)], axis=1)
-                yield batch.set_column(0, "bins", to_lists(bins.astype(np.int8)))
-
-        return points.select(
-            "features",
-            class_code("label", classes).alias("code"),
-            F.xxhash64("id").alias("lot"),
-            literal_array(base.tolist(), "float").alias("scores"),
-        ).mapInArrow(to_bins, _BINNED)
+                tree.add_level(*decision)
+
+
+def _binned(points: DataFrame, classes: list[str], bins: Bins, base: np.ndarray) -> DataFrame:
+    """The rows that passes read: one byte per feature, and the scores before any tree."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.set_column(0, "bins", bins.encode(batch["features"])) for batch in batches)
+
+    return points.select(
+        "features",
+        class_code("label", classes).alias("code"),
+        F.xxhash64("id").alias("lot"),
+        literal_array(base.tolist(), "float").alias("scores"),
+    ).mapInArrow(encode, _BINNED)
 
 
 def _in_feature_units(tree: Tree, edges: list[np.ndarray]) -> Tree:

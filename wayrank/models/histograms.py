@@ -1,27 +1,29 @@
 """One pass of boosting: what each task sums over its rows, and what is decided from the merged sums."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.types import ArrayType, BinaryType
 
 from wayrank.domain import SEED
 from wayrank.functions.arrow import to_lists, to_matrix
-from wayrank.models.trees import Tree, softmax
-from wayrank.schemas import DOUBLE, LONG, struct
+from wayrank.models.base import softmax
+from wayrank.models.binning import Bins
+from wayrank.models.scans import Keyed
+from wayrank.models.trees import Tree
 
-SUMS = struct(tree=LONG, sums=BinaryType())
-DECISIONS = struct(tree=LONG, values=ArrayType(DOUBLE))
-
-# Splits are judged on this many random mixtures of the class gradients, not on every class
+# Splits are chosen on this many random mixtures of the class gradients, not on every class
 # (Iosipoi and Vakhrushev, "SketchBoost", NeurIPS 2022). Leaf scores always use every class.
-_MIXTURES = 3
+_MIXTURES = 2
 
 # A rare class has almost no curvature, so its Newton step needs a bound.
 _LONGEST_STEP = 3.0
 
+# Sums below this are rounding noise.
+_NEGLIGIBLE = 1e-6
+
+_FOR_ROWS, _FOR_COLUMNS = range(2)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -47,119 +49,83 @@ class Pass:
     """
 
     settings: TreeSettings
-    bin_counts: np.ndarray
+    bins: Bins
     class_weights: np.ndarray
     finished: list[Tree]
     growing: dict[int, Tree]
 
     def is_grown(self, tree: Tree) -> bool:
-        return tree.width == 2**self.settings.max_depth
+        return tree.depth == self.settings.max_depth
 
-    def update_scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def update_scores(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The same rows, with the finished trees added to their scores."""
-        for batch in batches:
-            scores = to_lists(self._scores(batch, to_matrix(batch["bins"])).astype(np.float32))
-            yield batch.set_column(batch.schema.get_field_index("scores"), "scores", scores)
-
-    def sum_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce a partition to one array of sums per growing tree."""
-        totals = {}
-        for batch in batches:
-            bins, codes = to_matrix(batch["bins"]), batch["code"].to_numpy()
-            chances, weights = softmax(self._scores(batch, bins)), self.class_weights[codes, None]
-            slopes = weights * (chances - (codes[:, None] == np.arange(chances.shape[1])))
-            curvatures = weights * 2 * chances * (1 - chances)
-            for number, tree in self.growing.items():
-                rows = self._sampled_rows(number, batch["lot"].to_numpy())
-                summed = self._leaf_sums if self.is_grown(tree) else self._bin_sums
-                sums = summed(number, *(values.take(rows, axis=0) for values in (bins, slopes, curvatures)))
-                totals[number] = totals.get(number, 0) + sums
-        yield from _packed(totals)
-
-    def decide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merge all sums of a tree, and choose its next splits or its leaf steps from them."""
-        for number, sums in _merged(batches).items():
-            choose = self._leaf_steps if self.is_grown(self.growing[number]) else self._best_splits
-            yield pa.record_batch({"tree": [number], "values": [choose(number, sums).ravel()]})
-
-    def _scores(self, batch: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
-        scores = to_matrix(batch["scores"]).astype(np.float64)
+        scores = to_lists(self._scores(batch).astype(np.float32))
+        return batch.set_column(batch.schema.get_field_index("scores"), "scores", scores)
+
+    def sums(self, batch: pa.RecordBatch) -> Keyed:
+        """One array of sums per growing tree. Curvature is taken twice over, which bounds the true one.
+
+        A grown tree gets slope and curvature per leaf and class. Any other gets mixed slopes, curvature
+        and (if they are bounded) rows, per node and bin.
+        """
+        rules, x, codes = self.settings, to_matrix(batch["bins"]), batch["code"].to_numpy()
+        chances, weights = softmax(self._scores(batch)).T.copy(), self.class_weights[codes]
+        slopes = weights * (chances - (codes == np.arange(len(chances))[:, None]))
+        curvatures = weights * 2 * chances * (1 - chances)
+        sizes = [curvatures.sum(axis=0)] + [np.ones(len(x))] * (rules.min_leaf_rows > 1)
+        lots, histograms = batch["lot"].to_numpy().view(np.uint64), self.bins.histograms_of(x)
+
+        for number, tree in self.growing.items():
+            chance, nodes = self._chance(number, _FOR_ROWS), tree.route(x)
+            drawn = lots * np.uint64(chance.bit_generator.random_raw() | 1) <= rules.row_sample * 2.0**64
+            if self.is_grown(tree):
+                sums = np.stack([np.bincount(nodes, amount * drawn, tree.width) for amount in (*slopes, *curvatures)])
+            else:
+                mixtures = chance.normal(0, _MIXTURES**-0.5, (rules.max_depth, _MIXTURES, len(slopes)))[tree.depth]
+                sums = histograms(nodes, tree.width, np.vstack([mixtures @ slopes, *sizes]) * drawn)
+            yield number, sums.astype(np.float32)
+
+    def decide(self, number: int, sums: np.ndarray) -> np.ndarray:
+        """From a tree's sums over all rows: its next splits or, if it is grown, its leaf steps."""
+        return self._leaf_steps(sums) if self.is_grown(self.growing[number]) else self._best_splits(number, sums)
+
+    def _scores(self, batch: pa.RecordBatch) -> np.ndarray:
+        x, scores = to_matrix(batch["bins"]), to_matrix(batch["scores"]).astype(np.float64)
         for tree in self.finished:
-            scores += tree.scores(bins)
+            scores += tree.scores(x)
         return scores
 
     def _chance(self, number: int, purpose: int) -> np.random.Generator:
         """The same draws in every task and pass, so that nothing random needs to be sent around."""
         return np.random.default_rng([self.settings.seed, number, purpose])
 
-    def _sampled_rows(self, number: int, lots: np.ndarray) -> np.ndarray:
-        multiplier = self._chance(number, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return np.flatnonzero(lots.view(np.uint64) * multiplier <= self.settings.row_sample * 2.0**64)
-
-    def _sampled_features(self, number: int) -> np.ndarray:
-        wanted = max(1, round(self.settings.column_sample * len(self.bin_counts)))
-        return np.sort(self._chance(number, 1).choice(len(self.bin_counts), wanted, replace=False))
-
-    def _bin_sums(self, number: int, bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        """Mixed slopes, curvature and rows, for each node and each bin of the sampled features."""
-        tree, features = self.growing[number], self._sampled_features(number)
-        ends = self.bin_counts[features].cumsum()
-        slots = bins.T[features] + (ends - self.bin_counts[features])[:, None]
-        slots += tree.route(bins) * ends[-1]
-        slots, size = slots.ravel(), tree.width * ends[-1]
-        mixtures = self._chance(number, 1 + tree.width).normal(0, _MIXTURES**-0.5, (_MIXTURES, slopes.shape[1]))
-        amounts = [np.tile(amount, len(features)) for amount in (*mixtures @ slopes.T, curvatures.sum(axis=1))]
-        return np.concatenate([np.bincount(slots, amount, size) for amount in (*amounts, None)])
-
     def _best_splits(self, number: int, sums: np.ndarray) -> np.ndarray:
         """Feature, last bin of the left side and gain of each node's best split."""
-        rules, features = self.settings, self._sampled_features(number)
-        counts = self.bin_counts[features]
-        first_slot = np.repeat(counts.cumsum() - counts, counts)
-        per_bin = sums.reshape(_MIXTURES + 2, -1, counts.sum())
-        running = per_bin.cumsum(axis=2)
-        left = running - (running - per_bin)[:, :, first_slot]
-        whole = left[:, :, -1:]
-
-        def merit(side: np.ndarray) -> np.ndarray:
-            *slopes, curvature, rows = side
-            large_enough = (curvature >= rules.min_child_weight) & (rows > rules.min_leaf_rows - 0.5)
-            return np.where(large_enough, sum(s * s for s in slopes) / (curvature + rules.l2 + 1e-12), np.nan)
-
-        gains = np.nan_to_num(merit(left) + merit(whole - left) - merit(whole))
-        slot, gain = gains.argmax(axis=1), gains.max(axis=1)
-        splits = gain > max(rules.min_split_gain, 1e-9)
-        last_left_bin = np.where(splits, slot - first_slot[slot], np.inf)
-        return np.stack([np.repeat(features, counts)[slot], last_left_bin, gain * splits])
-
-    def _leaf_sums(self, number: int, bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        """Slope and curvature for each leaf and class."""
-        tree, classes = self.growing[number], slopes.shape[1]
-        slots = (tree.route(bins)[:, None] * classes + np.arange(classes)).ravel()
-        return np.concatenate([np.bincount(slots, a.ravel(), tree.width * classes) for a in (slopes, curvatures)])
-
-    def _leaf_steps(self, number: int, sums: np.ndarray) -> np.ndarray:
+        rules, counts, starts = self.settings, self.bins.counts, self.bins.starts
+        wanted = max(1, round(rules.column_sample * len(counts)))
+        drawn = self._chance(number, _FOR_COLUMNS).permutation(len(counts)) < wanted
+        slots = np.flatnonzero(np.repeat(drawn, counts))
+        features = np.repeat(np.arange(len(counts)), counts)[slots]
+
+        before = np.pad(sums.cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
+        through = before[:, :, slots + 1]
+        left, right = through - before[:, :, starts[features]], before[:, :, (starts + counts)[features]] - through
+        gains = np.fmax(self._merit(left) + self._merit(right) - self._merit(left[:, :, -1:]), 0)
+
+        best, gain = gains.argmax(axis=1), gains.max(axis=1)
+        splits = gain > max(rules.min_split_gain, _NEGLIGIBLE)
+        last_left_bin = np.where(splits, slots[best] - starts[features[best]], np.inf)
+        return np.stack([features[best], last_left_bin, gain * splits])
+
+    def _merit(self, side: np.ndarray) -> np.ndarray:
+        """How much loss a leaf with these sums would remove; NaN where it would be too small."""
+        rules, slopes, curvature, rows = self.settings, side[:_MIXTURES], side[_MIXTURES], side[_MIXTURES + 1 :]
+        allowed = (curvature >= max(rules.min_child_weight, _NEGLIGIBLE)) & (rows >= rules.min_leaf_rows).all(axis=0)
+        return (slopes * slopes).sum(axis=0) / np.where(allowed, curvature + rules.l2, np.nan)
+
+    def _leaf_steps(self, sums: np.ndarray) -> np.ndarray:
         """The penalised Newton step for each leaf and class."""
-        slope, curvature = sums.reshape(2, self.growing[number].width, -1)
+        slope, curvature = np.split(sums.T, 2, axis=1)
         shrunk = np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0)
-        return np.clip(-shrunk / (curvature + self.settings.l2 + 1e-12), -_LONGEST_STEP, _LONGEST_STEP)
-
-
-def merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the sums of each tree within one partition."""
-    yield from _packed(_merged(batches))
-
-
-def _packed(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if totals:
-        packed = [sums.astype(np.float32).tobytes() for sums in totals.values()]
-        yield pa.record_batch({"tree": list(totals), "sums": packed})
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    totals = {}
-    for batch in batches:
-        for number, packed in zip(batch["tree"].to_pylist(), batch["sums"]):
-            sums = np.frombuffer(packed.as_buffer(), np.float32).astype(np.float64)
-            totals[number] = totals.get(number, 0) + sums
-    return totals
+        steps = -shrunk / (curvature + max(self.settings.l2, _NEGLIGIBLE))
+        return np.ascontiguousarray(np.clip(steps, -_LONGEST_STEP, _LONGEST_STEP))

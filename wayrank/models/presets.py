@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from wayrank.models.boosting import BoostedTrees
+from wayrank.models.forest import RandomForest
 from wayrank.models.histograms import TreeSettings
-from wayrank.models.mllib import Logistic, RandomForest
+from wayrank.models.logistic import Logistic
 
 HOLDOUT = 0.2
 SERVING_HOLDOUT = 0.15

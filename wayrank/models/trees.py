@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wayrank.errors import MissingInputError
-from wayrank.functions.arrow import to_lists, to_matrix
+from wayrank.functions.arrow import to_matrix
 from wayrank.functions.probabilities import SMALLEST_PROBABILITY, class_code
+from wayrank.models.base import add_probabilities, softmax
 from wayrank.schemas import DOUBLE, INT, struct
 from wayrank.sources import storage
 from wayrank.sources.tables import small_frame
@@ -25,12 +26,6 @@ _STORED = struct(
 )
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities from one row of scores per point."""
-    raised = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return raised / raised.sum(axis=1, keepdims=True)
-
-
 @dataclass
 class Tree:
     """A complete binary tree in arrays: the root is node 1, and node n has children 2n and 2n + 1.
@@ -53,6 +48,10 @@ class Tree:
         """The number of nodes in the last level."""
         return len(self.feature)
 
+    @property
+    def depth(self) -> int:
+        return self.width.bit_length() - 1
+
     def add_level(self, feature: Sequence[int], threshold: Sequence[float], gain: Sequence[float]) -> None:
         self.feature = np.append(self.feature, feature).astype(np.int32)
         self.threshold = np.append(self.threshold, threshold)
@@ -62,8 +61,8 @@ class Tree:
         """For each row of ``x``, the zero-based node of the last level that it reaches."""
         cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
         node = np.ones(len(x), np.intp)
-        for _ in range(self.width.bit_length() - 1):
-            node = 2 * node + (cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node))
+        for _ in range(self.depth):
+            node = 2 * node + (cells[row_starts + self.feature[node]] > self.threshold[node])
         return node - self.width
 
     def scores(self, x: np.ndarray) -> np.ndarray:
@@ -84,13 +83,11 @@ class BoostedModel:
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``probabilities``, in the order of ``classes``."""
 
-        @F.arrow_udf(ArrayType(DOUBLE))
-        def probabilities(features: pa.Array) -> pa.Array:
+        def final_scores(features: pa.Array) -> np.ndarray:
             *_, final = self._scores_by_round(features)
-            return to_lists(softmax(final))
+            return final
 
-        # Marked so that the optimizer never copies the call into a filter and scores rows twice.
-        return points.withColumn("probabilities", probabilities.asNondeterministic()("features"))
+        return add_probabilities(points, final_scores)
 
     def loss_curve(self, points: DataFrame) -> DataFrame:
         """The mean log ``loss`` of labelled points after each ``round_no``, from one scan."""

@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayrank.functions.dates import exact_time
 from wayrank.functions.sql import exprs
 from wayrank.operators.events import UNKNOWN, add_event_time, drop_resent, fill_missing
 from wayrank.operators.quality import require_columns
 from wayrank.operators.skew import aggregate_per_key
 from wayrank.schemas import SESSION_EVENTS
+from wayrank.sources.workspace import materialize
 
 HIGH_ACTIVITY_ABOVE = 50
 
@@ -71,7 +71,7 @@ def time_profile(events: DataFrame, deduplicate: bool = True, as_of: datetime |
     Recency is measured to ``as_of``, by default the latest event of anyone.
     """
     totals = _per_user(events, deduplicate, lambda rows: rows.groupBy("user_id").agg(*exprs(*_TIME_TOTALS)))
-    return _select(_add_pace(totals, _latest_time(events, as_of)), events, TIME_PROFILE)
+    return _select(_add_pace(totals, as_of), events, TIME_PROFILE)
 
 
 def behaviour_features(events: DataFrame, deduplicate: bool = True, as_of: datetime | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def behaviour_features(events: DataFrame, deduplicate: bool = True, as_of: datet
     """
     timed = "timestamp" in events.columns
     totals = _per_user(events, deduplicate, _all_totals)
-    features = _add_pace(_add_action_ratios(totals), _latest_time(events, as_of))
+    features = _add_pace(_add_action_ratios(totals), as_of)
     no_time = "NaT" if timed else UNKNOWN
     features = features.withColumns({name: F.expr(f"coalesce(string({name}), '{no_time}')") for name in SPAN})
     return _select(features if timed else features.fillna(0.0, list(_PACE)), events, BEHAVIOUR_FEATURES)
@@ -151,14 +151,13 @@ def _add_action_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def _latest_time(events: DataFrame, as_of: datetime | None) -> Column:
-    if as_of is None and "timestamp" in events.columns:
-        return events.select(F.max(exact_time("timestamp"))).scalar()
-    return F.lit(as_of and as_of.isoformat()).cast("timestamp_ntz")
-
-
-def _add_pace(totals: DataFrame, latest_time: Column) -> DataFrame:
+def _add_pace(totals: DataFrame, as_of: datetime | None) -> DataFrame:
     """The gaps between consecutive events add up to the span, so their mean needs no window."""
+    if as_of is None:
+        totals = materialize(totals)
+        latest_time = totals.selectExpr("max(session_end)").scalar()
+    else:
+        latest_time = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     spans = totals.withColumn("latest_time", latest_time).selectExpr(
         "*",
         "double(bigint(CAST(session_end - session_start AS INTERVAL SECOND))) AS session_duration",

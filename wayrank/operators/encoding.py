@@ -105,10 +105,10 @@ def group_categories(users: DataFrame, groups: DataFrame) -> DataFrame:
     """
     sources = GROUPED_COLUMNS.values()
     mapped = Encoder(sources, groups.withColumnRenamed("group_name", "value"), "other").transform(users, "_group")
-    return mapped.selectExpr(
-        *(f"`{name}`" for name in users.columns if name not in sources),
-        *(f"if({name} <> '{NOT_STATED}', {name}_group, 'unknown') AS {group}" for group, name in GROUPED_COLUMNS.items()),
+    grouped = (
+        f"if({name} <> '{NOT_STATED}', {name}_group, 'unknown') AS {group}" for group, name in GROUPED_COLUMNS.items()
     )
+    return mapped.selectExpr(*(f"`{name}`" for name in users.columns if name not in sources), *grouped)
 
 
 def _category(column: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayrank import settings
-from wayrank.operators.skew import by_group_size
+from wayrank.operators.skew import broadcast_if_small, by_group_size
 from wayrank.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -45,10 +45,27 @@ def ranged_total(
 
     The partitioning is stored, because its bounds come from a sample and must be the same for both reads.
     """
-    ranged = frame.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = frame.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    ranged = ranged.withColumn("_slice", F.spark_partition_id())
+    if weight is None:
+        return number_as_laid_out(ranged, name, within, ["_slice"]).drop("_slice")
     return sliced_total(materialize(ranged), name, order, within, "_slice", weight).drop("_slice")
 
 
+def number_as_laid_out(frame: DataFrame, name: str, within: Sequence[str], slices: Sequence[str]) -> DataFrame:
+    """Row numbers without a shuffle, for a frame in which each slice's rows already lie together, in order."""
+    stored = materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+    keys = [*within, *slices]
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*slices))
+    shifts = (
+        stored.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last_id"))
+        .select(*keys, (rows_so_far - F.col("_last_id")).alias("_shift"))
+    )
+    shifted = stored.join(broadcast_if_small(shifts), keys).withColumn(name, F.expr(f"{name} + _shift"))
+    return shifted.select(*stored.columns)
+
+
 def sliced_total(
     frame: DataFrame, name: str, order: Order, within: Sequence[str], slices: str, weight: str | None = None
 ) -> DataFrame:

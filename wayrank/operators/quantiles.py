@@ -11,12 +11,17 @@ from wayrank.operators.skew import broadcast_if_small, by_group_size
 
 
 def exact_quantiles(frame: DataFrame, key: str, value: Column, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row per key that has a non-null value, with one column per named quantile.
+    """One row per key that has a non-null value, with one column per named quantile."""
+    counts = frame.select(key, value.alias("value")).where("value IS NOT NULL").groupBy(key, "value").count()
+    return quantiles_of_counts(counts, key, quantiles)
+
 
-    Rows are first reduced to counts per distinct value. Spark's ``percentile`` holds a group's distinct
-    values in memory, so groups with too many are answered from running totals instead.
+def quantiles_of_counts(counts: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """``exact_quantiles``, from the ``count`` of each key's distinct ``value``.
+
+    Spark's ``percentile`` holds a group's distinct values in memory, so groups with too many are answered
+    from running totals instead.
     """
-    counts = frame.select(key, value.alias("value")).where("value IS NOT NULL").groupBy(key, "value").count()
 
     def in_memory(rows: DataFrame) -> DataFrame:
         picks = (f"percentile(value, {q}D, `count`) AS {name}" for name, q in quantiles.items())

@@ -16,19 +16,21 @@ class Scaler:
     deviations: Sequence[float]
 
     @classmethod
-    def fit(cls, frame: DataFrame, inputs: Sequence[str]) -> "Scaler":
-        """Learn from numeric SQL expressions, in one pass. A constant input gets deviation 1."""
-        numbers = ", ".join(f"double({name})" for name in inputs)
-        moments = (
-            frame.selectExpr(f"posexplode(array({numbers})) AS (input, x)")
+    def fit(cls, frame: DataFrame, vector: str) -> "Scaler":
+        """Learn from the elements of an array expression, in one pass. A constant input gets deviation 1."""
+        moments = sorted(
+            frame.selectExpr(f"posexplode(CAST({vector} AS array<double>)) AS (input, x)")
             .groupBy("input")
-            .agg(*exprs("if(min(x) = max(x), min(x), avg(x))", "if(min(x) = max(x), 0, stddev_pop(x))"))
+            .agg(*exprs("if(min(x) = max(x), min(x), avg(x))", "if(min(x) = max(x), 1, stddev_pop(x))"))
             .collect()
         )
-        means, deviations = [0.0] * len(inputs), [1.0] * len(inputs)
-        for position, mean, deviation in moments:
-            means[position], deviations[position] = mean, deviation or 1.0
-        return cls(means, deviations)
+        return cls([mean for _, mean, _ in moments], [deviation or 1.0 for _, _, deviation in moments])
+
+    @classmethod
+    def fit_columns(cls, frame: DataFrame, columns: Sequence[str]) -> "Scaler":
+        """Learn from numeric columns. Without any row, the scaler changes nothing."""
+        learned = cls.fit(frame, f"array({', '.join(columns)})")
+        return learned if learned.means else cls([0.0] * len(columns), [1.0] * len(columns))
 
     def scaled(self, inputs: Sequence[str]) -> list[str]:
         """One SQL expression per input."""

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.domain import BOOKING_DETAILS, REVIEW_ACTIONS, SEARCH_ACTIONS
+from wayrank.functions.arrays import median_of_sorted, mode_of_sorted, run_bounds
 from wayrank.functions.sql import exprs
-from wayrank.operators.quantiles import exact_quantiles
-from wayrank.operators.skew import by_group_size
+from wayrank.operators.quantiles import quantiles_of_counts
+from wayrank.operators.skew import broadcast_if_small, by_group_size
+from wayrank.sources.workspace import materialize
 
 MISSING = "unknown"
 
@@ -27,6 +29,7 @@ INTENTS = {
     "search_count": ("action", SEARCH_ACTIONS),
     "review_count": ("action", REVIEW_ACTIONS),
 }
+DESCRIBED_COLUMNS = (*DISTINCT_COUNTS.values(), "secs_elapsed")
 SESSION_STATS = (
     "session_count",
     "total_secs",
@@ -91,45 +94,57 @@ def _identified(events: DataFrame) -> DataFrame:
     return events.where("user_id IS NOT NULL").fillna(fills)
 
 
-def _fixed_size_stats() -> list[Column]:
-    """The statistics whose running state is a few numbers, however many events a user has."""
-    moments = exprs(
-        "count(*) AS session_count",
-        "sum(secs_elapsed) AS total_secs",
-        "avg(secs_elapsed) AS mean_secs",
-        "max(secs_elapsed) AS max_secs",
-        "coalesce(stddev_samp(secs_elapsed), 0) AS std_secs",
-    )
-    intents = [F.count_if(F.col(column).isin(*values)).alias(name) for name, (column, values) in INTENTS.items()]
-    return moments + intents
-
-
 def _in_one_task(events: DataFrame) -> DataFrame:
     """One shuffle and one aggregate, for users whose events are known to fit in memory."""
-    per_value = exprs(
-        "median(secs_elapsed) AS median_secs",
-        *(f"bigint(size(collect_set({column}))) AS {name}" for name, column in DISTINCT_COUNTS.items()),
-        *(f"mode({column}, true) AS {name}" for name, column in MODES.items()),
+    gathered = events.groupBy("user_id").agg(
+        *exprs(
+            "count(*) AS session_count",
+            "sum(secs_elapsed) AS total_secs",
+            "avg(secs_elapsed) AS mean_secs",
+            "max(secs_elapsed) AS max_secs",
+            "coalesce(stddev_samp(secs_elapsed), 0) AS std_secs",
+            *(f"count_if({column} IN {values}) AS {name}" for name, (column, values) in INTENTS.items()),
+            *(f"sort_array(collect_list({column})) AS {column}" for column in DESCRIBED_COLUMNS),
+        )
     )
-    return events.repartition("user_id").groupBy("user_id").agg(*_fixed_size_stats(), *per_value)
+    runs = gathered.withColumns({f"{column}_runs": run_bounds(column) for column in DISTINCT_COUNTS.values()})
+    return runs.withColumns(
+        {
+            "median_secs": median_of_sorted("secs_elapsed"),
+            **{name: F.expr(f"greatest(size({column}_runs) - 1, 0L)") for name, column in DISTINCT_COUNTS.items()},
+            **{name: mode_of_sorted(column, f"{column}_runs") for name, column in MODES.items()},
+        }
+    ).selectExpr("user_id", *SESSION_STATS)
 
 
 def _spread_out(events: DataFrame) -> DataFrame:
-    """The same statistics for hot users, from counts per value instead of sets held in memory."""
-    counts = (
-        events.unpivot("user_id", list(DISTINCT_COUNTS.values()), "facet", "value")
-        .where("value IS NOT NULL")
-        .groupBy("user_id", "facet", "value")
+    """The same statistics for hot users. One scan counts each of their values, and all else follows."""
+    facets = ", ".join(f"'{column}', {column}, NULL" for column in DISTINCT_COUNTS.values())
+    stacked = f"stack({len(DESCRIBED_COLUMNS)}, {facets}, 'seconds', '', secs_elapsed) AS (facet, text, value)"
+    counts = materialize(
+        events.selectExpr("user_id", stacked)
+        .where("text IS NOT NULL")
+        .groupBy("user_id", "facet", "text", "value")
         .count()
     )
-    distinct = (f"count_if(facet = '{column}') AS {name}" for name, column in DISTINCT_COUNTS.items())
-    modes = (
-        f"(min(struct(-`count`, value)) FILTER (WHERE facet = '{column}')).value AS {name}"
-        for name, column in MODES.items()
-    )
-    return (
-        events.groupBy("user_id")
-        .agg(*_fixed_size_stats())
-        .join(counts.groupBy("user_id").agg(*exprs(*distinct, *modes)), "user_id")
-        .join(exact_quantiles(events, "user_id", F.col("secs_elapsed"), {"median_secs": 0.5}), "user_id")
+    stats = counts.groupBy("user_id").agg(
+        *exprs(
+            "sum(if(facet = 'seconds', `count`, 0)) AS session_count",
+            "sum(value * `count`) AS total_secs",
+            "max(value) AS max_secs",
+            *(f"count_if(facet = '{column}') AS {name}" for name, column in DISTINCT_COUNTS.items()),
+            *(
+                f"sum(if(facet = '{column}' AND text IN {values}, `count`, 0)) AS {name}"
+                for name, (column, values) in INTENTS.items()
+            ),
+            *(
+                f"(min(struct(-`count`, text)) FILTER (WHERE facet = '{column}')).text AS {name}"
+                for name, column in MODES.items()
+            ),
+        )
     )
+    stats = broadcast_if_small(stats.withColumn("mean_secs", F.expr("total_secs / session_count")))
+    seconds = counts.where("facet = 'seconds'").select("user_id", "value", "count")
+    deviation = "sqrt(sum(`count` * pow(value - mean_secs, 2)) / greatest(sum(`count`) - 1, 1)) AS std_secs"
+    spread = seconds.join(stats, "user_id").groupBy("user_id").agg(F.expr(deviation))
+    return spread.join(quantiles_of_counts(seconds, "user_id", {"median_secs": 0.5}), "user_id").join(stats, "user_id")

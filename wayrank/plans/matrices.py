@@ -60,7 +60,7 @@ class Matrix:
     def standardize(self, matrix: DataFrame) -> DataFrame:
         """Centre and scale every input of the built matrix by the statistics of its labelled rows."""
         matrix = materialize(matrix)
-        scaled = Scaler.fit(matrix.where("label IS NOT NULL"), self.inputs).scaled(self.inputs)
+        scaled = Scaler.fit_columns(matrix.where("label IS NOT NULL"), self.inputs).scaled(self.inputs)
         return matrix.selectExpr("cohort", "id", *(f"{value} AS {name}" for value, name in zip(scaled, self.inputs)))
 
 

@@ -1,4 +1,4 @@
-"""Judging stored model outputs against known destinations, and using the best of them."""
+"""Evaluating stored model outputs against known destinations, and using the best of them."""
 
 from pyspark.sql import DataFrame
 

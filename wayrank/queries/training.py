@@ -7,7 +7,6 @@ from wayrank.jobs import training as jobs
 from wayrank.jobs.features import build_features
 from wayrank.models import presets, selection
 from wayrank.models.action_terms import ActionTermLearner
-from wayrank.models.mllib import coefficients
 from wayrank.operators.sampling import stratified_split
 from wayrank.plans.matrices import RICH
 from wayrank.queries.inputs import clicks, paths, raw_inputs
@@ -82,7 +81,7 @@ def train_on_action_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pushes users towards each destination, by the logistic baseline fitted on all labelled users."""
-    return coefficients(spark, presets.LOGISTIC.fit(_labelled_points(spark, data_dir)), RICH.inputs)
+    return presets.LOGISTIC.fit(_labelled_points(spark, data_dir)).coefficients(spark, RICH.inputs)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

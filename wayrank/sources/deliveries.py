@@ -38,14 +38,15 @@ class Deliveries:
 
     def __init__(self, lines: DataFrame, table: Table):
         self.table = table
+        self._headers = broadcast_if_small(self._read_headers(lines))
         self._lines = (
             lines.where("line_no = 1 OR line <> ''")
-            .join(broadcast_if_small(self._headers(lines)), "file_name")
+            .join(self._headers, "file_name")
             .withColumn("fields", split_fields("line"))
             .selectExpr("*", "line_no > 1 AND size(fields) > header_columns AS overlong")
         )
 
-    def _headers(self, lines: DataFrame) -> DataFrame:
+    def _read_headers(self, lines: DataFrame) -> DataFrame:
         """Per file: its width, what it lacks, and where each declared column lies (-1 if nowhere)."""
         names = F.transform(split_fields("line"), lambda name: strip(name))
         declared = literal_array(self.table.schema.names, "string")
@@ -60,6 +61,12 @@ class Deliveries:
             )
         )
 
+    def delivered_columns(self) -> list[str]:
+        """The declared columns that at least one file has."""
+        names = self.table.schema.names
+        named = self._headers.selectExpr(*(f"any(slots[{position}] >= 0)" for position in range(len(names)))).first()
+        return [name for name, delivered in zip(names, named) if delivered]
+
     @cached_property
     def checks(self) -> DataFrame:
         """One row per file. A file is accepted if it has data lines and all required columns."""

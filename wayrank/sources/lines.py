@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayrank.functions.sql import exprs
-from wayrank.operators.skew import broadcast_if_small
+from wayrank.operators.ordering import number_as_laid_out
 from wayrank.sources import storage
 from wayrank.sources.tables import small_frame
-from wayrank.sources.workspace import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,24 +19,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     else:
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
-    # A task reads each block of a file front to back, so the ids within a block are consecutive.
-    scanned = materialize(
-        text.selectExpr(
-            f"{name} AS file_name",
-            "_metadata.file_name AS part",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS read_id",
-            "value AS line",
-        )
-    )
-    block = ["file_name", "part", "block"]
-    shifts = (
-        scanned.groupBy(*block)
-        .agg(*exprs("count(*) AS lines", "max(read_id) AS last_id"))
-        .selectExpr(*block, "sum(lines) OVER (PARTITION BY file_name ORDER BY part, block) - last_id AS shift")
-    )
-    lines = scanned.join(broadcast_if_small(shifts), block).selectExpr(
-        "file_name", "read_id + shift AS line_no", "line"
+    # One task reads each block of a file from front to back.
+    blocks = text.selectExpr(
+        f"{name} AS file_name", "_metadata.file_name AS part", "_metadata.file_block_start AS block", "value AS line"
     )
+    numbered = number_as_laid_out(blocks, "line_no", ["file_name"], ["part", "block"])
+    lines = numbered.select("file_name", "line_no", "line")
     empty = [(file_name, 1, "") for file_name in storage.list_empty_files(spark, path)]
     return lines.union(small_frame(spark, empty, lines.schema)) if empty else lines
