@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 from wayrank.queries import (
     clickstream,
@@ -114,11 +113,6 @@ COVERED_ELSEWHERE = (
 )
 
 
-@pytest.fixture(scope="module")
-def odd_data_dir(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 def name_of(query) -> str:
     return query.__name__
 
