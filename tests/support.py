@@ -4,7 +4,6 @@ import contextlib
 import io
 import math
 import os
-from collections import Counter
 
 import duckdb
 import numpy as np
@@ -97,9 +96,3 @@ def mean_gain(ranked: list[dict], labels: dict[str, str]) -> float:
     """NDCG@5 of rows with ``id``, ``rank`` and ``country``."""
     hits = [row["rank"] for row in ranked if row["country"] == labels[row["id"]] and row["rank"] <= 5]
     return sum(1 / math.log2(1 + rank) for rank in hits) / len({row["id"] for row in ranked})
-
-
-def frequency_gain(labels: list[str]) -> float:
-    """NDCG@5 of giving everyone the five most common labels."""
-    counts = [count for _, count in Counter(labels).most_common(5)]
-    return sum(count / math.log2(1 + rank) for rank, count in enumerate(counts, 1)) / len(labels)

@@ -89,7 +89,7 @@ def test_neighbours_equal_brute_force(spark, cloud, configure, cell_points):
 def test_neighbours_stay_exact_through_several_tiers_of_cells(spark, tight_limits):
     x = np.random.default_rng(3).normal(size=(5_000, 3)).round(2)
     labels = ["US"] * 4_990 + ["FR"] * 10
-    placed, tiers = divide(points_of(spark, x, labels))
+    placed, tiers = divide(points_of(spark, x, labels), fewest=6)
     assert len(tiers) > 1
     assert placed.groupBy("label", "cell").count().agg(F.max("count")).first()[0] <= settings.CELL_POINTS.get(spark)
     found = checked_neighbours(nearest_neighbours(points_of(spark, x, labels)), x, labels)
