@@ -9,10 +9,6 @@ from wayrank import settings
 from wayrank.session import build_session
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole queries run on")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
@@ -29,8 +25,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def data_dir() -> str:
+    """The tables that whole queries run on; ``TEST_TABLES`` picks another folder."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -28,8 +28,9 @@ def write_odd_tables(folder: Path) -> str:
     chance = random.Random(7)
     ids = PADDED_IDS + [f"u{number}" for number in range(8, 70)]
     labels = [None, "NDF", "NDF", "NDF", "US", "US", "other", "FR", "IT", "GB", "ES", "XX"]
+    train_users = [{**_account(chance, name, TEXTS[:-3]), LABEL: chance.choice(labels)} for name in ids[:50]]
     tables = {
-        schemas.TRAIN_USERS: [{**_account(chance, name, TEXTS[:-3]), LABEL: chance.choice(labels)} for name in ids[:50]],
+        schemas.TRAIN_USERS: train_users,
         schemas.TEST_USERS: [_account(chance, name, TEXTS) for name in ids[50:]],
         schemas.SESSION_EVENTS: _events(chance, [None, "stranger", *(name.strip() for name in ids[::2])]),
         schemas.MODEL_SCORES: _scores(chance, [*ids, "stranger"]),

@@ -17,7 +17,9 @@ from wayrank.sources.inputs import read_events
 from wayrank.sources.lines import read_lines
 
 USER_DELIVERIES = {
-    "a b+ü%.csv": 'id,age,gender,signup_flow\r\nu1, 31 ,"MA,""LE",3\r\n\r\nu2,thirty\r\nu3,1,2,3,4\r\n,"NA", None,3.0\r\n',
+    "a b+ü%.csv": "\r\n".join(
+        ["id,age,gender,signup_flow", 'u1, 31 ,"MA,""LE",3', "", "u2,thirty", "u3,1,2,3,4", ',"NA", None,3.0', ""]
+    ),
     "b.csv": '\ufeff"gender",note, age\t,id\nFEMALE,x,Infinity,u4\nFEMALE,x,-.5e1,u4',
     "header_only.csv": "id,age,gender\n",
     "no_age.csv": "id,Age,gender\nu5,20,MALE\n",
@@ -45,7 +47,7 @@ def test_fields_are_split_like_the_csv_module_does(spark):
         csv.writer(line, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
         return line.getvalue()
 
-    lines = spark.createDataFrame([(number, written(fields)) for number, fields in enumerate(rows)], "n int, line string")
+    lines = spark.createDataFrame(list(enumerate(map(written, rows))), "n int, line string")
     assert [row[0] for row in lines.orderBy("n").select(split_fields("line")).collect()] == rows
 
 

@@ -54,9 +54,9 @@ def test_account_features(spark, users):
 def test_encoders_mark_unseen_values(spark, configure, inline_values):
     configure({settings.INLINE_VALUES.key: inline_values})
     layout = f"id int, flow int, action string, {LABEL} string"
-    long_name = "x" * 60_000
-    train = spark.createDataFrame([(1, 0, "a", "US"), (2, 2, "a", "US"), (3, 10, long_name, "FR"), (4, 2, "", "")], layout)
-    fresh = spark.createDataFrame([(1, 10, "a", "US"), (2, 2, long_name, "US"), (3, None, "A", "US")], layout)
+    huge = "x" * 60_000
+    train = spark.createDataFrame([(1, 0, "a", "US"), (2, 2, "a", "US"), (3, 10, huge, "FR"), (4, 2, "", "")], layout)
+    fresh = spark.createDataFrame([(1, 10, "a", "US"), (2, 2, huge, "US"), (3, None, "A", "US")], layout)
     ordinal = fit_ordinal(train, ["flow", "absent", LABEL])
     assert ordinal.columns == ("flow",)
     assert column(ordinal.transform(fresh), "flow") == [1, 2, -1]

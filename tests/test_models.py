@@ -175,7 +175,8 @@ def test_leaf_table_ranks_by_score_even_where_probabilities_underflow(spark):
     leaves = [("US", young, 2000.0), ("FR", [], -5.0), ("other", [], -1.0), ("DE", young, 0.0)]
     table = [dict(leaf_id=n, country=c, conditions=path, leaf_value=v) for n, (c, path, v) in enumerate(leaves)]
     model = LeafTableModel.from_table(frame_of(spark, SERVING_MODEL, table))
-    rows = spark.createDataFrame([(age, "MALE", "basic", "iPad", 2**62 + 1, 0.0) for age in (29.0, 30.0)], REQUEST_FIELDS)
+    fields = [(age, "MALE", "basic", "iPad", 2**62 + 1, 0.0) for age in (29.0, 30.0)]
+    rows = spark.createDataFrame(fields, REQUEST_FIELDS)
     ranked = dict(model.rank(rows).select("age", "predictions").collect())
     assert ranked[29] == [("US", 1), ("DE", 0), ("other", 0), ("FR", 0)]
     assert [pick.country for pick in ranked[30]] == ["DE", "US", "other", "FR"]

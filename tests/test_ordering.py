@@ -66,9 +66,8 @@ def test_median_of_nothing_is_none(frame):
 
 def test_only_hot_groups_take_the_hot_step(frame, configure):
     configure({settings.GROUP_ROWS.key: 50})
-    routed = by_group_size(
-        frame, "team", lambda rows: rows.withColumn("hot", F.lit(False)), lambda rows: rows.withColumn("hot", F.lit(True))
-    )
+    steps = [lambda rows, hot=hot: rows.withColumn("hot", F.lit(hot)) for hot in (False, True)]
+    routed = by_group_size(frame, "team", *steps)
     assert routed.count() == frame.count()
     assert routed.where("hot <> (team = 'hot')").isEmpty()
 

@@ -22,6 +22,7 @@ from wayrank.queries import (
 
 STATEMENTS = {
     features.build_feature_table: features_sql.FEATURE_TABLE,
+    features.narrow_feature_table: features_sql.NARROW_FEATURE_TABLE,
     features.fitted_feature_state: features_sql.FEATURE_STATE,
     features.transform_new_users: features_sql.NEW_USER_FEATURES,
     features.training_matrix: features_sql.TRAINING_MATRIX,
@@ -103,6 +104,7 @@ SIZE_DEPENDENT = (
 
 # These only rerun steps of other queries, or read tables that have tests of their own.
 COVERED_ELSEWHERE = (
+    features.narrow_feature_table,
     features.fitted_feature_state,
     features.training_matrix,
     features.frequency_encode,

@@ -73,14 +73,13 @@ def requests_of(spark, bodies: list):
 
 def test_errors_agree_with_a_strict_json_parser(spark):
     whole = body(extra='{"deep":[1,{"age":3}],"deep":"twice"}')
-    chance = random.Random(5)
     bodies = [
         *(None, "", " ", "null", "[]", '""', "30", "{}", f"[{whole}]", f" \n{whole}\n", body(Age="30", age=None)),
         *(whole + tail for tail in ("x", "}", "]", "]}", ",", "," + whole, whole, ',{"seal":0}]}')),
         *(body(seal="1", broken='"x"', items="[]"), body()[:-1] + ',"age":14}', body()[:-1] + ",}"),
         *(body(**{name: value}) for name in VALID for value in [*VALUES, None]),
         *(whole[:cut] for cut in range(len(whole))),
-        *(whole[:at] + chance.choice('{}[]",:\\0 e') + whole[at + 1 :] for at in chance.choices(range(len(whole)), k=600)),
+        *(whole[:at] + stray + whole[at + 1 :] for at in range(len(whole)) for stray in '{}[]",:\\0 e'),
     ]
     parsed = by_key(parse_requests(requests_of(spark, bodies)), "request_id")
     found = {text: parsed[n]["errors"] for n, text in enumerate(bodies)}

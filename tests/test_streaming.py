@@ -66,7 +66,8 @@ def test_user_activity(spark, odd_data_dir, output, run_roughly):
 
 
 def test_user_rankings_include_users_who_sign_up_after_their_clicks(spark, odd_data_dir, output, run_roughly, tmp_path):
-    everyone, train, model = (f"{odd_data_dir}/{name}.parquet" for name in ("test_users", "train_users", "serving_model"))
+    tables = "test_users", "train_users", "serving_model"
+    everyone, train, model = (f"{odd_data_dir}/{name}.parquet" for name in tables)
     early = os.path.join(tmp_path, "early.parquet")
     pq.write_table(pq.read_table(everyone)[:10], early)
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wayrank.domain import TOP_K
-from wayrank.functions.sql import literal_array
+from wayrank.functions.sql import literal_array, text_literal
+from wayrank.schemas import RANKING
 
 # Keeps the log loss finite where a model gave the true class no chance at all.
 SMALLEST_PROBABILITY = 1e-15
@@ -21,31 +22,24 @@ def class_code(label: Column | str, classes: Sequence[str]) -> Column:
     return (F.array_position(literal_array(classes, "string"), label) - 1).cast("int")
 
 
-def ranked_codes(vector: str, size: int) -> Column:
-    """The zero-based positions of a vector's elements, from the largest element to the smallest."""
-    pairs = ", ".join(f"struct(-`{vector}`[{code}] AS negated, {code} AS code)" for code in range(size))
-    return F.expr(f"sort_array(array({pairs})).code")
-
-
-def top_classes(
-    probabilities: str,
-    classes: Sequence[str],
-    k: int = TOP_K,
-    decimals: int | None = None,
-    order_by: str | None = None,
-) -> Column:
-    """The ``k`` best classes as ``array<struct<country, probability>>``, rounded only after ranking.
+def top_classes(probabilities: str, classes: Sequence[str], k: int = TOP_K, order_by: str | None = None) -> Column:
+    """The ``k`` best classes as ``array<struct<country, probability>>``.
 
     ``order_by`` names a vector to rank by instead, such as raw scores whose probabilities underflow.
     """
-    names = literal_array(classes, "string")
-
-    def entry(code: Column) -> Column:
-        probability = F.get(probabilities, code)
-        shown = probability if decimals is None else F.round(probability, decimals)
-        return F.named_struct(F.lit("country"), F.get(names, code), F.lit("probability"), shown)
-
-    return F.transform(F.slice(ranked_codes(order_by or probabilities, len(classes)), 1, k), entry)
+    entries = ", ".join(
+        f"struct(-`{order_by or probabilities}`[{code}] AS negated, {code} AS code,"
+        f" {text_literal(name)} AS country, `{probabilities}`[{code}] AS probability)"
+        for code, name in enumerate(classes)
+    )
+    best = f"slice(sort_array(array({entries})), 1, {k})"
+    return F.expr(f"arrays_zip({best}.country, {best}.probability)").cast(RANKING)
+
+
+def rounded(ranking: str, length: int, decimals: int) -> Column:
+    """A ranking of known length with its probabilities rounded."""
+    picks = (f"struct({ranking}[{n}].country, round({ranking}[{n}].probability, {decimals}))" for n in range(length))
+    return F.expr(f"array({', '.join(picks)})").cast(RANKING)
 
 
 def best_class(probabilities: str, classes: Sequence[str]) -> Column:

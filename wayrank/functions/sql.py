@@ -12,11 +12,20 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def text_literal(text: str) -> str:
+    """SQL for any text. Hexadecimal needs no escaping, whatever the session's parser settings."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array of any length, passed to Spark as one value and folded at planning time."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.expr(_array_sql(values, element_type))
 
 
 def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A constant map with text keys."""
-    return F.map_from_arrays(literal_array(entries, "string"), literal_array(entries.values(), value_type))
+    return F.expr(f"map_from_arrays({_array_sql(entries, 'string')}, {_array_sql(entries.values(), value_type)})")
+
+
+def _array_sql(values: Iterable, element_type: str) -> str:
+    return f"from_json({text_literal(json.dumps(list(values)))}, 'array<{element_type}>')"

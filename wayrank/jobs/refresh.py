@@ -51,8 +51,7 @@ class SessionStatsStore:
             with editions.publishing(self._spark, self._events, delivery) as edition:
                 events.where("user_id IS NOT NULL").select(*_KEPT_COLUMNS).write.parquet(edition.part("rows"))
 
-        touched = broadcast_if_small(self._stored_events(delivery).select("user_id").distinct())
-        stats = session_stats(materialize(self._stored_events().join(touched, "user_id", "left_semi")))
+        stats = session_stats(self._history_of_users_in(delivery))
         known = stats.join(self.read().select("user_id", "first_delivery"), "user_id", "left")
         provenance = {"first_delivery": F.coalesce("first_delivery", F.lit(delivery)), "last_delivery": F.lit(delivery)}
         self._stats.upsert(known.withColumns(provenance), delivery)
@@ -66,9 +65,15 @@ class SessionStatsStore:
         )
         return self.read().withColumn("outcome", outcome).drop("first_delivery", "last_delivery")
 
-    def _stored_events(self, delivery: str | None = None) -> DataFrame:
-        folders = [edition.part("rows") for edition in editions.published(self._spark, self._events, delivery)]
-        return self._spark.read.schema(_KEPT_EVENTS).parquet(*folders)
+    def _history_of_users_in(self, delivery: str) -> DataFrame:
+        """The events of a stored delivery, and all other stored events of the same users."""
+        folders = {edition.tag: edition.part("rows") for edition in editions.published(self._spark, self._events)}
+        delivered = self._spark.read.schema(_KEPT_EVENTS).parquet(folders.pop(delivery))
+        if not folders:
+            return delivered
+        touched = broadcast_if_small(delivered.select("user_id").distinct())
+        others = self._spark.read.schema(_KEPT_EVENTS).parquet(*folders.values())
+        return delivered.union(materialize(others.join(touched, "user_id", "left_semi")))
 
 
 def refresh_session_stats(spark: SparkSession, sessions: str, delivery: str, store: str) -> None:

@@ -22,6 +22,7 @@ BOOSTED_DEEP = BoostedTrees(
     learning_rate=0.08,
     tree=TreeSettings(max_depth=7, column_sample=0.8, min_child_weight=0.001, min_leaf_rows=20, l1=0.1, l2=1.0),
 )
+BOOSTED_COMPACT = replace(BOOSTED, tree=replace(BOOSTED.tree, l1=0.0))
 BOOSTED_BALANCED = replace(BOOSTED_DEEP, balanced=True)
 SERVING_BOOSTED = BoostedTrees(rounds=300, learning_rate=0.1, tree=TreeSettings(max_depth=6))
 FOREST = RandomForest()

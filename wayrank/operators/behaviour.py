@@ -101,10 +101,10 @@ def _per_user(events: DataFrame, deduplicate: bool, totals) -> DataFrame:
 def _all_totals(events: DataFrame) -> DataFrame:
     """Reduce events to counts per user and value, then to one row per user, without holding any set.
 
-    A ``place`` sorts like the events do and ends in the action taken there. Entropy is written as
+    A ``place`` sorts as the events do, with untimed ones after any four-digit year. Entropy is written as
     log2(n) - sum(c * log2(c)) / n, which needs no second pass to learn n.
     """
-    place = "struct(event_time IS NULL AS untimed, event_time, seq, action)"
+    place = "struct(coalesce(event_time, TIMESTAMP_NTZ'10000-01-01') AS time, seq)"
     merged = (
         "sum(total_actions) {only} AS total_actions",
         "sum(timed_actions) {only} AS timed_actions",
@@ -134,8 +134,8 @@ def _all_totals(events: DataFrame) -> DataFrame:
             f"count(*) {devices} AS unique_devices",
             f"({favourite} {actions}).value AS top_action",
             f"({favourite} {devices}).value AS most_used_device",
-            f"(min(first_place) {devices}).action AS first_action",
-            f"(max(last_place) {devices}).action AS last_action",
+            f"min_by(value, first_place) {actions} AS first_action",
+            f"max_by(value, last_place) {actions} AS last_action",
             f"sum(total_actions * log2(total_actions)) {actions} AS concentration",
         )
     )

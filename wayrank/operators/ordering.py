@@ -67,21 +67,28 @@ def number_as_laid_out(frame: DataFrame, name: str, within: Sequence[str], slice
 
 
 def sliced_total(
-    frame: DataFrame, name: str, order: Order, within: Sequence[str], slices: str, weight: str | None = None
+    frame: DataFrame,
+    name: str,
+    order: Order,
+    within: Sequence[str],
+    slices: str,
+    weight: str | None = None,
+    group_total: str | None = None,
 ) -> DataFrame:
-    """A running total (row numbers without ``weight``), given a column that rises along ``order``."""
-    keys = [*within, slices]
-    earlier_slices = Window.partitionBy(*within).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
+    """A running total (row numbers without ``weight``), given a column that rises along ``order``.
+
+    With ``group_total``, a column of that name also holds the total of each row's whole group.
+    """
+    keys, groups = [*within, slices], Window.partitionBy(*within)
+    earlier_slices = groups.orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         frame.groupBy(*keys)
         .agg(F.sum(weight or F.lit(1)).alias("_total"))
-        .select(*keys, F.sum("_total").over(earlier_slices).alias("_before"))
-    )
-    return (
-        frame.withColumn(name, _total_so_far(keys, order, weight))
-        .join(offsets, keys)
-        .selectExpr(*(f"`{column}`" for column in frame.columns), f"{name} + coalesce(_before, 0) AS {name}")
+        .withColumns({"_before": F.sum("_total").over(earlier_slices), "_whole": F.sum("_total").over(groups)})
     )
+    added = [f"{name} + coalesce(_before, 0) AS {name}", *([f"_whole AS {group_total}"] if group_total else [])]
+    numbered = frame.withColumn(name, _total_so_far(keys, order, weight))
+    return numbered.join(offsets, keys).selectExpr(*(f"`{column}`" for column in frame.columns), *added)
 
 
 def _total_so_far(keys: Sequence[str], order: Order, weight: str | None) -> Column:

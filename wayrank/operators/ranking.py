@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.domain import DESTINATIONS, TOP_K
-from wayrank.functions.probabilities import best_class, top_classes
+from wayrank.functions.probabilities import best_class, rounded, top_classes
 from wayrank.functions.sql import exprs
 
 ENSEMBLE = "ensemble"
 ENSEMBLE_MEMBERS = ("boosted", "boosted_balanced", "forest")
+RESPONSE_DECIMALS = 6
 
 
-def unfold(frame: DataFrame, ranking: Column | str, keep: Sequence[str]) -> DataFrame:
+def unfold(frame: DataFrame, ranking: str, keep: Sequence[str]) -> DataFrame:
     """One row per element of a ranking: the ``keep`` columns, ``rank``, ``country`` and ``probability``."""
     return frame.select(*keep, F.posexplode(ranking)).selectExpr(
         *keep, "pos + 1 AS rank", "col.country AS country", "col.probability AS probability"
@@ -22,7 +23,13 @@ def unfold(frame: DataFrame, ranking: Column | str, keep: Sequence[str]) -> Data
 
 def ranked_rows(scored: DataFrame, classes: Sequence[str], keep: Sequence[str], k: int = TOP_K) -> DataFrame:
     """The ``k`` best classes of each row's ``probabilities``, one row each."""
-    return unfold(scored, top_classes("probabilities", classes, k), keep)
+    return unfold(scored.withColumn("ranking", top_classes("probabilities", classes, k)), "ranking", keep)
+
+
+def add_predictions(scored: DataFrame, classes: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """Add ``predictions`` as the service returns them: the five best classes, rounded after ranking."""
+    ranked = scored.withColumn("predictions", top_classes("probabilities", classes, order_by=order_by))
+    return ranked.withColumn("predictions", rounded("predictions", min(TOP_K, len(classes)), RESPONSE_DECIMALS))
 
 
 def soft_vote(

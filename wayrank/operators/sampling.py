@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.domain import SEED
-from wayrank.functions.sql import exprs
 from wayrank.operators.ordering import number_rows, running_total, sliced_total
 from wayrank.operators.skew import broadcast_if_small
 from wayrank.sources.workspace import materialize
@@ -53,37 +52,28 @@ def add_balanced_weights(labelled: DataFrame) -> DataFrame:
 
 
 def shuffle_classes(labelled: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``position``, which numbers each class's rows from 1 in random order."""
-    sliced = labelled.withColumn("_slice", F.expr(f"shiftright({_lot(seed)}, {64 - _SLICE_BITS})"))
-    return sliced_total(sliced, "position", [F.expr(_lot(seed)), "id"], ["label"], "_slice").drop("_slice")
+    """Add ``position``, which numbers each class's rows from 1 in random order, and the class's ``users``."""
+    lot = f"xxhash64({seed}L, id)"
+    sliced = labelled.withColumn("_slice", F.expr(f"shiftright({lot}, {64 - _SLICE_BITS})"))
+    numbered = sliced_total(sliced, "position", [F.expr(lot), "id"], ["label"], "_slice", group_total="users")
+    return numbered.drop("_slice")
 
 
 def mark_holdouts(labelled: DataFrame, fractions: Mapping[str, float], seed: int = SEED) -> DataFrame:
     """Add one column of ``train`` or ``holdout`` per named fraction.
 
-    Each class holds out its fraction to the nearest row, and always keeps a row for training. Only ids are
-    shuffled, to find the last lot that each class holds out; the full rows are merely compared with it.
+    Each class holds out its fraction to the nearest row, and always keeps a row for training.
     """
-
-    def last_lot(name: str, fraction: float) -> str:
-        quota = f"least(floor(users * {fraction}D + 0.5), users - 1)"
-        return f"max(struct({_lot(seed)} AS lot, id)) FILTER (WHERE position = {quota}) AS _last_{name}"
-
-    last_lots = (
-        shuffle_classes(labelled.select("id", "label"), seed)
-        .join(broadcast_if_small(class_sizes(labelled)), "label")
-        .groupBy("label")
-        .agg(*exprs(*(last_lot(name, fraction) for name, fraction in fractions.items())))
-    )
     marks = (
-        f"if(struct({_lot(seed)} AS lot, id) <= _last_{name}, 'holdout', 'train') AS {name}" for name in fractions
+        f"if(position <= least(floor(users * {fraction}D + 0.5), users - 1), 'holdout', 'train') AS {name}"
+        for name, fraction in fractions.items()
     )
-    return labelled.join(broadcast_if_small(last_lots), "label").selectExpr(*labelled.columns, *marks)
+    return shuffle_classes(labelled, seed).selectExpr(*labelled.columns, *marks)
 
 
 def stratified_split(labelled: DataFrame, holdout: float, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the held-out rows."""
-    marked = mark_holdouts(labelled, {"split": holdout}, seed)
+    """The training rows and the held-out rows, stored for repeated use."""
+    marked = materialize(mark_holdouts(labelled, {"split": holdout}, seed))
     return marked.where("split = 'train'").drop("split"), marked.where("split = 'holdout'").drop("split")
 
 
@@ -99,7 +89,3 @@ def add_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED) -> DataFram
         .join(before, "label")
         .selectExpr(*labelled.columns, f"int((dealt_before + position - 1) % {folds} + 1) AS fold")
     )
-
-
-def _lot(seed: int) -> str:
-    return f"xxhash64({seed}L, id)"

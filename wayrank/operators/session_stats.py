@@ -96,7 +96,7 @@ def _identified(events: DataFrame) -> DataFrame:
 
 def _in_one_task(events: DataFrame) -> DataFrame:
     """One shuffle and one aggregate, for users whose events are known to fit in memory."""
-    gathered = events.groupBy("user_id").agg(
+    gathered = events.repartition("user_id").groupBy("user_id").agg(
         *exprs(
             "count(*) AS session_count",
             "sum(secs_elapsed) AS total_secs",

@@ -47,16 +47,19 @@ def by_group_size(frame: DataFrame, key: str, ordinary: Step, hot: Step) -> Data
 
     Both steps must compute the same per-group result; ``hot`` must do so without gathering a group.
     The key must not be null. Finding the hot keys costs one pre-aggregated pass over the key column.
-    If there are too many to list, every group takes the ``hot`` step.
     """
     most_rows = settings.GROUP_ROWS.get(frame.sparkSession)
-    oversized = inline_rows(frame.groupBy(key).count().where(f"count > {most_rows}"))
-    if oversized is None:
-        return hot(frame)
-    if not oversized:
+    oversized = frame.groupBy(key).count().where(f"count > {most_rows}").select(key)
+    listed = inline_rows(oversized)
+    if listed is None:
+        hot_keys = broadcast_if_small(oversized)
+        ordinary_rows, hot_rows = frame.join(hot_keys, key, "left_anti"), frame.join(hot_keys, key, "left_semi")
+    elif listed:
+        is_hot = F.col(key).isin([row[key] for row in listed])
+        ordinary_rows, hot_rows = frame.where(~is_hot), frame.where(is_hot)
+    else:
         return ordinary(frame)
-    is_hot = F.col(key).isin([row[0] for row in oversized])
-    return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
+    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
 
 def aggregate_per_key(frame: DataFrame, key: str, aggregate: Step) -> DataFrame:

@@ -10,20 +10,21 @@ from wayrank.operators.behaviour import FAVOURITES, action_profile
 from wayrank.operators.sampling import add_label_codes
 from wayrank.operators.session_stats import activity_totals
 from wayrank.plans import serving_inputs
-from wayrank.plans.feature_table import ORDINAL_COLUMNS, FeatureState, attach_behaviour, fit_features, training_points
+from wayrank.plans.feature_table import (
+    ORDINAL_COLUMNS,
+    FeatureState,
+    attach_behaviour,
+    fit_features,
+    narrow_types,
+    training_points,
+)
 from wayrank.plans.matrices import COMPACT, RICH, code_categories
-from wayrank.queries.inputs import all_users, clicks, new_users, paths, raw_inputs, train_users
+from wayrank.queries.inputs import all_users, clicks, feature_table, new_users, paths, raw_inputs, train_users
 from wayrank.schemas import CATEGORY_GROUPS, SESSION_EVENTS, TEST_USERS, TRAIN_USERS
 from wayrank.sources.tables import load
 from wayrank.sources.workspace import materialize, scratch_folder
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training users' feature table, without publishing it."""
-    _, table = fit_features(train_users(spark, data_dir), clicks(spark, data_dir))
-    return table
-
-
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job, and read back the table that it published."""
     work = scratch_folder(spark, "features")
@@ -31,6 +32,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_feature_table(spark, f"{work}/table")
 
 
+def narrow_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with 32-bit behaviour features, for consumers that hold it in memory."""
+    return narrow_types(feature_table(spark, data_dir))
+
+
 def fitted_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age median, category codes and frequency shares, saved and loaded again."""
     return FeatureState.load(spark, _saved_state(spark, data_dir)).entries()

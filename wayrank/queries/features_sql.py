@@ -1,7 +1,7 @@
 """The feature queries in DuckDB SQL."""
 
 from wayrank.domain import SERVING_CATEGORIES, SERVING_NUMBERS, USER_CATEGORIES
-from wayrank.operators.behaviour import BEHAVIOUR_FEATURES, FAVOURITES, SPAN
+from wayrank.operators.behaviour import BEHAVIOUR_FEATURES, DAY_PARTS, FAVOURITES, SPAN, VOLUME
 from wayrank.operators.session_stats import MODES, SESSION_STATS
 from wayrank.plans.matrices import COMPACT, RICH
 from wayrank.queries import clickstream_sql
@@ -56,6 +56,12 @@ SELECT * REPLACE ({each(_CODE, _ORDINALS)},
 FROM seen
 """
 
+_MEASURES = sorted(set(BEHAVIOUR_FEATURES) - {*VOLUME, *SPAN, *DAY_PARTS, "high_activity_flag"})
+
+NARROW_FEATURE_TABLE = f"""
+SELECT * REPLACE ({each("@::INT AS @", VOLUME)}, {each("@::FLOAT AS @", _MEASURES)}) FROM ({FEATURE_TABLE})
+"""
+
 NEW_USER_FEATURES = f"""
 WITH {_FITTED}
 SELECT * EXCLUDE (country_destination) REPLACE ({each(_SEEN_CODE, _ORDINALS)}, {each(_SEEN_SHARE, FAVOURITES)})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayrank.operators.users import with_cohorts
+from wayrank.plans.feature_table import fit_features
 from wayrank.schemas import SESSION_EVENTS, TEST_USERS, TRAIN_USERS, Table
 from wayrank.sources.tables import load, table_path
 
@@ -28,5 +29,11 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return train_users(spark, data_dir), new_users(spark, data_dir), clicks(spark, data_dir)
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training users' feature table, without publishing it."""
+    _, table = fit_features(train_users(spark, data_dir), clicks(spark, data_dir))
+    return table
+
+
 def paths(data_dir: str, *tables: Table) -> list[str]:
     return [table_path(data_dir, table) for table in tables]

@@ -10,8 +10,7 @@ from wayrank.functions.text import strip
 from wayrank.operators import profiling
 from wayrank.operators.quality import gate_checks
 from wayrank.operators.users import labelled
-from wayrank.queries.features import feature_table
-from wayrank.queries.inputs import all_users, clicks, train_users
+from wayrank.queries.inputs import all_users, clicks, feature_table, train_users
 from wayrank.schemas import (
     PREDICT_REQUESTS,
     SESSION_CSV_LINES,

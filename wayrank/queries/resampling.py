@@ -8,8 +8,7 @@ from wayrank.operators.neighbours import APPROXIMATE, minority_points, nearest_n
 from wayrank.operators.oversampling import oversample
 from wayrank.operators.users import labelled
 from wayrank.plans.feature_table import training_points
-from wayrank.queries.features import feature_table
-from wayrank.queries.inputs import train_users
+from wayrank.queries.inputs import feature_table, train_users
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from wayrank.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """Rows with the same ``key`` must be copies, so they also share their ``partition`` value.
+    """Rows that arrive together with the same ``key`` must be copies.
 
     The table itself is the memory of what has arrived: there is no horizon after which a copy would be
-    taken for new. It takes one writer at a time.
+    taken for new. If ``key_fixes_partition``, a key is looked for only in the partition that its row
+    belongs to. The table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class InsertOnlyTable:
     schema: StructType
     key: tuple[str, ...]
     partition: str
+    key_fixes_partition: bool = True
 
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
@@ -47,6 +49,7 @@ class InsertOnlyTable:
             new = materialize(new)
             key = F.struct(*self.key)
             arriving = broadcast_if_small(new.select(key.alias("_key")))
-            known = self.partitions_of(new).select(key.alias("_key")).join(arriving, "_key", "left_semi")
+            candidates = self.partitions_of(new) if self.key_fixes_partition else self.read()
+            known = candidates.select(key.alias("_key")).join(arriving, "_key", "left_semi")
             new = new.join(known, key == F.col("_key"), "left_anti")
         new.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)

@@ -11,17 +11,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` of one file, or of every file in a folder.
 
     Files may instead all arrive cut into parts, as ``file_name=<name>/<part>``; parts join up in name
-    order. A zero-byte file gives one empty line, so that checks see it.
+    order. Lines end in LF or CRLF. A zero-byte file gives one empty line, so that checks see it.
     """
-    text = spark.read.text(storage.require(spark, path, "delivered files"))
+    text = spark.read.text(storage.require(spark, path, "delivered files"), lineSep="\n")
     if "file_name" in text.columns:
-        text, name = spark.read.schema("value string, file_name string").text(path), "file_name"
+        text, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), "file_name"
     else:
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
     # One task reads each block of a file from front to back.
     blocks = text.selectExpr(
-        f"{name} AS file_name", "_metadata.file_name AS part", "_metadata.file_block_start AS block", "value AS line"
+        f"{name} AS file_name",
+        "_metadata.file_name AS part",
+        "_metadata.file_block_start AS block",
+        "trim(TRAILING char(13) FROM value) AS line",
     )
     numbered = number_as_laid_out(blocks, "line_no", ["file_name"], ["part", "block"])
     lines = numbered.select("file_name", "line_no", "line")

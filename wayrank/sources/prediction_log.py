@@ -24,7 +24,7 @@ class PredictionLog:
     """An append-only log in which each ``log_id`` stands once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = InsertOnlyTable(spark, path, _SCHEMA, key=("log_id",), partition="log_date")
+        self._table = InsertOnlyTable(spark, path, _SCHEMA, ("log_id",), "log_date", key_fixes_partition=False)
 
     def read(self) -> DataFrame:
         """All entries. A filter on ``log_date`` reads only those days."""

@@ -29,6 +29,7 @@ from wayrank.schemas import (
 from wayrank.sources.insert_only import InsertOnlyTable
 from wayrank.sources.keyed_table import KeyedTable
 from wayrank.sources.tables import read_parquet
+from wayrank.sources.workspace import materialize
 from wayrank.streaming.runner import CATCH_UP, Pace, read_stream, start
 
 _EVENTS = StructType([*SESSION_FILES.schema, *struct(event_time=TIME, week=DateType())])
@@ -62,7 +63,7 @@ def stream_user_activity(spark: SparkSession, sessions: str, output: str, pace:
     """Keep each user's action count, time spent, and first and last activity current."""
 
     def store(changed: DataFrame, batch: str) -> None:
-        activity_table(changed.sparkSession, output).upsert(changed, batch)
+        activity_table(changed.sparkSession, output).upsert(materialize(changed), batch)
 
     return start(_running_activity(spark, sessions, pace), output, store, pace)
 
@@ -90,6 +91,7 @@ def stream_user_rankings(
         rankings.upsert(ranker.rank(add_activity(unranked, activity.read())), f"signups-{uuid.uuid4().hex}")
 
     def refresh(changed: DataFrame, batch: str) -> None:
+        changed = materialize(changed)
         activity.upsert(changed, batch)
         totals = broadcast_if_small(changed.selectExpr("user_id AS id", "total_actions", "total_time"))
         rankings.upsert(ranker.rank(accounts.join(totals, "id")), batch)

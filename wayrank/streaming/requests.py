@@ -79,6 +79,7 @@ def stream_quota_windows(
     seen = InsertOnlyTable(spark, f"{output}/seen", _HITS, ("request_id",), "day")
 
     def recount(hits: DataFrame, batch: str) -> None:
+        hits = materialize(hits)
         seen.insert_absent(hits)
         touched = broadcast_if_small(hits.select(*_WINDOW_KEY).distinct())
         members = seen.partitions_of(hits).join(touched, list(_WINDOW_KEY), "left_semi")

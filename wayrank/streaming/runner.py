@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayrank.schemas import Table
 from wayrank.sources import storage
-from wayrank.sources.workspace import materialize
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,15 +41,12 @@ def start(stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None
     """Call ``apply`` with each batch's new or changed rows and a name that a replay of the batch repeats.
 
     Progress is kept under ``output``. Unless the session chose a state store, keyed state is kept on disk.
+    It advances only if ``apply`` reads all rows, even those of a replayed batch.
     """
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        apply(materialize(rows), f"batch-{batch_id}")
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda rows, batch_id: apply(rows, f"batch-{batch_id}"))
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
     )
