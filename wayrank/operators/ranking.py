@@ -15,10 +15,12 @@ RESPONSE_DECIMALS = 6
 
 
 def unfold(frame: DataFrame, ranking: str, keep: Sequence[str]) -> DataFrame:
-    """One row per element of a ranking: the ``keep`` columns, ``rank``, ``country`` and ``probability``."""
-    return frame.select(*keep, F.posexplode(ranking)).selectExpr(
-        *keep, "pos + 1 AS rank", "col.country AS country", "col.probability AS probability"
-    )
+    """One row per element of a ranking: the ``keep`` columns, ``rank``, ``country`` and ``probability``.
+
+    With an inner explode, the optimizer would compute the ranking again just to test that it isn't empty.
+    """
+    picks = frame.select(*keep, F.posexplode_outer(ranking)).where("pos IS NOT NULL")
+    return picks.selectExpr(*keep, "pos + 1 AS rank", "col.country AS country", "col.probability AS probability")
 
 
 def ranked_rows(scored: DataFrame, classes: Sequence[str], keep: Sequence[str], k: int = TOP_K) -> DataFrame:

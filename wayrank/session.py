@@ -11,6 +11,8 @@ T = TypeVar("T")
 
 RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods to machine code, so wide stages must be split instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

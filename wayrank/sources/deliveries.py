@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from wayrank import settings
 from wayrank.errors import DataQualityError
@@ -16,7 +17,7 @@ from wayrank.functions.sql import exprs, literal_array
 from wayrank.functions.text import strip
 from wayrank.operators.ordering import sliced_total
 from wayrank.operators.skew import broadcast_if_small
-from wayrank.schemas import TEXT, Table
+from wayrank.schemas import Table
 from wayrank.sources.workspace import materialize
 
 # Field contents that mean "no value", whether quoted or not.
@@ -39,10 +40,11 @@ class Deliveries:
     def __init__(self, lines: DataFrame, table: Table):
         self.table = table
         self._headers = broadcast_if_small(self._read_headers(lines))
+        # The one-element generator keeps later filters from splitting each line a second time.
         self._lines = (
             lines.where("line_no = 1 OR line <> ''")
             .join(self._headers, "file_name")
-            .withColumn("fields", split_fields("line"))
+            .withColumn("fields", F.explode(F.array(split_fields("line"))))
             .selectExpr("*", "line_no > 1 AND size(fields) > header_columns AS overlong")
         )
 
@@ -90,14 +92,16 @@ class Deliveries:
 
         Absent columns, the end of short lines and numbers that don't parse are null.
         """
-        schema = self.table.schema
-        cells = (f"get(fields, slots[{position}]) AS `{name}`" for position, name in enumerate(schema.names))
-        numbers = {c.name: parse_as(F.col(c.name), c.dataType) for c in schema if c.dataType != TEXT}
+        null_tokens = literal_array(NULL_TOKENS, "string")
+
+        def cell(position: int, column: StructField) -> Column:
+            text = F.expr(f"get(fields, slots[{position}])")
+            return parse_as(F.when(~F.array_contains(null_tokens, text), text), column.dataType)
+
         return (
             self._lines.where("line_no > 1 AND size(missing_columns) = 0 AND NOT overlong")
-            .selectExpr("file_name", "line_no", *cells)
-            .replace(list(NULL_TOKENS), None, schema.names)
-            .withColumns(numbers)
+            .withColumns({column.name: cell(position, column) for position, column in enumerate(self.table.schema)})
+            .selectExpr("file_name", "line_no", *self.table.schema.names)
         )
 
     def rows_in_order(self) -> DataFrame:
