@@ -8,7 +8,6 @@ import random
 import pytest
 
 from tests.support import by_key, records
-from wayrank import settings
 from wayrank.errors import DataQualityError, MissingInputError
 from wayrank.jobs.ingest import ingest_sessions, ingest_users, open_deliveries
 from wayrank.schemas import USER_FILES
@@ -94,7 +93,7 @@ def test_a_missing_folder_fails(spark, tmp_path):
 
 
 def test_events_are_numbered_by_file_and_line_without_gaps(spark, tmp_path, configure):
-    configure({settings.GROUP_ROWS.key: 7})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = tmp_path / "sessions"
     folder.mkdir()
     (folder / "a.csv").write_text("action,user_id\n" + "".join(f"a{n},u\n\nx,y,z\n" for n in range(30)))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from wayrank.schemas import LONG, struct
+from wayrank.session import share_of_cores
 from wayrank.sources.workspace import materialize
 
 Keyed = Iterable[tuple[int, np.ndarray]]
 
 # What a task sends has a fixed size, so very small tasks would send more than they read.
-_FEWEST_ROWS_PER_TASK = 2_500
+_FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 # Beyond this many tasks, sums are merged in two steps, so that no reducer reads from all of them.
@@ -27,7 +28,7 @@ _ARRAYS = struct(key=LONG, array=BinaryType())
 
 def task_count(points: DataFrame, rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK) -> int:
     """Into how many partitions to divide this many training rows."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    cores = share_of_cores(points.sparkSession)
     return max(2, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 

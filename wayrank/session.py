@@ -1,7 +1,8 @@
 """A Spark session set up for these jobs, and a way to run independent steps side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_steps_running = ContextVar("steps_running", default=1)
+
 RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods to machine code, so wide stages must be split instead.
@@ -33,8 +36,19 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**defaults, **chosen}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 10) -> list[T]:
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int = 10) -> list[T]:
     """Submit the Spark jobs of independent steps together, and return the results in order."""
+    running = _steps_running.get() * min(len(steps), at_once)
+
+    def run(step: Callable[[], T]) -> T:
+        _steps_running.set(running)
+        return step()
+
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
         return [step.result() for step in pending]
+
+
+def share_of_cores(spark: SparkSession) -> int:
+    """The cores that fall to the calling step, if all steps running side by side get the same."""
+    return max(1, spark.sparkContext.defaultParallelism // _steps_running.get())

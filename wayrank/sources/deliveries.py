@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wayrank import settings
 from wayrank.errors import DataQualityError
 from wayrank.functions.numbers import parse_as
 from wayrank.functions.sql import exprs, literal_array
 from wayrank.functions.text import strip
-from wayrank.operators.ordering import sliced_total
+from wayrank.operators.ordering import ranged_total
 from wayrank.operators.skew import broadcast_if_small
 from wayrank.schemas import Table
 from wayrank.sources.workspace import materialize
@@ -26,6 +25,10 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 _FIELD_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 _FILES_NAMED_IN_ERROR = 20
 
+# Only a line with enough commas has its fields counted.
+_OVERLONG = f"""octet_length(line) - octet_length(replace(line, ',')) >= header_columns
+    AND regexp_count(line || ',', '{_FIELD_AND_COMMA}') > header_columns"""
+
 
 def split_fields(line: str) -> Column:
     """The fields of a comma-separated line, without their quotes. Lines without quotes skip the regex."""
@@ -40,13 +43,10 @@ class Deliveries:
     def __init__(self, lines: DataFrame, table: Table):
         self.table = table
         self._headers = broadcast_if_small(self._read_headers(lines))
-        # The one-element generator keeps later filters from splitting each line a second time.
-        self._lines = (
-            lines.where("line_no = 1 OR line <> ''")
-            .join(self._headers, "file_name")
-            .withColumn("fields", F.explode(F.array(split_fields("line"))))
-            .selectExpr("*", "line_no > 1 AND size(fields) > header_columns AS overlong")
-        )
+        with_headers = lines.where("line_no = 1 OR line <> ''").join(self._headers, "file_name")
+        self._lines = with_headers.withColumn("overlong", F.expr(_OVERLONG))
+        usable = self._lines.where("line_no > 1 AND size(missing_columns) = 0 AND NOT overlong")
+        self._usable = usable.select("file_name", "line_no", "line", "slots")
 
     def _read_headers(self, lines: DataFrame) -> DataFrame:
         """Per file: its width, what it lacks, and where each declared column lies (-1 if nowhere)."""
@@ -92,24 +92,22 @@ class Deliveries:
 
         Absent columns, the end of short lines and numbers that don't parse are null.
         """
+        return self._typed(self._usable, ["file_name", "line_no"])
+
+    def rows_in_order(self) -> DataFrame:
+        """``rows``, with ``seq`` numbering them from 1 without gaps, by file name and then by line."""
+        source = ["file_name", "line_no"]
+        return self._typed(ranged_total(self._usable, "seq", source), [*source, "seq"])
+
+    def _typed(self, lines: DataFrame, kept: list[str]) -> DataFrame:
         null_tokens = literal_array(NULL_TOKENS, "string")
 
         def cell(position: int, column: StructField) -> Column:
             text = F.expr(f"get(fields, slots[{position}])")
             return parse_as(F.when(~F.array_contains(null_tokens, text), text), column.dataType)
 
-        return (
-            self._lines.where("line_no > 1 AND size(missing_columns) = 0 AND NOT overlong")
-            .withColumns({column.name: cell(position, column) for position, column in enumerate(self.table.schema)})
-            .selectExpr("file_name", "line_no", *self.table.schema.names)
-        )
-
-    def rows_in_order(self) -> DataFrame:
-        """``rows``, with ``seq`` numbering them from 1 without gaps, by file name and then by line."""
-        block_lines = settings.GROUP_ROWS.get(self._lines.sparkSession)
-        blocks = self.rows().selectExpr("*", f"struct(file_name, line_no div {block_lines}) AS block")
-        numbered = sliced_total(blocks, "seq", ["line_no"], [], "block")
-        return numbered.selectExpr("file_name", "line_no", "seq", *self.table.schema.names)
+        cells = {column.name: cell(position, column) for position, column in enumerate(self.table.schema)}
+        return lines.withColumn("fields", split_fields("line")).withColumns(cells).selectExpr(*kept, *cells)
 
     def quarantine(self) -> DataFrame:
         """What ``rows`` leaves out: ``kind``, ``file_name``, ``line_no``, ``reason`` and ``content``."""

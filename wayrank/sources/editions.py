@@ -70,4 +70,4 @@ def publishing(spark: SparkSession, location: str, tag: str = "run") -> Iterator
     edition = Edition(f"{location}/{name}", number, tag)
     yield edition
     storage.write_json(spark, edition.part(MANIFEST), edition.manifest)
-    log.info("published %s: %s", edition.path, edition.manifest)
+    log.info("published %s", edition.path)
