@@ -1,11 +1,12 @@
 """A Spark session set up for these jobs, and a way to run independent steps side by side."""
 
+import pickle
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import Broadcast, SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -52,3 +53,13 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once:
 def share_of_cores(spark: SparkSession) -> int:
     """The cores that fall to the calling step, if all steps running side by side get the same."""
     return max(1, spark.sparkContext.defaultParallelism // _steps_running.get())
+
+
+def broadcast_with_code(spark: SparkSession, value: T) -> "Broadcast[T]":
+    """Broadcast an object of this package together with its class, so executors need no copy of the package."""
+
+    class Pickled:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Pickled())
