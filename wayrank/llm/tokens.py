@@ -33,11 +33,18 @@ BATCH_BYTES = 2 << 20
 
 # The most ids that a worker remembers; it forgets them all beyond that.
 _REMEMBERED_IDS = 16 << 20
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 256
 
 # The split pattern of tokenizers that mark word ends: contractions, letters, one digit, or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Latin and Cyrillic letters that are already in composed form, and whose lower case needs no context.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+
+# Byte-level models spell the bytes that have no visible Latin-1 character with the code points from 256 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -171,7 +178,29 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(self._file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda pieces: [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        def encode(pieces: list[str]) -> list[list[int]]:
+            return [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        return _with_word_shortcut(tokenizer, encode) if self._cuts_words else encode
+
+
+def _with_word_shortcut(tokenizer: Tokenizer, encode: Callable) -> Callable[[list[str]], list[list[int]]]:
+    """A plain word cannot be split further, so it goes straight to the tokenizer's model, at a fifth of the cost."""
+    probe = " A" if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(" A")
+    ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(probe)
+    dropped, lowers, tokenize = " " * (len(spelled) == 1), spelled.endswith("a"), tokenizer.model.tokenize
+
+    def encode_word(piece: str) -> list[int]:
+        word = (piece.lower() if lowers else piece).lstrip(dropped)
+        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+
+    def encode_all(pieces: list[str]) -> list[list[int]]:
+        plain = [*map(_PLAIN_WORD.fullmatch, pieces)]
+        others = iter(encode([piece for piece, is_plain in zip(pieces, plain) if not is_plain]))
+        return [encode_word(piece) if is_plain else next(others) for piece, is_plain in zip(pieces, plain)]
+
+    return encode_all
 
 
 def _per_text(lengths: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -203,14 +232,15 @@ def _restarts_at_words(config: dict) -> bool:
         keeps_words = step.get("pattern") == {"Regex": _WORD_PATTERN} and step["behavior"] == "Removed"
         return step.get("use_regex", True) if step["type"] == "ByteLevel" else keeps_words and step["invert"]
 
-    def crosses_words(token: dict) -> bool:
-        return token["lstrip"] or token["rstrip"] or token["single_word"] or bool(re.search(r"[\s.,]", token["content"]))
+    def blurs_words(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or token["content"].isalpha() or bool(re.search(r"[\s.,]", token["content"]))
 
     splitters = steps(config["pre_tokenizer"], "pretokenizers")
     return (
         all(map(is_local, steps(config["normalizer"], "normalizers")))
         and any(map(splits_words, splitters[:1]))
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and [step["type"] for step in splitters] in (["ByteLevel"], ["Split", "ByteLevel"])
         and not any(step.get("add_prefix_space") for step in splitters)
-        and not any(map(crosses_words, config["added_tokens"]))
+        and not any(map(blurs_words, config["added_tokens"]))
     )
