@@ -38,19 +38,20 @@ def two_letter_corpus() -> list[dict]:
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.text("ab\x00", max_size=9).map(str.encode), min_size=1, max_size=8), st.integers(1, 40))
 def test_column_wise_construction_equals_sorting_all_suffixes(tmp_path_factory, strings, stretch_rows):
-    suffixes = sorted((text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1))
+    suffixes = [(text[at:], number, at) for number, text in enumerate(strings) for at in range(len(text) + 1)]
+    suffixes.sort(key=lambda suffix: (suffix[0], -suffix[2]))
     common = [0] + [
         next((n for n, (a, b) in enumerate(zip(above, below)) if a != b), min(len(above), len(below)))
         for (above, _, _), (below, _, _) in zip(suffixes, suffixes[1:])
     ]
     folder = tmp_path_factory.mktemp("rounds")
-    matrix = np.array([list(text.rjust(9, bytes([bwt.PAD]))) for text in strings], np.uint8)
+    matrix = np.array([list(text.ljust(9, bytes([bwt.PAD]))) for text in strings], np.uint8)
     with bwt.suffix_index(matrix, 2, f"file:{folder}", stretch_rows) as index:
         rows = np.concatenate([*index.stretches()])
     assert rows["symbol"].tolist() == [strings[number][at - 1] if at else bwt.PAD for _, number, at in suffixes]
     assert rows["common"].tolist() == common
-    long = [(row, number, len(suffix)) for row, (suffix, number, _) in enumerate(suffixes) if len(suffix) >= 2]
-    assert list(zip(index.rows, index.strings, index.lengths)) == long
+    long = [(row, number, at) for row, (suffix, number, at) in enumerate(suffixes) if len(suffix) >= 2]
+    assert list(zip(index.rows, index.strings, index.starts)) == long
     assert not any(folder.iterdir())
 
 

@@ -66,3 +66,13 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: np.dtype = np.uint8) ->
     bounds = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
     values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def reuse_freed_memory() -> None:
+    """Keep a worker's memory level from one block to the next.
+
+    The C allocator maps large arrays anew each time, page by page, until it has seen a larger one freed.
+    Arrow's allocator has the opposite habit, and holds on to whatever earlier blocks needed.
+    """
+    np.empty(31 << 20, np.uint8)
+    pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wayrank.llm.arrays import from_cells, run_starts, to_cells
+from wayrank.llm.arrays import from_cells, reuse_freed_memory, run_starts, to_cells
 from wayrank.llm.documents import parts_for, texts_of
 from wayrank.sources.workspace import materialize
 
@@ -123,6 +123,7 @@ class Blocks:
 
 def _open(marked: pa.Table, count: int) -> Block:
     """Rows without a text are not documents: they mark the document with their stamp as a copy."""
+    reuse_freed_memory()
     is_mark = marked["text"].is_null()
     is_copy = pc.is_in(marked["stamp"], marked["stamp"].filter(is_mark))
     keys = pa.table({"mark": is_mark, "copy": is_copy, "doc_id": marked["doc_id"], "stamp": marked["stamp"]})

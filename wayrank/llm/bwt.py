@@ -1,8 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of short strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone, with the common prefixes of Cox, Garofalo, Rosone and
-Sciortino. Round ``j`` adds, for every string, its suffix of ``j`` bytes. A round reads the previous round's
-file front to back, merges the new rows in and writes the next file, so only one stretch of it is in memory.
+Sciortino. Going from the last column to the first, each round inserts one symbol of every string that is
+long enough. It reads the previous round's file front to back, merges the new rows in and writes the next
+file, so only one stretch of the index is ever in memory.
 """
 
 import uuid
@@ -16,10 +17,10 @@ from pyarrow import fs
 from wayrank.llm.arrays import bounds_of
 from wayrank.llm.files import open_store
 
-# Stands before the first byte of a string. Well-formed UTF-8 never holds this byte.
+# Fills short strings up, and stands before the first byte of each. Well-formed UTF-8 never holds this byte.
 PAD = 0xFF
 MAX_LENGTH = 254
-STRETCH_ROWS = 1 << 18
+STRETCH_ROWS = 1 << 17
 
 # A row stands for a suffix: the byte before it, and how many bytes it has in common with the row above.
 ROW = np.dtype([("symbol", "u1"), ("common", "u1")])
@@ -27,13 +28,13 @@ ROW = np.dtype([("symbol", "u1"), ("common", "u1")])
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """The file of rows, and the suffix array of the long suffixes: their row, string and length, by row."""
+    """The file of rows, and the suffix array of the long suffixes: their row, string and start, by row."""
 
     store: fs.FileSystem
     path: str
     rows: np.ndarray
     strings: np.ndarray
-    lengths: np.ndarray
+    starts: np.ndarray
 
     def stretches(self) -> Iterator[np.ndarray]:
         with self.store.open_input_stream(self.path) as source:
@@ -64,42 +65,41 @@ class _Changes:
 def suffix_index(
     strings: np.ndarray, long: int, folder: str, stretch_rows: int = STRETCH_ROWS
 ) -> Iterator[SuffixIndex]:
-    """Index the rows of a byte matrix, each a string padded on the left with ``PAD``.
+    """Index the rows of a byte matrix, each a string padded on the right with ``PAD``.
 
-    Suffixes of at least ``long`` bytes can be traced to their strings. Equal suffixes sort by string. The
-    files lie in a new folder under ``folder``, which is removed on leaving the context.
+    Suffixes of at least ``long`` bytes can be traced to their strings. Of equal suffixes, those of longer
+    strings come first. The files lie in a new folder under ``folder``, which is removed on leaving the context.
     """
-    count, width = strings.shape
-    if width > MAX_LENGTH:
+    if strings.shape[1] > MAX_LENGTH:
         raise ValueError(f"strings may have at most {MAX_LENGTH} bytes")
-    columns = np.vstack([strings.T[::-1], np.full(count, PAD, np.uint8)])
-    everyone = np.arange(count)
-    changes = _Changes(everyone, everyone, everyone, np.zeros(count, np.uint8))
-    rows, owners, lengths = (np.empty(0, np.int64) for _ in range(3))
+    sizes = np.count_nonzero(strings != PAD, axis=1)
+    before_column = np.vstack([np.full(len(strings), PAD, np.uint8), strings.T])
+    rows, owners, starts = np.empty(0, np.int64), [], []
     store, parent = open_store(folder)
     own = f"{parent}/{uuid.uuid4().hex}"
     store.create_dir(own)
     try:
-        path, size = f"{own}/empty", 0
+        path, size, following = f"{own}/empty", 0, _NextRound(0)
         store.open_output_stream(path).close()
-        for length, column in enumerate(columns):
-            if not len(changes.rows):
-                break
+        for column in range(sizes.max(), -1, -1):
+            changes = following.changes(np.flatnonzero(sizes == column))
+            traced = np.flatnonzero(sizes[changes.strings] >= column + long)
             rows += np.searchsorted(changes.rows - np.arange(len(changes.rows)), rows, "right")
-            if length >= long:
-                rows, owners = np.r_[rows, changes.rows], np.r_[owners, changes.strings]
-                lengths = np.r_[lengths, np.full(len(changes.rows), length)]
-            previous, path, size = path, f"{own}/round-{length}", size + len(changes.rows)
-            following = _NextRound(count)
+            rows = np.concatenate([rows, changes.rows[traced]])
+            owners.append(changes.strings[traced])
+            starts.append(np.full(len(traced), column, np.uint8))
+
+            previous, path, size = path, f"{own}/column-{column}", size + len(changes.rows)
+            following = _NextRound(len(changes.rows))
             with store.open_input_stream(previous) as source, store.open_output_stream(path) as sink:
                 for first in range(0, size, stretch_rows):
-                    stretch, new, of = _merge(source, first, min(size, first + stretch_rows), changes, column)
+                    end = min(size, first + stretch_rows)
+                    stretch, new, of = _merge(source, first, end, changes, before_column[column])
                     sink.write(stretch.view(np.uint8))
                     following.scan(stretch, new, of)
             store.delete_file(previous)
-            changes = following.changes()
         order = np.argsort(rows)
-        yield SuffixIndex(store, path, rows[order], owners[order], lengths[order])
+        yield SuffixIndex(store, path, rows[order], np.concatenate(owners)[order], np.concatenate(starts)[order])
     finally:
         store.delete_dir(own)
 
@@ -128,40 +128,55 @@ class _NextRound:
         self._empty_suffixes = empty_suffixes
         self._seen = np.zeros(PAD, np.int64)
         self._least_since = np.full(PAD, -1, np.int16)
-        self._found = []
+        self._found = [(np.empty(0, np.uint8), np.empty(0, np.int64), np.empty(0, np.int16), np.empty(0, np.int32))]
 
     def scan(self, stretch: np.ndarray, new: np.ndarray, strings: np.ndarray) -> None:
-        symbols, common = stretch["symbol"].copy(), np.append(stretch["common"], np.uint8(MAX_LENGTH))
-        order = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(PAD + 1, dtype=np.uint8), sorter=order)
-        order, present = order[: bounds[-1]], np.flatnonzero(np.diff(bounds))
-        is_new = np.zeros(len(stretch), bool)
-        is_new[new] = True
+        # A key is a row's symbol, its place in the stretch and whether it is new. Sorting groups them by symbol.
+        cells = stretch.view("<u2")
+        keys = np.left_shift(cells, 24, dtype=np.uint32)
+        keys |= np.arange(0, 2 * len(keys), 2, dtype=np.uint32)
+        keys[new] |= 1
+        keys.sort()
+        bounds = np.searchsorted(keys, np.arange(PAD + 1, dtype=np.uint32) << 24)
+        keys, present = keys[: bounds[-1]], np.flatnonzero(np.diff(bounds))
+        common = np.append((cells >> 8).astype(np.uint8), np.uint8(MAX_LENGTH))
+
+        def row_at(places: np.ndarray) -> np.ndarray:
+            return (keys[places] & 0xFFFFFF).astype(np.intp) >> 1
 
         # A prefix length can change only at a new suffix or just below one, which may be in an earlier stretch.
-        wanted = is_new.take(order)
-        wanted[1:] |= wanted[:-1].copy()
+        is_new = (keys.astype(np.uint8) & 1).view(bool)
+        wanted = is_new | np.roll(is_new, 1)
         wanted[bounds[present]] = True
         places = np.flatnonzero(wanted)
-        at = order[places]
-        symbol = symbols[at]
-        rank = places - bounds[symbol]
-        since = np.where(rank > 0, order[places - 1] + 1, 0)
-        least = np.minimum.reduceat(common, np.column_stack([since, at + 1]).ravel())[::2]
-        least = np.where(rank > 0, least, np.minimum(least, self._least_since[symbol]))
+        at = row_at(places)
+        symbol = stretch["symbol"][at]
+        rank = places - bounds.take(symbol)
+        since, firsts = row_at(places - 1) + 1, np.flatnonzero(rank == 0)
+        since[firsts] = 0
+        least, far = common[at].astype(np.int16), np.flatnonzero(since < at)
+        least[far] = _range_minima(common, since[far], at[far] + 1)
+        least[firsts] = np.minimum(least[firsts], self._least_since[present])
         string_at = np.empty(len(stretch), np.int32)
+        string_at[at] = -1
         string_at[new] = strings
-        self._found.append((symbol, rank + self._seen[symbol], least + 1, np.where(is_new[at], string_at[at], -1)))
+        self._found.append((symbol, rank + self._seen.take(symbol), least + 1, string_at[at]))
 
         self._seen += np.diff(bounds)
         np.minimum(self._least_since, common.min(), out=self._least_since)
-        tails = np.column_stack([order[bounds[present + 1] - 1] + 1, np.full(len(present), len(stretch))])
-        self._least_since[present] = np.minimum.reduceat(common, tails.ravel())[::2]
+        last = row_at(bounds[present + 1] - 1)
+        self._least_since[present] = _range_minima(common, last + 1, np.full(len(last), len(stretch)))
 
-    def changes(self) -> _Changes:
+    def changes(self, beginning: np.ndarray) -> _Changes:
+        """The changes found, and the empty suffixes of the strings that are ``beginning`` in the next round."""
         found = [np.concatenate(parts) for parts in zip(*self._found)]
         order = np.argsort(found[0], kind="stable")
         symbol, rank, common, string = (values[order] for values in found)
-        rows = self._empty_suffixes + bounds_of(self._seen)[symbol] + rank
+        rows = self._empty_suffixes + np.r_[: len(beginning), len(beginning) + bounds_of(self._seen).take(symbol) + rank]
+        string, common = np.r_[beginning, string], np.r_[np.zeros(len(beginning), np.int16), common]
         inserted = np.flatnonzero(string >= 0)
         return _Changes(rows[inserted], string[inserted], rows, common)
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(values, np.column_stack([starts, ends]).ravel())[::2]

@@ -128,9 +128,10 @@ def _claim_fragments(block: Block, totals: pa.Table, min_bytes: int, crowded: in
 
     claims = np.empty(len(starts), _fragment_type(min_bytes))
     width = claims["content"].shape[1]
-    padding = np.where(np.arange(width) < width - np.arange(width + 1)[:, None], bwt.PAD, 0).astype(np.uint8)
-    ending_at = sliding_window_view(np.r_[np.zeros(width, np.uint8), data], width)
-    claims["content"] = ending_at[starts + lengths] | padding[lengths]
+    padding = np.where(np.arange(width) >= np.arange(width + 1)[:, None], bwt.PAD, 0).astype(np.uint8)
+    content = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    content |= padding.take(lengths, axis=0)
+    claims["content"] = content
     claims["start"], claims["length"], claims["anchor"] = starts, lengths, keys.astype(np.uint32)
     claims["doc_id"] = block.doc_ids[np.searchsorted(bounds, starts, "right") - 1]
     return send_claims(block, claims, keys)
@@ -150,7 +151,7 @@ def _matches_in_collection(claims: np.ndarray, min_bytes: int, folder: str) -> t
     lost = doc_ids > group_minimum(interval, doc_ids)
 
     # Lost windows that follow each other in a fragment are reported as one span.
-    windows = np.sort(owners[lost] << 8 | claims["length"][owners[lost]] - index.lengths[lost])
+    windows = np.sort(owners[lost] << 8 | index.starts[lost])
     firsts = run_starts(windows - np.arange(len(windows)))
     owners, spans = windows[firsts] >> 8, np.empty(len(firsts), SPAN)
     spans["start"] = claims["start"][owners] + (windows[firsts] & 0xFF)
