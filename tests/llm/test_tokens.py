@@ -23,7 +23,7 @@ from wayrank.llm.packing import Schedule, assemble_sequences, pack_by_mixture
 from wayrank.llm.records import frame_record, read_index, read_record, read_records, read_shuffled, write_records
 from wayrank.llm.tokens import Encoder, count_tokens, tokenizer_file
 
-AWKWARD = [*"aZs9 .,'\n\t\r\x0b\x1c\x00\x7f\x85\xa0́   　éΣİ語😀", "  ", "'ll", "<|endoftext|>", "word"]
+AWKWARD = [*"aZs9 .,!*×÷ßÉЯ'\n\t\r\x0b\x1c\x00\x7f\x85\xa0́   　éΣİ語😀", "  ", "'ll", "<|endoftext|>", "word"]
 
 
 @cache

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayrank.llm.arrays import from_cells, ranges, run_starts, to_cells
+from wayrank.functions.sql import literal_array
+from wayrank.llm.arrays import from_cells, ranges, reuse_freed_memory, run_starts, to_cells
 from wayrank.llm.documents import parts_for
 from wayrank.llm.tokens import Encoder, encode_documents
 from wayrank.sources.workspace import materialize
 
-BLOCK_TOKENS = 4 << 20
+BLOCK_TOKENS = 2 << 20
 
 _PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -97,18 +98,24 @@ def pack_by_mixture(
     id_type = encoder.id_type
     sourced = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"))
     tokens = materialize(encode_documents(sourced, encoder, end_id, ["source"]))
-    names, schedule = _plan_queues(tokens, shares, window, max_queues)
+    lengths = materialize(tokens.drop("ids"))
+    names, schedule = _plan_queues(lengths, shares, window, max_queues)
 
     # Blocks are ranges of the shuffled order, so each holds one stretch of every queue, however large a source is.
     blocks = parts_for(docs.sparkSession, int(schedule.totals.sum()), block_tokens)
-    queue = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-    queued = tokens.withColumns({"queue": queue, "rank": F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 2)})
-    queued = queued.withColumn("block", F.expr(f"rank div {(1 << 62) // blocks + 1}"))
-    sizes = queued.groupBy("block", "queue").agg(F.sum("n_tokens").alias("size"))
+    rank = f"shiftrightunsigned(xxhash64(doc_id, {seed}), 2)"
+    placement = {
+        "queue": F.coalesce(F.array_position(literal_array(names, "string"), F.col("source")), F.lit(0)),
+        "rank": F.expr(rank),
+        "block": F.expr(f"{rank} div {(1 << 62) // blocks + 1}"),
+    }
+    queued = tokens.withColumns(placement)
+    sizes = lengths.withColumns(placement).groupBy("block", "queue").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.partitionBy("queue").orderBy("block")) - F.col("size")
     places = sizes.select("block", "queue", before).toDF("of_block", "of_queue", "before")
 
     def cut(rows: pa.Table, starts: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         rows = rows.sort_by([(name, "ascending") for name in ("queue", "rank", "doc_id", "source", "ids")])
         firsts = run_starts(rows["queue"].to_numpy()).tolist()
         stretches = zip(firsts, [*firsts[1:], len(rows)], starts.sort_by("of_queue")["before"].to_pylist())
@@ -130,9 +137,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _plan_queues(tokens: DataFrame, shares: dict, window: int, max_queues: int) -> tuple[list[str], Schedule]:
+def _plan_queues(lengths: DataFrame, shares: dict, window: int, max_queues: int) -> tuple[list[str], Schedule]:
     """The sources with a queue of their own, numbered from 1, and the schedule. Queue 0 takes all others."""
-    sizes = materialize(tokens.groupBy("source").agg(F.sum("n_tokens").alias("size")))
+    sizes = materialize(lengths.groupBy("source").agg(F.sum("n_tokens").alias("size")))
     ranked = sizes.dropna().orderBy(F.col("source").isin(list(shares)).desc(), F.desc("size"), "source")
     own = dict(sorted(ranked.limit(len(shares) + max_queues).collect()))
     totals = {None: (sizes.agg(F.sum("size")).first()[0] or 0) - sum(own.values()), **own}

@@ -30,7 +30,7 @@ from wayrank.errors import DataQualityError, WayrankError
 from wayrank.llm.arrays import bounds_of, to_cells
 from wayrank.llm.documents import parts_for, texts_of
 from wayrank.llm.files import full_address, open_store
-from wayrank.llm.tokens import Encoder
+from wayrank.llm.tokens import SLICE_BYTES, Encoder
 from wayrank.llm.words import small_slices
 from wayrank.operators.ordering import ranged_total
 from wayrank.operators.skew import broadcast_if_small
@@ -124,7 +124,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], dataset: str, encoder: Broadc
     store.create_dir(f"{root}/records")
     with store.open_output_stream(draft) as file:
         for batch in batches:
-            for part in small_slices(batch["text"]):
+            for part in small_slices(batch["text"], SLICE_BYTES):
                 doc_ids = batch["doc_id"][part]
                 ids, bounds = encoder.value.encode(batch["text"][part], end_id)
                 records = list(map(frame_record, doc_ids.to_pylist(), np.split(ids, bounds[1:-1])))

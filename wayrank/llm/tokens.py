@@ -10,7 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -24,12 +24,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wayrank.errors import MissingInputError
-from wayrank.llm.arrays import bounds_of, from_cells, ranges, to_cells
+from wayrank.llm.arrays import bounds_of, from_cells, ranges, reuse_freed_memory, to_cells
 from wayrank.llm.documents import texts_of
-from wayrank.llm.words import hash_spans, is_blank, small_slices
+from wayrank.llm.words import hash_spans, is_blank, is_capital, small_slices
 from wayrank.session import broadcast_with_code
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+
+# Texts whose ids are wanted are taken in slices of about this size, which nearly always fit one batch.
+SLICE_BYTES = BATCH_BYTES * 7 // 8
 
 # The most ids that a worker remembers; it forgets them all beyond that.
 _REMEMBERED_IDS = 16 << 20
@@ -38,6 +41,8 @@ _PIECES_AT_ONCE = 256
 # The split pattern of tokenizers that mark word ends: contractions, letters, one digit, or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_SIGNS = ".,;:!?)#$%&*"
+
 # Latin and Cyrillic letters that are already in composed form, and whose lower case needs no context.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
 
@@ -77,7 +82,7 @@ def encode_documents(docs: DataFrame, encoder: "Encoder", end_id: int, carry: Se
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_slices(batch["text"]):
+            for part in small_slices(batch["text"], SLICE_BYTES):
                 ids, bounds = shared.value.encode(batch["text"][part], end_id)
                 columns = {name: batch[name][part] for name in kept}
                 yield pa.record_batch({**columns, "n_tokens": np.diff(bounds), "ids": to_cells(ids, bounds)})
@@ -139,6 +144,7 @@ class Encoder:
         """Where the ids of each piece start in the memory, and how many there are."""
         if len(self._ids) + len(self._keys) > _REMEMBERED_IDS:
             self._forget()
+        reuse_freed_memory()
         data, cuts = data[cuts[0] : cuts[-1]], cuts - cuts[0]
         codes, keys = pd.factorize(hash_spans(data, cuts[:-1], cuts[1:]), sort=True)
         places = np.searchsorted(self._keys, keys)
@@ -208,14 +214,18 @@ def _per_text(lengths: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> np.n
 
 
 def _safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """From the fourth byte on: is it a blank after a visible character, or a stop or comma after a letter?
+    """For each byte from the fourth on, whether the tokenizer starts afresh there.
 
-    Unicode's other blanks are encoded with the first bytes C2 and E1 to E3, so those never count as visible.
+    It does at a blank after a visible character, at a sign after a letter, and at a letter after a lone line
+    break. Unicode's other blanks begin with the bytes C2 and E1 to E3, so those never count as visible.
     """
-    blank, before = is_blank(data), data[2:-1]
+    letter, before = is_capital(data & 0xDF), data[2:-1]
     visible = (before > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
-    after_letter = (before >= ord("a")) & (before <= ord("z"))
-    return blank[3:] & visible | ((data[3:] == ord(".")) | (data[3:] == ord(","))) & after_letter
+    accented = (data[1:-2] == 0xC3) & (before & 0xDF != 0x97)
+    sign = reduce(np.logical_or, (data[3:] == byte for byte in _SIGNS.encode()))
+    safe = is_blank(data[3:]) & visible | sign & (letter[2:-1] | accented)
+    safe[1:] |= safe[:-1] & (data[3:-1] == ord("\n")) & letter[4:]
+    return safe
 
 
 def _restarts_at_words(config: dict) -> bool:
@@ -234,7 +244,7 @@ def _restarts_at_words(config: dict) -> bool:
 
     def blurs_words(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or token["content"].isalpha() or bool(re.search(r"[\s.,]", token["content"]))
+        return looks_around or token["content"].isalpha() or bool(re.search(rf"[\s{_SIGNS}]", token["content"]))
 
     splitters = steps(config["pre_tokenizer"], "pretokenizers")
     return (

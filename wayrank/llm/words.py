@@ -7,13 +7,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from wayrank.llm.arrays import bounds_of, from_cells, ranges, run_starts
+from wayrank.llm.arrays import bounds_of, from_cells, ranges, reuse_freed_memory, run_starts
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_SLICE_BYTES = 1 << 20
 _SPANS_AT_ONCE = 1 << 15
 
 
@@ -61,9 +60,10 @@ def is_capital(data: np.ndarray) -> np.ndarray:
     return (data >= ord("A")) & (data <= ord("Z"))
 
 
-def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between rows into slices of about a megabyte, which bounds the arrays made from each."""
-    firsts = run_starts(from_cells(texts)[1][:-1] // _SLICE_BYTES).tolist()
+def small_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
+    """Cut a batch between rows into slices of about ``size`` bytes, which bounds the arrays made from each."""
+    reuse_freed_memory()
+    firsts = run_starts(from_cells(texts)[1][:-1] // size).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
