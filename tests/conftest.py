@@ -13,7 +13,7 @@ from wayrank.session import build_session
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any step that treats times as anything but zoneless.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,9 +1,12 @@
 """Learners against brute force, against their objective, and on held-out rows with a planted signal."""
 
+import operator
+import random
 import shutil
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,8 +47,7 @@ def points(spark, planted):
 
 @pytest.fixture(scope="module")
 def booster(points) -> BoostedModel:
-    learner = replace(presets.BOOSTED, rounds=50, rounds_per_pass=10, checkpoint_rounds=20)
-    return learner.fit(points.where("int(id) < 2400"))
+    return replace(presets.BOOSTED, rounds=50).fit(points.where("int(id) < 2400"))
 
 
 def probabilities(model, points) -> np.ndarray:
@@ -60,11 +62,12 @@ def test_booster_finds_the_planted_signal(spark, booster, points, planted):
     assert by_key(booster.importance(spark, INPUTS), "feature")["constant"]["splits"] == 0
 
 
-def test_loss_curve_equals_the_loss_of_each_shorter_model(booster, points, planted):
+def test_loss_curve_equals_the_loss_of_separate_shorter_fits(booster, points, planted):
     curve = by_key(booster.loss_curve(points), "round_no")
     assert sorted(curve) == list(range(1, 51)) and curve[50]["loss"] < curve[1]["loss"] / 2
-    for rounds in (1, 17, 50):
-        chances = probabilities(replace(booster, trees=booster.trees[:rounds]), points)
+    for rounds, rows_per_share in ((1, 800), (9, 2_400)):
+        learner = replace(presets.BOOSTED, rounds=rounds, rows_per_share=rows_per_share, checkpoint_rounds=3)
+        chances = probabilities(learner.fit(points.where("int(id) < 2400")), points)
         assert curve[rounds]["loss"] == pytest.approx(-np.log(chances[np.arange(3_000), planted[1]]).mean())
 
 
@@ -79,23 +82,45 @@ def test_saved_booster_scores_identically_and_needs_all_its_pieces(spark, booste
 
 
 @pytest.mark.parametrize("min_leaf_rows", [1, 120])
-def test_one_stump_equals_brute_force(spark, min_leaf_rows):
+def test_a_stump_over_four_classes_equals_brute_force(spark, min_leaf_rows):
     chance = np.random.default_rng(1)
-    x = chance.integers(0, 6, (400, 3)).astype(float)
-    y = chance.random(400) < 0.2 + 0.6 * (x[:, 1] == 5) + 0.04 * x[:, 2]
-    slope, curvature = y.mean() - y, 2 * y.mean() * (1 - y.mean())
+    x = chance.integers(0, [6, 6, 200], (400, 3)).astype(float)
+    codes = np.where(chance.random(400) < 0.6 * (x[:, 1] == 5), 3, chance.integers(0, 3 + (x[:, 2] > 90)))
+    shares = np.bincount(codes) / 400
+    slopes, curvature = shares - np.eye(4)[codes], 2 * shares * (1 - shares)
+
+    def step(rows: np.ndarray) -> np.ndarray:
+        slope = slopes[rows].sum(axis=0)
+        return -np.sign(slope) * np.maximum(np.abs(slope) - 0.5, 0) / (curvature * rows.sum() + 1)
 
     def merit(rows: np.ndarray) -> float:
-        return slope[rows].sum() ** 2 / (2 * curvature * rows.sum() + 1) if rows.sum() >= min_leaf_rows else -np.inf
+        return step(rows) ** 2 @ (curvature * rows.sum() + 1) if rows.sum() >= min_leaf_rows else -np.inf
 
-    sides = {(feature, cut): x[:, feature] <= cut for feature in range(3) for cut in range(5)}
+    sides = {(feature, cut): x[:, feature] <= cut for feature in range(3) for cut in np.unique(x[:, feature])}
     best = max(sides, key=lambda split: merit(sides[split]) + merit(~sides[split]))
-    rules = TreeSettings(max_depth=1, min_leaf_rows=min_leaf_rows, l1=0.5)
-    (tree,) = BoostedTrees(rounds=1, learning_rate=0.3, tree=rules).fit(points_of(spark, x, list(map(str, y)))).trees
+    learner = BoostedTrees(1, 0.3, TreeSettings(max_depth=1, min_leaf_rows=min_leaf_rows, l1=0.5))
+    (tree,) = learner.fit(points_of(spark, x, list(map(str, codes)))).trees
     assert (tree.feature[1], tree.threshold[1]) == best
-    for leaf, rows in zip(tree.leaves, (sides[best], ~sides[best])):
-        step = -(slope[rows].sum() - 0.5 * np.sign(slope[rows].sum())) / (curvature * rows.sum() + 1)
-        assert leaf == pytest.approx([-0.3 * step, 0.3 * step], rel=1e-5)
+    assert tree.gain[1] == pytest.approx(merit(sides[best]) + merit(~sides[best]))
+    np.testing.assert_allclose(tree.leaves, [0.3 * step(sides[best]), 0.3 * step(~sides[best])], atol=1e-9)
+
+
+def test_every_round_takes_a_full_step_from_where_the_last_one_ended(points, planted):
+    x, codes = planted
+    model = BoostedTrees(rounds=5, learning_rate=0.1, tree=TreeSettings(max_depth=2)).fit(points)
+    scores = np.tile(model.base, (len(x), 1))
+    for tree in model.trees:
+        chances, in_leaf = softmax(scores), tree.route(x) == np.arange(4)[:, None]
+        steps = in_leaf @ (np.eye(3)[codes] - chances) / (in_leaf @ (2 * chances * (1 - chances)) + 1)
+        np.testing.assert_allclose(tree.leaves, 0.1 * steps.clip(-3, 3), atol=1e-9)
+        scores += tree.scores(x)
+
+
+@pytest.mark.parametrize("rare", [[0.0] * 400, [2.0] * 400, np.linspace(0, 0.9, 400), np.linspace(1.1, 2, 400)])
+def test_what_sets_two_percent_of_the_rows_apart_is_learned(spark, rare):
+    points = points_of(spark, np.r_[rare, np.ones(19_600)][:, None], ["rare"] * 400 + ["usual"] * 19_600)
+    chances = probabilities(BoostedTrees(3, 1.0, TreeSettings(max_depth=1)).fit(points), points)
+    assert chances[:400, 0].min() > 0.9 and chances[400:, 0].max() < 0.01
 
 
 def test_sums_are_the_same_when_merged_in_two_steps(spark):
@@ -182,3 +207,26 @@ def test_leaf_table_ranks_by_score_even_where_probabilities_underflow(spark):
     assert [pick.country for pick in ranked[30]] == ["DE", "US", "other", "FR"]
     with pytest.raises(MissingInputError):
         LeafTableModel.from_table(frame_of(spark, SERVING_MODEL, []))
+
+
+def test_descending_equals_testing_every_leaf_even_where_leaves_form_no_tree(spark):
+    chance, holds = random.Random(4), {"<": operator.lt, ">=": operator.ge, "=": operator.eq, "!=": operator.ne}
+    tests = [{"field": "age", "op": op, "threshold": age} for op in ("<", ">=") for age in (20.0, 30.0)]
+    tests += [{"field": "gender", "op": op, "category": name} for op in ("=", "!=") for name in ("MALE", "")]
+    leaves = [
+        dict(leaf_id=n, tree_no=n % 2, country=chance.choice(CLASSES), leaf_value=chance.random(), conditions=path)
+        for n, path in enumerate(chance.choices(tests, k=chance.randrange(4)) for _ in range(200))
+    ]
+    fixed = {"signup_method": "basic", "device_type": "iPad", "total_actions": 0.0, "total_time": 0.0}
+    rows = [{**fixed, "age": a, "gender": g} for a in (19.0, 20.0, 31.0, None) for g in ("MALE", "", "new", None)]
+
+    def meets(row: dict, field: str, op: str, **operand) -> bool:
+        return row[field] is not None and holds[op](row[field], *operand.values())
+
+    expected = np.zeros((len(rows), len(CLASSES)))
+    for scores, row in zip(expected, rows):
+        for leaf in leaves:
+            if all(meets(row, **test) for test in leaf["conditions"]):
+                scores[CLASSES.index(leaf["country"])] += leaf["leaf_value"]
+    model = LeafTableModel.from_table(frame_of(spark, SERVING_MODEL, leaves))
+    np.testing.assert_allclose(model.scores(pa.array(rows)), expected)

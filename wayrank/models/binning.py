@@ -1,65 +1,95 @@
-"""Quantile bins, which shrink each feature to one byte and let splits be found from histograms."""
+"""Bins, which shrink each feature to one byte and let splits be found from histograms."""
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayrank.functions.arrow import to_lists, to_matrix
+from wayrank.functions.arrow import to_matrix
+from wayrank.session import side_by_side
+from wayrank.sources.workspace import materialize
 
-MAX_BINS = 128
+MAX_BINS = 256
 
-_SKETCH_ACCURACY = 1_000
+_SKETCH_ACCURACY = 10_000
 
 
+@dataclass(frozen=True)
 class Bins:
-    """The bins of all features, laid side by side: feature f has ``counts[f]`` slots from ``starts[f]``.
+    """``edges[f]`` are the inclusive upper edges of all bins of feature f but the last.
 
-    ``edges[f]`` are the inclusive upper edges of all its bins but the last.
+    ``fullest[f]`` is the bin of its median, which holds most rows if any bin does.
     """
 
-    def __init__(self, quantiles: Sequence[Sequence[float]]):
-        distinct = [np.unique(np.nan_to_num(values), return_counts=True) for values in quantiles]
-        self.edges = [edges for edges, _ in distinct]
-        self.fullest = np.array([repeats.argmax() for _, repeats in distinct])
-        self.counts = np.array([len(edges) + 1 for edges in self.edges])
-        self.starts = self.counts.cumsum() - self.counts
-
-    @classmethod
-    def fit(cls, points: DataFrame, most: int) -> "Bins":
-        """Up to ``most`` bins per feature, from a quantile sketch of all rows."""
-        if not 2 <= most <= MAX_BINS:
-            raise ValueError(f"a feature can have from 2 to {MAX_BINS} bins, not {most}")
-        shares = ", ".join(f"{step / most}D" for step in range(1, most))
-        sketched = (
-            points.selectExpr("posexplode(features) AS (feature, x)")
-            .groupBy("feature")
-            .agg(F.expr(f"percentile_approx(nanvl(double(x), 0), array({shares}), {_SKETCH_ACCURACY})"))
-        )
-        return cls([quantiles for _, quantiles in sorted(sketched.collect())])
-
-    def encode(self, features: pa.Array) -> pa.Array:
+    edges: list[np.ndarray]
+    fullest: np.ndarray
+
+    def encode(self, features: pa.Array) -> np.ndarray:
         """Each value's bin."""
         columns = np.nan_to_num(to_matrix(features).astype(np.float64)).T
-        return to_lists(np.stack([np.searchsorted(*pair) for pair in zip(self.edges, columns)], axis=1).astype(np.int8))
-
-    def histograms_of(self, x: np.ndarray) -> Callable[[np.ndarray, int, np.ndarray], np.ndarray]:
-        """A function that sums each row of ``amounts`` per node and slot, over the encoded rows ``x``.
-
-        Most values lie in their feature's fullest bin. They are skipped, and that bin is given the rest.
-        """
-        elsewhere = x != self.fullest
-        slots, per_row, all_slots = (x + self.starts)[elsewhere], elsewhere.sum(axis=1), self.counts.sum()
-
-        def histograms(nodes: np.ndarray, width: int, amounts: np.ndarray) -> np.ndarray:
-            cells = (nodes * all_slots).repeat(per_row)
-            cells += slots
-            sums = np.stack([np.bincount(cells, amount.repeat(per_row), width * all_slots) for amount in amounts])
-            sums = sums.reshape(len(amounts), width, all_slots).astype(np.float64, copy=False)
-            totals = np.stack([np.bincount(nodes, amount, width) for amount in amounts])
-            sums[:, :, self.starts + self.fullest] = totals[:, :, None] - np.add.reduceat(sums, self.starts, axis=2)
-            return sums
-
-        return histograms
+        return np.stack([np.searchsorted(*pair) for pair in zip(self.edges, columns)], axis=1).astype(np.uint8)
+
+
+def fit_bins(points: DataFrame, most: int) -> Bins:
+    """One bin per value where a feature has at most ``most``; otherwise that many, by quantiles of all rows.
+
+    A value that fills several quantiles also gets an edge just below it, so rare values never share its bin.
+    """
+    if not 2 <= most <= MAX_BINS:
+        raise ValueError(f"a feature can have from 2 to {MAX_BINS} bins, not {most}")
+    cells = points.selectExpr("posexplode(features) AS (feature, x)")
+    cells = cells.withColumn("x", F.expr("nanvl(double(x), 0)"))
+    shares = ", ".join(f"{step / most}D" for step in range(1, most))
+    sketched = cells.groupBy("feature").agg(F.expr(f"percentile_approx(x, array({shares}), {_SKETCH_ACCURACY})"))
+
+    def few_values() -> dict[int, list[float]]:
+        distinct = materialize(cells.distinct())
+        few = distinct.groupBy("feature").count().where(f"count <= {most}").collect()
+        listed = distinct.where(F.col("feature").isin([row.feature for row in few]))
+        return dict(listed.groupBy("feature").agg(F.collect_list("x")).collect())
+
+    sketches, values = side_by_side(points.sparkSession, [sketched.collect, few_values])
+    edges, fullest = [], []
+    for feature, quantiles in sorted(sketches):
+        cuts, repeats = np.unique(np.nan_to_num(quantiles), return_counts=True)
+        if feature in values:
+            edges.append(np.unique(np.nan_to_num(values[feature]))[:-1])
+        else:
+            edges.append(np.union1d(cuts, np.nextafter(cuts[repeats > 1], -np.inf)))
+        fullest.append(np.searchsorted(edges[-1], quantiles[len(quantiles) // 2]))
+    return Bins(edges, np.array(fullest, np.uint8))
+
+
+def histogram(x: np.ndarray, fullest: np.ndarray, nodes: np.ndarray, width: int, amounts: np.ndarray) -> np.ndarray:
+    """Sum each row of ``amounts`` per node, feature and bin of the encoded rows ``x``.
+
+    Only cells that occur are listed: the first row of the result numbers them, in order, and the others hold
+    their sums. Values in a feature's fullest bin are skipped, and that bin is given the rest.
+    """
+    features, elsewhere = x.shape[1], x != fullest
+    cells = ((nodes[:, None] * features + np.arange(features)) * MAX_BINS + x)[elsewhere]
+    firsts = np.arange(width * features) * MAX_BINS
+    rests, occurs = firsts + np.tile(fullest, width), np.zeros(len(firsts) * MAX_BINS, bool)
+    occurs[cells] = occurs[rests] = True
+    listed, place_of = np.flatnonzero(occurs), np.empty(len(occurs), np.int32)
+    place_of[listed] = np.arange(len(listed))
+
+    places, rows = place_of[cells].astype(np.intp), np.repeat(np.arange(len(x)), elsewhere.sum(axis=1))
+    table = np.empty((1 + len(amounts), len(listed)))
+    table[0] = listed
+    for sums, amount in zip(table[1:], amounts):
+        sums[:] = np.bincount(places, amount.take(rows, mode="wrap"), len(listed))
+    totals = np.stack([np.bincount(nodes, amount, width) for amount in amounts]).repeat(features, axis=1)
+    table[1:, place_of[rests]] = totals - np.add.reduceat(table[1:], np.searchsorted(listed, firsts), axis=1)
+    return table
+
+
+def merge_histograms(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    listed = np.union1d(first[0], second[0])
+    table = np.zeros((len(first), len(listed)))
+    for part in (first, second):
+        table[:, np.searchsorted(listed, part[0])] += part
+    table[0] = listed
+    return table

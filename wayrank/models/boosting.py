@@ -1,16 +1,18 @@
 """Multiclass gradient boosting on the softmax loss, distributed over rows.
 
 MLlib boosts two classes only; one model per class would scan the data 21,600 times for 12 classes,
-300 rounds and depth 6. Here each pass is one map and one shuffle: tasks sum gradient histograms over their
-rows, and reducers merge them and choose splits. Two things keep passes few:
+300 rounds and depth 6. Here tasks sum gradient histograms over their rows, and reducers merge them and choose
+splits. Two things keep the scans few:
 
-* A round grows one tree for all classes.
-* Rounds overlap. Each pass starts a few trees, adds a level to those under way, and gives leaves to those
-  that are deep enough. Leaves are thus always fitted to the loss that all earlier passes left.
+* A round grows one tree, whose leaves hold a score for every class.
+* The levels of successive trees overlap. Each scan starts one tree, adds a level to those under way, and
+  gives leaves to the oldest. Leaves are thus fitted to the loss that all earlier rounds left, at the full
+  learning rate, while a split is chosen as many rounds early as it lies above the leaves.
 
-The same model takes 21 scans, every one of them over all training rows.
+That model takes 306 scans, every one of them over all training rows.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -20,87 +22,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.functions.probabilities import class_code
-from wayrank.functions.sql import literal_array
 from wayrank.models.base import class_weights, count_classes
-from wayrank.models.binning import Bins
-from wayrank.models.histograms import Pass, TreeSettings
+from wayrank.models.binning import Bins, fit_bins, merge_histograms
+from wayrank.models.histograms import Pass, TreeSettings, row_type
 from wayrank.models.scans import TrainingRows, task_count
 from wayrank.models.trees import BoostedModel, Tree
+from wayrank.session import share_of_cores
 
-_BINNED = "bins array<tinyint>, code int, lot bigint, scores array<float>"
+# A task's histograms weigh as much as a few hundred thousand rows, so smaller shares are not worth merging.
+ROWS_PER_SHARE = 250_000
+
+_FEWEST_ROWS_PER_LANE = 2_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """A learner of boosted trees.
 
-    ``rounds_per_pass`` trees get their leaves in the same pass; 1 is closest to textbook boosting and
-    takes the most passes. Rows are stored anew with their scores every ``checkpoint_rounds``.
+    Rows are stored anew with their scores every ``checkpoint_rounds``, and are divided among tasks in shares of
+    at least ``rows_per_share``. Neither affects the model.
     """
 
     rounds: int = 300
     learning_rate: float = 0.1
     tree: TreeSettings = TreeSettings()
     balanced: bool = False
-    max_bins: int = 32
-    rounds_per_pass: int = 20
-    checkpoint_rounds: int = 100
+    max_bins: int = 255
+    checkpoint_rounds: int = 20
+    rows_per_share: int = ROWS_PER_SHARE
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.rounds_per_pass) < 1 or not 0 < self.learning_rate <= 1:
+        if self.rounds < 1 or not 0 < self.learning_rate <= 1:
             raise ValueError("boosting needs at least one round, and a learning rate above 0 and up to 1")
 
     def fit(self, points: DataFrame) -> BoostedModel:
         sizes = count_classes(points)
         classes, weights = list(sizes), np.array(class_weights(sizes, self.balanced))
         base = np.log(weights * list(sizes.values()) / sum(sizes.values()))
-        bins = Bins.fit(points, self.max_bins)
-        tasks = task_count(points, sum(sizes.values()))
-        rows = TrainingRows(_binned(points, classes, bins, base).repartition(tasks, "lot"), tasks)
+        bins = fit_bins(points, self.max_bins)
+        shares, lanes = self._layout(points, sum(sizes.values()))
+        rows = TrainingRows(_binned(points, classes, bins, base, shares, lanes), shares)
 
         finished, growing, stored = [], {}, 0
-        while len(finished) < self.rounds:
-            started = len(finished) + len(growing)
-            growing |= {n: Tree.seedling() for n in range(started, min(started + self.rounds_per_pass, self.rounds))}
-            scan = Pass(self.tree, bins, weights, finished[stored:], growing)
+        for number in range(self.rounds + self.tree.max_depth):
+            if number < self.rounds:
+                growing[number] = Tree.seedling()
+            scan = Pass(self.tree, bins.fullest, weights, lanes, finished[stored:], growing)
             if len(scan.finished) >= self.checkpoint_rounds:
                 rows, stored = rows.updated(scan.update_scores), len(finished)
                 scan = replace(scan, finished=[])
-            self._grow(scan, rows)
-            finished += [growing.pop(n) for n in sorted(growing) if growing[n].leaves is not None]
+            for tree_no, decision in rows.scan(scan.sums, len(growing), scan.decide, merge_histograms).items():
+                if scan.is_grown(growing[tree_no]):
+                    finished.append(replace(growing.pop(tree_no), leaves=self.learning_rate * decision))
+                else:
+                    growing[tree_no].add_level(*decision)
         return BoostedModel(classes, base, [_in_feature_units(tree, bins.edges) for tree in finished])
 
-    def _grow(self, scan: Pass, rows: TrainingRows) -> None:
-        """Run one pass and apply its decisions, a few numbers per node, to the growing trees.
-
-        Trees that finish together correct the same error, so they share the way that they would cover in
-        turn. One tree covers half the learning rate of what is left, as curvature is taken twice over.
-        """
-        together = max(1, sum(map(scan.is_grown, scan.growing.values())))
-        rate = 2 * (1 - (1 - self.learning_rate / 2) ** together) / together
-        for number, decision in rows.scan(scan.sums, len(scan.growing), scan.decide).items():
-            tree = scan.growing[number]
-            if scan.is_grown(tree):
-                tree.leaves = rate * decision
-            else:
-                tree.add_level(*decision)
+    def _layout(self, points: DataFrame, rows: int) -> tuple[int, int]:
+        """Shares of the rows, and lanes: where cores are left over, each share's trees are dealt among them."""
+        shares = task_count(points, rows, self.rows_per_share, fewest_tasks=1)
+        spare = share_of_cores(points.sparkSession) // shares
+        return shares, max(1, min(spare, self.tree.max_depth, math.ceil(rows / _FEWEST_ROWS_PER_LANE)))
 
 
-def _binned(points: DataFrame, classes: list[str], bins: Bins, base: np.ndarray) -> DataFrame:
-    """The rows that passes read: one byte per feature, and the scores before any tree."""
+def _binned(points: DataFrame, classes: list[str], bins: Bins, base: np.ndarray, shares: int, lanes: int) -> DataFrame:
+    """The rows that scans read, with the scores before any tree: a batch to a cell, and a copy for each lane."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.set_column(0, "bins", bins.encode(batch["features"])) for batch in batches)
+        for batch in batches:
+            rows = np.empty(len(batch), row_type(len(bins.edges), len(classes)))
+            rows["bins"], rows["scores"] = bins.encode(batch["features"]), base
+            rows["code"], rows["lot"] = batch["code"].to_numpy(), batch["lot"].to_numpy().view(np.uint64)
+            tasks = batch["share"][0].as_py() * lanes + np.arange(lanes, dtype=np.int32)
+            yield pa.record_batch({"rows": [rows.tobytes()] * lanes, "task": tasks})
 
-    return points.select(
-        "features",
-        class_code("label", classes).alias("code"),
-        F.xxhash64("id").alias("lot"),
-        literal_array(base.tolist(), "float").alias("scores"),
-    ).mapInArrow(encode, _BINNED)
+    coded = points.select("features", class_code("label", classes).alias("code"), F.xxhash64("id").alias("lot"))
+    shared = coded.withColumn("share", F.pmod("lot", shares).cast("int")).repartitionById(shares, "share")
+    encoded = shared.sortWithinPartitions("lot").mapInArrow(encode, "rows binary, task int")
+    return encoded.repartitionById(shares * lanes, "task") if lanes > 1 else encoded
 
 
 def _in_feature_units(tree: Tree, edges: list[np.ndarray]) -> Tree:
     """The same tree for unbinned features."""
-    thresholds = [edges[f][int(t)] if t < np.inf else t for f, t in zip(tree.feature, tree.threshold)]
+    thresholds = [edges[f][int(t)] if t < len(edges[f]) else np.inf for f, t in zip(tree.feature, tree.threshold)]
     return replace(tree, threshold=np.array(thresholds))

@@ -6,16 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from wayrank.domain import SEED
-from wayrank.functions.arrow import to_lists, to_matrix
 from wayrank.models.base import softmax
-from wayrank.models.binning import Bins
+from wayrank.models.binning import MAX_BINS, histogram
 from wayrank.models.scans import Keyed
 from wayrank.models.trees import Tree
 
-# Splits are chosen on this many random mixtures of the class gradients, not on every class
-# (Iosipoi and Vakhrushev, "SketchBoost", NeurIPS 2022). Leaf scores always use every class.
-_MIXTURES = 2
-
 # A rare class has almost no curvature, so its Newton step needs a bound.
 _LONGEST_STEP = 3.0
 
@@ -40,17 +35,23 @@ class TreeSettings:
     seed: int = SEED
 
 
+def row_type(features: int, classes: int) -> np.dtype:
+    """A training row: its class ``scores``, its ``lot`` for sampling, its label's ``code`` and its ``bins``."""
+    return np.dtype([("scores", "f8", (classes,)), ("lot", "u8"), ("code", "u2"), ("bins", "u1", (features,))])
+
+
 @dataclass(frozen=True)
 class Pass:
-    """The work of one scan of binned rows: ``bins``, label ``code``, sampling ``lot`` and ``scores``.
+    """The work of one scan. A stored cell holds ``rows``, and its ``task`` says which of the ``lanes`` it is for.
 
     Each ``growing`` tree gains one level or, once it is deep enough, its leaves. ``finished`` are the
     trees that the stored scores don't include yet.
     """
 
     settings: TreeSettings
-    bins: Bins
+    fullest_bins: np.ndarray
     class_weights: np.ndarray
+    lanes: int
     finished: list[Tree]
     growing: dict[int, Tree]
 
@@ -59,38 +60,45 @@ class Pass:
 
     def update_scores(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The same rows, with the finished trees added to their scores."""
-        scores = to_lists(self._scores(batch).astype(np.float32))
-        return batch.set_column(batch.schema.get_field_index("scores"), "scores", scores)
+        cells = []
+        for cell in batch["rows"]:
+            rows = self._rows(cell).copy()
+            rows["scores"] = self._scores(rows)
+            cells.append(rows.tobytes())
+        return pa.record_batch({"rows": cells, "task": batch["task"]})
 
     def sums(self, batch: pa.RecordBatch) -> Keyed:
-        """One array of sums per growing tree. Curvature is taken twice over, which bounds the true one.
+        """One histogram per growing tree of this lane: slope and curvature of every class, and rows.
 
-        A grown tree gets slope and curvature per leaf and class. Any other gets mixed slopes, curvature
-        and (if they are bounded) rows, per node and bin.
+        Curvature is taken twice over, which bounds the true one. A grown tree's cells are just its leaves.
         """
-        rules, x, codes = self.settings, to_matrix(batch["bins"]), batch["code"].to_numpy()
-        chances, weights = softmax(self._scores(batch)).T.copy(), self.class_weights[codes]
+        rows = np.concatenate([self._rows(cell) for cell in batch["rows"]])
+        x, codes, lane = rows["bins"].copy(), rows["code"], batch["task"][0].as_py() % self.lanes
+        chances, weights = softmax(self._scores(rows)).T.copy(), self.class_weights[codes]
         slopes = weights * (chances - (codes == np.arange(len(chances))[:, None]))
-        curvatures = weights * 2 * chances * (1 - chances)
-        sizes = [curvatures.sum(axis=0)] + [np.ones(len(x))] * (rules.min_leaf_rows > 1)
-        lots, histograms = batch["lot"].to_numpy().view(np.uint64), self.bins.histograms_of(x)
+        amounts = np.vstack([slopes, weights * 2 * chances * (1 - chances), np.ones(len(x))])
 
         for number, tree in self.growing.items():
-            chance, nodes = self._chance(number, _FOR_ROWS), tree.route(x)
-            drawn = lots * np.uint64(chance.bit_generator.random_raw() | 1) <= rules.row_sample * 2.0**64
+            if tree.depth % self.lanes != lane:
+                continue
+            scrambled = rows["lot"] * np.uint64(self._chance(number, _FOR_ROWS).bit_generator.random_raw() | 1)
+            drawn = np.flatnonzero(scrambled <= self.settings.row_sample * 2.0**64)
+            sample, sampled = x.take(drawn, axis=0), amounts.take(drawn, axis=1)
+            nodes, columns = tree.route(sample), self._columns(number)
             if self.is_grown(tree):
-                sums = np.stack([np.bincount(nodes, amount * drawn, tree.width) for amount in (*slopes, *curvatures)])
+                yield number, np.vstack([np.arange(tree.width), *(np.bincount(nodes, a, tree.width) for a in sampled)])
             else:
-                mixtures = chance.normal(0, _MIXTURES**-0.5, (rules.max_depth, _MIXTURES, len(slopes)))[tree.depth]
-                sums = histograms(nodes, tree.width, np.vstack([mixtures @ slopes, *sizes]) * drawn)
-            yield number, sums.astype(np.float32)
+                yield number, histogram(sample[:, columns], self.fullest_bins[columns], nodes, tree.width, sampled)
 
     def decide(self, number: int, sums: np.ndarray) -> np.ndarray:
         """From a tree's sums over all rows: its next splits or, if it is grown, its leaf steps."""
-        return self._leaf_steps(sums) if self.is_grown(self.growing[number]) else self._best_splits(number, sums)
+        return self._leaf_steps(sums[1:]) if self.is_grown(self.growing[number]) else self._best_splits(number, sums)
+
+    def _rows(self, cell: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(cell.as_buffer(), row_type(len(self.fullest_bins), len(self.class_weights)))
 
-    def _scores(self, batch: pa.RecordBatch) -> np.ndarray:
-        x, scores = to_matrix(batch["bins"]), to_matrix(batch["scores"]).astype(np.float64)
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        x, scores = rows["bins"].copy(), rows["scores"].copy()
         for tree in self.finished:
             scores += tree.scores(x)
         return scores
@@ -99,33 +107,47 @@ class Pass:
         """The same draws in every task and pass, so that nothing random needs to be sent around."""
         return np.random.default_rng([self.settings.seed, number, purpose])
 
-    def _best_splits(self, number: int, sums: np.ndarray) -> np.ndarray:
-        """Feature, last bin of the left side and gain of each node's best split."""
-        rules, counts, starts = self.settings, self.bins.counts, self.bins.starts
-        wanted = max(1, round(rules.column_sample * len(counts)))
-        drawn = self._chance(number, _FOR_COLUMNS).permutation(len(counts)) < wanted
-        slots = np.flatnonzero(np.repeat(drawn, counts))
-        features = np.repeat(np.arange(len(counts)), counts)[slots]
-
-        before = np.pad(sums.cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
-        through = before[:, :, slots + 1]
-        left, right = through - before[:, :, starts[features]], before[:, :, (starts + counts)[features]] - through
-        gains = np.fmax(self._merit(left) + self._merit(right) - self._merit(left[:, :, -1:]), 0)
-
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        splits = gain > max(rules.min_split_gain, _NEGLIGIBLE)
-        last_left_bin = np.where(splits, slots[best] - starts[features[best]], np.inf)
-        return np.stack([features[best], last_left_bin, gain * splits])
-
-    def _merit(self, side: np.ndarray) -> np.ndarray:
-        """How much loss a leaf with these sums would remove; NaN where it would be too small."""
-        rules, slopes, curvature, rows = self.settings, side[:_MIXTURES], side[_MIXTURES], side[_MIXTURES + 1 :]
-        allowed = (curvature >= max(rules.min_child_weight, _NEGLIGIBLE)) & (rows >= rules.min_leaf_rows).all(axis=0)
-        return (slopes * slopes).sum(axis=0) / np.where(allowed, curvature + rules.l2, np.nan)
+    def _columns(self, number: int) -> np.ndarray:
+        """The features that a tree may split on."""
+        wanted = max(1, round(self.settings.column_sample * len(self.fullest_bins)))
+        return np.sort(self._chance(number, _FOR_COLUMNS).permutation(len(self.fullest_bins))[:wanted])
+
+    def _best_splits(self, number: int, table: np.ndarray) -> np.ndarray:
+        """Feature, last bin of the left side and gain of each node's best split. Ties go to the first."""
+        columns, width = self._columns(number), self.growing[number].width
+        runs, bins = np.divmod(table[0].astype(np.int64), MAX_BINS)
+        bounds = np.searchsorted(runs, np.arange(width * len(columns) + 1))
+        splits = np.tile([[0], [np.inf], [0]], width)
+        for node in range(width):
+            own = bounds[node * len(columns) : (node + 1) * len(columns) + 1]
+            left = table[1:, own[0] : own[-1]].copy()
+            whole = left[:, : own[1] - own[0]].sum(axis=1, keepdims=True)
+            if not self._is_large_enough(whole / 2):
+                continue
+            # Every feature's bins add up to the whole node, so taking that off restarts the running sum.
+            left[:, own[1:-1] - own[0]] -= whole
+            np.cumsum(left, axis=1, out=left)
+            gains = np.fmax(self._merit(left) + self._merit(whole - left) - self._merit(whole), 0)
+            best = np.argmax(gains >= gains.max() * (1 - _NEGLIGIBLE))
+            if gains[best] > max(self.settings.min_split_gain, _NEGLIGIBLE):
+                splits[:, node] = columns[runs[own[0] + best] % len(columns)], bins[own[0] + best], gains[best]
+        return splits
+
+    def _is_large_enough(self, sums: np.ndarray) -> np.ndarray:
+        rules, curvature = self.settings, sums[len(self.class_weights) : -1].sum(axis=0)
+        return (curvature >= max(rules.min_child_weight, _NEGLIGIBLE)) & (sums[-1] >= max(rules.min_leaf_rows, 1))
+
+    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each class's slope and curvature under the L1 and L2 penalties."""
+        rules, slope, curvature = self.settings, sums[: len(self.class_weights)], sums[len(self.class_weights) : -1]
+        return slope - slope.clip(-rules.l1, rules.l1), curvature + max(rules.l2, _NEGLIGIBLE)
+
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        """How much loss a leaf with these sums would remove, over all classes; NaN where it would be too small."""
+        slope, curvature = self._penalised(sums)
+        return np.where(self._is_large_enough(sums), (slope * slope / curvature).sum(axis=0), np.nan)
 
     def _leaf_steps(self, sums: np.ndarray) -> np.ndarray:
-        """The penalised Newton step for each leaf and class."""
-        slope, curvature = np.split(sums.T, 2, axis=1)
-        shrunk = np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0)
-        steps = -shrunk / (curvature + max(self.settings.l2, _NEGLIGIBLE))
-        return np.ascontiguousarray(np.clip(steps, -_LONGEST_STEP, _LONGEST_STEP))
+        """The Newton step for each leaf and class."""
+        slope, curvature = self._penalised(sums)
+        return np.ascontiguousarray(np.clip(-slope / curvature, -_LONGEST_STEP, _LONGEST_STEP).T)

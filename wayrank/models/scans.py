@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType
 
 from wayrank.schemas import LONG, struct
 from wayrank.session import share_of_cores
-from wayrank.sources.workspace import materialize
+from wayrank.sources.workspace import Checkpoint
 
 Keyed = Iterable[tuple[int, np.ndarray]]
 
@@ -26,58 +26,72 @@ _FAN_IN = 256
 _ARRAYS = struct(key=LONG, array=BinaryType())
 
 
-def task_count(points: DataFrame, rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK) -> int:
+def task_count(points: DataFrame, rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK, fewest_tasks: int = 2) -> int:
     """Into how many partitions to divide this many training rows."""
     cores = share_of_cores(points.sparkSession)
-    return max(2, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return max(fewest_tasks, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 class TrainingRows:
-    """Rows stored in ``tasks`` partitions, to be scanned many times."""
+    """Stored rows, to be scanned many times. ``tasks`` is how many partitions contribute to one sum."""
 
     def __init__(self, frame: DataFrame, tasks: int, fan_in: int = _FAN_IN):
-        self.frame = materialize(frame)
+        self._stored = Checkpoint(frame)
+        self.frame = self._stored.frame
         self.tasks = tasks
         self.fan_in = fan_in
 
     def updated(self, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> "TrainingRows":
-        """The rows stored anew, with ``change`` applied to each batch."""
+        """The rows stored anew, with ``change`` applied to each batch. The old ones are released."""
         changed = self.frame.mapInArrow(lambda batches: map(change, batches), self.frame.schema)
-        return TrainingRows(changed, self.tasks, self.fan_in)
+        successor = TrainingRows(changed, self.tasks, self.fan_in)
+        self._stored.release()
+        return successor
 
     def scan(
         self,
         sums_of: Callable[[pa.RecordBatch], Keyed],
         keys: int,
         decide: Callable[[int, np.ndarray], np.ndarray] = lambda key, total: total,
+        add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
     ) -> dict[int, np.ndarray]:
         """Add up, key by key, the arrays that ``sums_of`` makes of each batch; return what ``decide`` says.
 
-        Each task sends one array per key. The ``keys`` are spread over reducers, where ``decide`` runs.
+        Each task sends one array per key. The ``keys`` are spread over reducers, where ``decide`` runs. If a
+        key's rows are few enough for one task, there is nothing to merge, and that task decides.
         """
 
-        def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed(_added(pair for batch in batches for pair in sums_of(batch)))
+        def own_sums(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+            return _added((pair for batch in batches for pair in sums_of(batch)), add)
+
+        def decided(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+            return _packed({key: decide(key, total) for key, total in totals.items()})
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed(_added(_unpacked(batches)))
+            return _packed(_added(_unpacked(batches), add))
 
         def merge_and_decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed({key: decide(key, total) for key, total in _added(_unpacked(batches)).items()})
+            return decided(_added(_unpacked(batches), add))
 
-        sums, reducers = self.frame.mapInArrow(sum_rows, _ARRAYS), min(self.tasks, keys)
+        if self.tasks == 1:
+            return _collected(self.frame.mapInArrow(lambda batches: decided(own_sums(batches)), _ARRAYS))
+        sums = self.frame.mapInArrow(lambda batches: _packed(own_sums(batches)), _ARRAYS)
+        reducers = min(self.tasks, keys)
         if self.tasks > self.fan_in:
             teams = sums.withColumn("team", F.expr(f"spark_partition_id() div {self.fan_in}"))
             mergers = reducers * math.ceil(self.tasks / self.fan_in)
             sums = teams.repartition(mergers, "key", "team").mapInArrow(merge, _ARRAYS)
-        decisions = sums.repartition(reducers, "key").mapInArrow(merge_and_decide, _ARRAYS)
-        return {key: pickle.loads(array) for key, array in sorted(decisions.collect())}
+        return _collected(sums.repartition(reducers, "key").mapInArrow(merge_and_decide, _ARRAYS))
+
+
+def _collected(decisions: DataFrame) -> dict[int, np.ndarray]:
+    return {key: pickle.loads(array) for key, array in sorted(decisions.collect())}
 
 
-def _added(arrays: Keyed) -> dict[int, np.ndarray]:
+def _added(arrays: Keyed, add: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     totals = {}
     for key, array in arrays:
-        totals[key] = totals[key] + array if key in totals else array
+        totals[key] = add(totals[key], array) if key in totals else array
     return totals
 
 

@@ -3,7 +3,7 @@
 import pickle
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import Broadcast, SparkConf, SparkContext, cloudpickle, inheritable_thread_target
@@ -46,7 +46,7 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once:
         return step()
 
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), step) for step in steps]
         return [step.result() for step in pending]
 
 
@@ -55,7 +55,7 @@ def share_of_cores(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism // _steps_running.get())
 
 
-def broadcast_with_code(spark: SparkSession, value: T) -> "Broadcast[T]":
+def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object of this package together with its class, so executors need no copy of the package."""
 
     class Pickled:

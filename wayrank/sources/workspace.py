@@ -1,8 +1,13 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,7 @@ from wayrank.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_short_lived = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,15 +30,45 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise WayrankError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="wayrank-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if in_use is None:
             context.setCheckpointDir(folder)
     return folder
 
 
+class Checkpoint:
+    """A frame stored in the shared folder, whose files can be given up before the application ends."""
+
+    def __init__(self, frame: DataFrame):
+        shared_folder(frame.sparkSession)
+        self.frame = frame.checkpoint()
+
+    def release(self) -> None:
+        """Delete the files that this checkpoint wrote. Its frame cannot be read afterwards."""
+        written = self.frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        file_system, folder = storage.resolve(self.frame.sparkSession, written)
+        file_system.delete(folder, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that are read several times."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    checkpoint = Checkpoint(frame)
+    if (made := _short_lived.get()) is not None:
+        made.append(checkpoint)
+    return checkpoint.frame
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Release all that the block materializes when it ends, whatever the session's cleaner does."""
+    made = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for checkpoint in made:
+            checkpoint.release()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
