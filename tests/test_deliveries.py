@@ -5,12 +5,14 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import by_key, records
 from wayrank.errors import DataQualityError, MissingInputError
-from wayrank.jobs.ingest import ingest_sessions, ingest_users, open_deliveries
-from wayrank.schemas import USER_FILES
+from wayrank.jobs.ingest import ingest_event_folders, ingest_sessions, ingest_users, open_deliveries
+from wayrank.schemas import SESSION_FILES, USER_FILES
 from wayrank.sources.deliveries import split_fields
 from wayrank.sources.inputs import read_events
 from wayrank.sources.lines import read_lines
@@ -96,10 +98,10 @@ def test_events_are_numbered_by_file_and_line_without_gaps(spark, tmp_path, conf
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = tmp_path / "sessions"
     folder.mkdir()
-    (folder / "a.csv").write_text("action,user_id\n" + "".join(f"a{n},u\n\nx,y,z\n" for n in range(30)))
+    (folder / "a.csv").write_text("action,user_id\n" + "".join(f"a{n},u\n\nx,y,z\n" for n in range(1_500)))
     (folder / "Z.csv.gz").write_bytes(gzip.compress(b"user_id,action\nu,first\nu,first\n"))
     edition = ingest_sessions(spark, str(folder), str(tmp_path / "out"))
-    actions = ["first", "first", *(f"a{n}" for n in range(30))]
+    actions = ["first", "first", *(f"a{n}" for n in range(1_500))]
     table = spark.read.parquet(edition.part("table"))
     assert sorted(table.select("seq", "action").collect()) == list(enumerate(actions, 1))
 
@@ -108,3 +110,42 @@ def test_a_single_csv_file_keeps_only_the_columns_that_it_has(spark, tmp_path):
     (tmp_path / "sessions.csv").write_text("user_id,action,secs_elapsed\nu,search,1.5\n")
     events = read_events(spark, str(tmp_path / "sessions.csv"))
     assert records(events) == [{"seq": 1, "user_id": "u", "action": "search", "secs_elapsed": 1.5}]
+
+
+def test_every_file_of_a_nested_folder_is_read_or_quarantined(spark, tmp_path):
+    read, hidden = ["a.csv", "day=1/s.csv", "day=2/s.csv", "sub dir/deep/s.csv"], [".x.csv", "_b.csv", "_old/c.csv"]
+    for name in [*read, *hidden, "_SUCCESS"]:
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(f"user_id,action\nu,{name}\n")
+    (tmp_path / "in box" / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    edition = ingest_sessions(spark, str(tmp_path / "in box"), str(tmp_path / "out"))
+    table, quarantine = (spark.read.parquet(edition.part(name)) for name in ("table", "quarantine"))
+    assert sorted(table.select("seq", "file_name", "action").collect()) == list(zip(range(1, 5), read, read))
+    assert {row.file_name for row in quarantine.collect()} == {*hidden, "nothing.csv.gz"}
+    with pytest.raises(DataQualityError, match="_b.csv: has a name"):
+        open_deliveries(spark, str(tmp_path / "in box"), SESSION_FILES, strict=True)
+
+
+def test_parquet_events_get_their_order_from_paths_and_their_columns_from_all_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+
+    def deliver(name: str, **columns: list) -> None:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        table = pa.table({key: pa.array(values, pa.string()) for key, values in columns.items()})
+        pq.write_table(table, inbox / name, row_group_size=1)
+
+    deliver("a/part.parquet", user_id=[None, None], action=["second", "first"])
+    deliver("b/é+ 1/part.parquet", timestamp=["2014-01-01 00:00:00"], action=["third"], user_id=["u"])
+    deliver("empty.parquet", user_id=[], action=[])
+    expected = [(1, None, "second", None), (2, None, "first", None), (3, "u", "third", "2014-01-01 00:00:00")]
+    assert sorted(read_events(spark, str(inbox)).collect()) == expected
+
+    deliver("a/no_action.parquet", user_id=["v"])
+    deliver("_hidden.parquet", user_id=["v"], action=["x"])
+    (inbox / "notes.txt").write_text("not Parquet at all")
+    edition = ingest_event_folders(spark, str(inbox), str(tmp_path / "out"))
+    table, reasons = spark.read.parquet(edition.part("table")), spark.read.parquet(edition.part("quarantine"))
+    assert sorted(table.select("seq", "folder").collect()) == [(1, "a"), (2, "a"), (3, "b/é+ 1")]
+    assert set(dict(reasons.collect())) == {"a/no_action.parquet", "_hidden.parquet", "notes.txt"}
+    with pytest.raises(DataQualityError, match="no_action.parquet: lacks action"):
+        ingest_event_folders(spark, str(inbox), str(tmp_path / "out"), strict=True)

@@ -1,7 +1,7 @@
-"""Turn folders of CSV deliveries into typed Parquet tables.
+"""Turn delivered folders into typed Parquet tables.
 
-An edition holds ``table``, ``quarantine`` (what was set aside, with reasons) and ``files`` (the check of
-each file). Its manifest reports the missing values per column.
+An edition holds ``table`` and ``quarantine`` (what was set aside, with reasons). For CSV deliveries it also
+holds ``files`` (the check of each file), and its manifest reports the missing values per column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from wayrank.schemas import SESSION_FILES, USER_FILES, Table
 from wayrank.session import side_by_side
 from wayrank.sources.deliveries import Deliveries
 from wayrank.sources.editions import Edition, publishing
+from wayrank.sources.event_folders import EventFolder
 from wayrank.sources.lines import read_lines
 
 
@@ -35,6 +36,18 @@ def ingest_sessions(spark: SparkSession, folder: str, output: str, strict: bool
     return _publish(spark, deliveries, deliveries.rows_in_order(), output)
 
 
+def ingest_event_folders(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Edition:
+    """Read nested folders of Parquet clickstream files into one typed table, numbered by path and position."""
+    files = EventFolder(spark, folder)
+    if strict:
+        files.enforce()
+    with publishing(spark, output) as edition:
+        files.rows().write.parquet(edition.part("table"))
+        files.quarantine().write.parquet(edition.part("quarantine"))
+        edition.manifest["rejected_files"] = len(files.rejected)
+    return edition
+
+
 def _publish(spark: SparkSession, deliveries: Deliveries, rows: DataFrame, output: str) -> Edition:
     with publishing(spark, output) as edition:
 

@@ -14,9 +14,10 @@ from wayrank.errors import DataQualityError
 from wayrank.functions.numbers import parse_as
 from wayrank.functions.sql import exprs, literal_array
 from wayrank.functions.text import strip
-from wayrank.operators.ordering import ranged_total
+from wayrank.operators.ordering import running_total
 from wayrank.operators.skew import broadcast_if_small
 from wayrank.schemas import Table
+from wayrank.sources.folders import HIDDEN
 from wayrank.sources.workspace import materialize
 
 # Field contents that mean "no value", whether quoted or not.
@@ -24,6 +25,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 _FIELD_AND_COMMA = '("(?:[^"]++|"")*+"|[^,]*+),'
 _FILES_NAMED_IN_ERROR = 20
+_LINES_PER_STRETCH = 2_048
 
 # Only a line with enough commas has its fields counted.
 _OVERLONG = f"""octet_length(line) - octet_length(replace(line, ',')) >= header_columns
@@ -38,7 +40,10 @@ def split_fields(line: str) -> Column:
 
 
 class Deliveries:
-    """The files of one kind, given as ``file_name``, ``line_no`` and ``line``; line 1 is the header."""
+    """The files of one kind, given as ``file_name``, ``line_no`` and ``line``.
+
+    Line 1 is the header, and is null for a file that could not be read.
+    """
 
     def __init__(self, lines: DataFrame, table: Table):
         self.table = table
@@ -54,9 +59,11 @@ class Deliveries:
         declared = literal_array(self.table.schema.names, "string")
         return (
             lines.where("line_no = 1")
+            .withColumns({"hidden": F.isnull("line"), "line": F.coalesce("line", F.lit(""))})
             .withColumn("names", names)
             .select(
                 "file_name",
+                "hidden",
                 F.size("names").alias("header_columns"),
                 F.array_except(literal_array(self.table.required, "string"), "names").alias("missing_columns"),
                 F.transform(declared, lambda name: F.array_position("names", name).cast("int") - 1).alias("slots"),
@@ -69,16 +76,21 @@ class Deliveries:
         named = self._headers.selectExpr(*(f"any(slots[{position}] >= 0)" for position in range(len(names)))).first()
         return [name for name, delivered in zip(names, named) if delivered]
 
-    @cached_property
+    @property
     def checks(self) -> DataFrame:
         """One row per file. A file is accepted if it has data lines and all required columns."""
-        per_file = self._lines.groupBy("file_name", "header_columns", "missing_columns").agg(
+        return self._files.drop("hidden")
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        per_file = self._lines.groupBy("file_name", "hidden", "header_columns", "missing_columns").agg(
             *exprs("count_if(line_no > 1) AS data_lines", "count_if(overlong) AS overlong_lines")
         )
         return materialize(
             per_file.selectExpr(
                 f"'{self.table.name}' AS kind",
                 "file_name",
+                "hidden",
                 "header_columns",
                 "data_lines",
                 "overlong_lines",
@@ -95,9 +107,19 @@ class Deliveries:
         return self._typed(self._usable, ["file_name", "line_no"])
 
     def rows_in_order(self) -> DataFrame:
-        """``rows``, with ``seq`` numbering them from 1 without gaps, by file name and then by line."""
-        source = ["file_name", "line_no"]
-        return self._typed(ranged_total(self._usable, "seq", source), [*source, "seq"])
+        """``rows``, with ``seq`` numbering them from 1 without gaps, by file name and then by line.
+
+        The lines are neither sorted nor stored. A small table says, for each stretch of a file, how many rows
+        come before it and which of its line numbers give no row.
+        """
+        place = ["file_name", "stretch"]
+        lines = self._usable.withColumn("stretch", F.expr(f"line_no div {_LINES_PER_STRETCH}"))
+        gaps = "array_except(sequence(min(line_no), max(line_no)), collect_list(line_no)) AS gaps"
+        stretches = materialize(lines.groupBy(*place).agg(*exprs("count(*) AS rows", "max(line_no) AS last", gaps)))
+        counted = running_total(stretches.withColumn("kind", F.lit(self.table.name)), "through", place, "kind", "rows")
+        seq = F.expr("through - (last - line_no) + size(filter(gaps, gap -> gap > line_no))")
+        numbered = lines.join(broadcast_if_small(counted), place).withColumn("seq", seq)
+        return self._typed(numbered, ["file_name", "line_no", "seq"])
 
     def _typed(self, lines: DataFrame, kept: list[str]) -> DataFrame:
         null_tokens = literal_array(NULL_TOKENS, "string")
@@ -111,26 +133,27 @@ class Deliveries:
 
     def quarantine(self) -> DataFrame:
         """What ``rows`` leaves out: ``kind``, ``file_name``, ``line_no``, ``reason`` and ``content``."""
-        reason = """CASE
+        reason = f"""CASE
+            WHEN hidden THEN 'file {HIDDEN}'
             WHEN size(missing_columns) > 0 THEN 'file lacks ' || array_join(missing_columns, ', ')
             WHEN overlong THEN 'line has more fields than the header'
         END AS reason"""
         bad_lines = self._lines.selectExpr(
             f"'{self.table.name}' AS kind", "file_name", "line_no", reason, "line AS content"
         ).where("reason IS NOT NULL")
-        empty_files = self.checks.where("data_lines = 0").selectExpr(
+        empty_files = self._files.where("data_lines = 0 AND NOT hidden").selectExpr(
             "kind", "file_name", "'file has no data lines' AS reason"
         )
         return bad_lines.unionByName(empty_files, allowMissingColumns=True)
 
     def enforce(self, allow_empty: bool = False) -> None:
         """Strict mode: fail if anything would be quarantined, naming the files and what is wrong."""
-        faults = """file_name || ': ' || concat_ws('; ',
+        faults = f"""file_name || ': ' || if(hidden, '{HIDDEN}', concat_ws('; ',
             if(data_lines = 0, 'no data lines', NULL),
             if(size(missing_columns) > 0, 'lacks ' || array_join(missing_columns, ', '), NULL),
-            if(overlong_lines > 0, overlong_lines || ' overlong lines', NULL))"""
+            if(overlong_lines > 0, overlong_lines || ' overlong lines', NULL)))"""
         rejected = "size(missing_columns) > 0" if allow_empty else "NOT accepted"
-        faulty = self.checks.where(f"{rejected} OR overlong_lines > 0")
+        faulty = self._files.where(f"{rejected} OR overlong_lines > 0")
         named = faulty.orderBy("file_name").limit(_FILES_NAMED_IN_ERROR).selectExpr(faults).collect()
         if named:
             details = " | ".join(row[0] for row in named)

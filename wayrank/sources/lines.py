@@ -1,32 +1,36 @@
 """Text files as numbered lines, read in parallel however large a single file is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayrank.operators.ordering import number_as_laid_out
-from wayrank.sources import storage
+from wayrank.sources.folders import Folder
 from wayrank.sources.tables import small_frame
 
+_CUT_INTO_PARTS = "file_name="
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of one file, or of every file in a folder.
+    """``file_name``, ``line_no`` (from 1) and ``line`` of one file, or of every file below a folder.
 
-    Files may instead all arrive cut into parts, as ``file_name=<name>/<part>``; parts join up in name
-    order. Lines end in LF or CRLF. A zero-byte file gives one empty line, so that checks see it.
+    A file is named by its path within the folder. It may instead arrive cut into parts, as
+    ``file_name=<name>/<part>``; parts join up in name order. Lines end in LF or CRLF. So that checks see every
+    file, one without lines gives one empty line, and one whose name hides it from Spark gives one null line.
     """
-    text = spark.read.text(storage.require(spark, path, "delivered files"), lineSep="\n")
-    if "file_name" in text.columns:
-        text, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), "file_name"
-    else:
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    folder = Folder(spark, path, "delivered files")
+    parts = folder.reader().text(path, lineSep="\n").select(
+        folder.relative_path().alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.expr("trim(TRAILING char(13) FROM value) AS line"),
+    )
+    whole_name = f"url_decode(replace(substring_index(substr(part, {len(_CUT_INTO_PARTS) + 1}), '/', 1), '+', '%2B'))"
+    named = parts.withColumn("file_name", F.expr(f"if(startswith(part, '{_CUT_INTO_PARTS}'), {whole_name}, part)"))
 
     # One task reads each block of a file from front to back.
-    blocks = text.selectExpr(
-        f"{name} AS file_name",
-        "_metadata.file_name AS part",
-        "_metadata.file_block_start AS block",
-        "trim(TRAILING char(13) FROM value) AS line",
-    )
-    numbered = number_as_laid_out(blocks, "line_no", ["file_name"], ["part", "block"])
+    numbered = number_as_laid_out(named, "line_no", ["file_name"], ["part", "block"])
     lines = numbered.select("file_name", "line_no", "line")
-    empty = [(file_name, 1, "") for file_name in storage.list_empty_files(spark, path)]
-    return lines.union(small_frame(spark, empty, lines.schema)) if empty else lines
+    whole_files = {name for name in folder.visible if not name.startswith(_CUT_INTO_PARTS)}
+    read = numbered.where("line_no = 1").select("part").collect() if whole_files else []
+    stand_ins = [(name, 1, "") for name in whole_files - {row.part for row in read}]
+    stand_ins += [(name, 1, None) for name in folder.hidden]
+    return lines.union(small_frame(spark, stand_ins, "file_name string, line_no bigint, line string"))

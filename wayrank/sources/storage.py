@@ -35,7 +35,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, resolved = resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
+    return sorted(address.rpartition("/")[2] for address in _addresses(spark, file_system.listStatus(resolved)))
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
@@ -61,9 +61,22 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def list_empty_files(spark: SparkSession, path: str) -> list[str]:
-    """The names of the visible zero-byte files at ``path``, which Spark's readers pass over in silence."""
+def list_files(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The full address of a folder and the relative paths of all files below it, or the same for one file."""
     file_system, resolved = resolve(spark, path)
-    empty = (status for status in file_system.listStatus(resolved) if status.getLen() == 0 and status.isFile())
-    names = (status.getPath().getName() for status in empty)
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    resolved = file_system.makeQualified(resolved)
+    if not file_system.isDirectory(resolved):
+        return resolved.getParent().toString().rstrip("/"), [resolved.getName()]
+    root, files, waiting = resolved.toString().rstrip("/"), [], [resolved.toString()]
+    while waiting:
+        statuses = file_system.listStatus(resolve(spark, waiting.pop())[1])
+        for address, status in zip(_addresses(spark, statuses), statuses):
+            (waiting if status.isDirectory() else files).append(address)
+    return root, sorted(address[len(root) + 1 :] for address in files)
+
+
+def _addresses(spark: SparkSession, statuses) -> list[str]:
+    """The full addresses in a listing, which leave the JVM as one text and not entry by entry."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    text = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    return text.split("\0") if text else []

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wayrank.errors import DataQualityError
 from wayrank.schemas import Table
-from wayrank.sources import storage
+from wayrank.sources.folders import HIDDEN, Folder
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -23,13 +23,17 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The declared columns that the files have. Fails if they lack a required one."""
-    stored = spark.read.parquet(storage.require(spark, path, table.name)).columns
+    """The declared columns that any file has. Fails without a required one, or if a file would be passed over."""
+    folder = Folder(spark, path, table.name)
+    if unread := [name for name in folder.hidden if name.endswith(".parquet")]:
+        raise DataQualityError(f"{path}: {unread[0]} {HIDDEN}")
+    nested = any("=" not in step for name in folder.visible for step in name.split("/")[:-1])
+    stored = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=nested).columns
     missing = [name for name in table.required if name not in stored]
     if missing:
         raise DataQualityError(f"{path} lacks the required columns {missing}")
     present = StructType([column for column in table.schema if column.name in stored])
-    return spark.read.schema(present).parquet(path)
+    return spark.read.schema(present).parquet(path, recursiveFileLookup=nested)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
