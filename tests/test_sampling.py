@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, physical_plan, points_of, records
 from wayrank import settings
-from wayrank.operators.cells import divide
-from wayrank.operators.neighbours import APPROXIMATE, minority_points, nearest_neighbours
+from wayrank.operators.cells import divide, nearest_cells
+from wayrank.operators.neighbours import PROBES, minority_points, nearest_neighbours
 from wayrank.operators.oversampling import oversample
 from wayrank.operators.sampling import add_folds, mark_holdouts
 
@@ -99,15 +99,23 @@ def test_neighbours_stay_exact_through_several_tiers_of_cells(spark, tight_limit
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, cloud, configure):
     configure({settings.CELL_POINTS.key: 200})
     x, labels = cloud
-    found = nearest_neighbours(points_of(spark, x, labels, "float"), reach=APPROXIMATE)
+    found = nearest_neighbours(points_of(spark, x, labels, "float"), probes=PROBES)
     too_far = []
     for row, distances in checked_neighbours(found, x, labels).items():
         best = true_distances(x, labels, row)
-        assert all(got <= ideal / APPROXIMATE + 1e-9 for got, ideal in zip(distances, best, strict=True))
+        assert len(distances) == len(best)
         too_far += [distance > best[-1] + 1e-9 for distance in distances]
     assert np.mean(too_far) < 0.05
 
 
+@pytest.mark.parametrize("size", [1_250, 5_000])
+def test_cells_visited_stay_level_even_where_every_cell_is_in_reach(spark, tight_limits, size):
+    placed, tiers = divide(points_of(spark, np.random.default_rng(4).random((size, 40)), ["US"] * size), fewest=6)
+    seekers = placed.withColumnRenamed("cell", "home").withColumn("radius", F.lit(2.0))
+    visits = nearest_cells(seekers, tiers, PROBES).groupBy("id").agg(F.count("*"), F.expr("count_if(cell = home)"))
+    assert Counter(row[1:] for row in visits.collect()) == {(PROBES, 1): size}
+
+
 def test_classes_tied_for_largest_are_no_minority(spark):
     points = points_of(spark, np.zeros((5, 1)), ["a", "a", "b", "b", "c"])
     assert minority_points(points).select("label").collect() == [("c",)]

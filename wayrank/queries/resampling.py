@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayrank.models.presets import HOLDOUT, SERVING_HOLDOUT
 from wayrank.operators import sampling
-from wayrank.operators.neighbours import APPROXIMATE, minority_points, nearest_neighbours
+from wayrank.operators.neighbours import PROBES, minority_points, nearest_neighbours
 from wayrank.operators.oversampling import oversample
 from wayrank.operators.users import labelled
 from wayrank.plans.feature_table import training_points
@@ -39,7 +39,7 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near users of the same destination per minority user, from a cheaper search."""
-    return nearest_neighbours(minority_points(_points(spark, data_dir)), reach=APPROXIMATE)
+    return nearest_neighbours(minority_points(_points(spark, data_dir)), probes=PROBES)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
