@@ -78,6 +78,9 @@ def test_errors_agree_with_a_strict_json_parser(spark):
         *(whole + tail for tail in ("x", "}", "]", "]}", ",", "," + whole, whole, ',{"seal":0}]}')),
         *(body(seal="1", broken='"x"', items="[]"), body()[:-1] + ',"age":14}', body()[:-1] + ",}"),
         *(body(**{name: value}) for name in VALID for value in [*VALUES, None]),
+        *(body(extra="[" * 1_200 + inner + "]" * 1_200) for inner in ("", '{"a":"]"}', "1,", "{]")),
+        *(body(extra="7" * 1_200), body(**{"n" * 60_000: "1"}), body(age='{"a":1,"a":2}')),
+        *(body(total_actions="1." + "0" * 45 + last) for last in "01"),
         *(whole[:cut] for cut in range(len(whole))),
         *(whole[:at] + stray + whole[at + 1 :] for at in range(len(whole)) for stray in '{}[]",:\\0 e'),
     ]
@@ -131,3 +134,11 @@ def test_rate_limit_matches_a_sequential_replay(spark, configure, group_rows):
     decided = by_key(decisions(frame_of(spark, PREDICT_REQUESTS, rows + rows[:50]), quota), "request_id")
     assert {n: (row["window_start"], row["hit_no"], row["allowed"]) for n, row in decided.items()} == expected
     assert not all(allowed for _, _, allowed in expected.values())
+
+
+def test_an_address_with_very_many_windows_is_walked_in_one_pass(spark):
+    start = "TIMESTAMP_NTZ'2014-01-01 00:00:00'"
+    requests = spark.range(99_000).selectExpr(
+        "id AS request_id", "'192.0.2.1' AS ip_address", f"{start} + id * INTERVAL 15 MINUTES AS received_at"
+    )
+    assert decisions(requests).where("window_start = received_at AND hit_no = 1 AND allowed").count() == 99_000

@@ -1,13 +1,17 @@
 """The service's request quota, replayed over the request history."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayrank.functions.sql import exprs
 from wayrank.operators.ordering import ranged_total
 from wayrank.operators.skew import broadcast_if_small, by_group_size
+from wayrank.schemas import LONG, TIME, struct
 from wayrank.sources.workspace import materialize
 
 _PLACE = ["ip_address", "position"]
@@ -71,20 +75,25 @@ def decisions(requests: DataFrame, quota: Quota = SERVICE_QUOTA) -> DataFrame:
 
 
 def _walk_each_address(hits: DataFrame, quota: Quota) -> DataFrame:
-    """For addresses whose requests are known to fit in memory: one shuffle, then one walk over each."""
-    openers = f"""aggregate(sequence(0, size(hits) - 1), array(0), (found, position) -> if(
-        hits[position].received_at < hits[element_at(found, -1)].received_at + {quota.window},
-        found, found || array(position)))"""
-    windows = "transform(openers, (start, n) -> slice(hits, start + 1, nvl(get(openers, n + 1), size(hits)) - start))"
-    return (
-        hits.groupBy("ip_address")
-        .agg(F.expr("sort_array(collect_set(struct(received_at, request_id))) AS hits"))
-        .withColumn("openers", F.expr(openers))
-        .selectExpr("ip_address", f"explode({windows}) AS members")
-        .selectExpr("ip_address", "members[0].received_at AS window_start", "members")
-        .selectExpr("ip_address", "window_start", "posexplode(members) AS (earlier, hit)")
-        .selectExpr("hit.request_id", "ip_address", "hit.received_at", "window_start", "earlier + 1L AS hit_no")
-    )
+    """For ordinary addresses: one shuffle, a sort, and one pass that remembers only the open window."""
+    length = quota.minutes * 60_000_000
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, opened, hit_no = None, 0, 0
+        for batch in batches:
+            starts, numbers = [], []
+            times = batch["received_at"].cast(pa.int64()).to_numpy().tolist()
+            for address, time in zip(batch["ip_address"].to_numpy(zero_copy_only=False), times):
+                if address != current or time >= opened + length:
+                    current, opened, hit_no = address, time, 0
+                hit_no += 1
+                starts.append(opened)
+                numbers.append(hit_no)
+            placed = batch.append_column("window_start", pa.array(starts, batch["received_at"].type))
+            yield placed.append_column("hit_no", pa.array(numbers, pa.int64()))
+
+    ordered = hits.repartition("ip_address").distinct().sortWithinPartitions("ip_address", "received_at", "request_id")
+    return ordered.mapInArrow(walk, StructType([*hits.schema, *struct(window_start=TIME, hit_no=LONG)]))
 
 
 def _follow_links(hits: DataFrame, quota: Quota) -> DataFrame:
