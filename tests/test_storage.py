@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, by_key, frame_of, physical_plan, records
 from wayrank.errors import DataQualityError, MissingInputError, WayrankError
 from wayrank.schemas import COUNTRIES, PREDICTION_LOG, TRAIN_USERS
+from wayrank.session import side_by_side
 from wayrank.sources import editions, workspace
 from wayrank.sources.csv_tables import read_csv, write_csv
 from wayrank.sources.insert_only import InsertOnlyTable
@@ -37,11 +38,11 @@ def test_a_broken_run_leaves_the_previous_edition_in_force(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_keyed_table_replaces_keys_across_snapshots_and_ignores_replays(spark, tmp_path):
+def test_keyed_table_replaces_keys_across_roll_ups_and_ignores_replays(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, value int")
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ("key",), snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ("key",), fan=2)
     assert table.read().isEmpty()
     expected = {}
     for number, change in enumerate([{"a": [1], "b": [1, 2]}, {"b": [3]}, {}, {"c": [4], "b": [5, 6]}, {"a": [7]}]):
@@ -53,13 +54,23 @@ def test_keyed_table_replaces_keys_across_snapshots_and_ignores_replays(spark, t
 
 def test_insert_only_table_completes_a_partial_write(spark, tmp_path):
     days = [date(2014, 1, 1), date(2014, 1, 2), None]
-    rows = spark.createDataFrame([(n, days[n % 3]) for n in range(30)] * 2, "n int, day date")
+    rows = spark.createDataFrame([(n, days[n % 3]) for n in range(30)], "n int, day date")
     table = InsertOnlyTable(spark, str(tmp_path / "table"), rows.schema, ("n",), "day")
     assert table.read().isEmpty()
     for arriving in (rows.where("n < 0"), rows.where("n < 10"), rows, rows):
-        table.insert_absent(arriving)
-    assert by_key(table.read(), "n") == by_key(rows.distinct(), "n")
-    assert table.partitions_of(rows.where("n = 1")).count() == 10
+        table.insert_batch(arriving.where("n < 20"), "first")
+    table.insert_batch(rows.where("n >= 20"), "second")
+    assert by_key(table.read(), "n") == by_key(rows, "n")
+
+
+def test_released_checkpoints_leave_no_files(spark):
+    lasting = workspace.materialize(spark.range(3))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    with workspace.releasing_checkpoints():
+        made = side_by_side(spark, [lambda: workspace.materialize(lasting.limit(2))] * 2)
+        assert len(set(os.listdir(folder)) - before) == len(made)
+    assert set(os.listdir(folder)) <= before and lasting.count() == 3
 
 
 def test_prediction_log_is_read_by_day_and_refuses_incomplete_entries(spark, tmp_path):
@@ -73,6 +84,11 @@ def test_prediction_log_is_read_by_day_and_refuses_incomplete_entries(spark, tmp
     assert log.read().select("log_id", "log_date").collect() == [("a", date(2014, 9, 1))]
     assert "PartitionFilters: [isnotnull(log_date" in physical_plan(log.read().where("log_date = DATE'2014-09-02'"))
 
+    later = frame_of(spark, PREDICTION_LOG, [{**entry, "log_id": key, "created_at": datetime(2014, 9, 5)} for key in "ab"])
+    assert log.days_that_may_hold(later.where("log_id = 'b'")) is None
+    log.append(later)
+    assert sorted(log.read().select("log_id", "log_date").collect()) == [("a", date(2014, 9, 1)), ("b", date(2014, 9, 5))]
+
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path):
     texts = [None, "", " padded ", "5-9", "NA", "#hash", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "é😀"]

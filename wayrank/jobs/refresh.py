@@ -1,29 +1,30 @@
 """Keep per-user session statistics current as deliveries of events come in.
 
-Exact medians, modes and distinct counts cannot be updated from their old values. So the store keeps each
-delivery's events, and recomputes only the users that a new delivery touches.
+Exact medians, modes and distinct counts cannot be updated from their old values. So the store keeps, for each
+delivery, how often each user had each value, sorted by user. A new delivery adds up the counts of the users
+that it touches. If they are few, the filter reaches the files; otherwise the stored counts are scanned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayrank.operators.session_stats import (
-    DESCRIBED_COLUMNS,
+    COUNTED,
     DISTINCT_COUNTS,
     INTENTS,
     MODES,
     SESSION_STATS,
-    session_stats,
+    count_values,
+    stats_of_counts,
 )
-from wayrank.operators.skew import broadcast_if_small
-from wayrank.schemas import DOUBLE, LONG, SESSION_EVENTS, TEXT, struct
+from wayrank.operators.skew import broadcast_if_small, inline_rows
+from wayrank.schemas import DOUBLE, LONG, TEXT, struct
 from wayrank.sources import editions
 from wayrank.sources.inputs import read_events
 from wayrank.sources.keyed_table import KeyedTable
-from wayrank.sources.workspace import materialize
+from wayrank.sources.workspace import materialize, releasing_checkpoints
 
-_KEPT_COLUMNS = ("user_id", *DESCRIBED_COLUMNS)
-_KEPT_EVENTS = struct(**{name: SESSION_EVENTS.schema[name].dataType for name in _KEPT_COLUMNS})
+_STORED_COUNTS = struct(user_id=TEXT, facet=TEXT, text=TEXT, value=DOUBLE, count=LONG, delivery=TEXT, turn=LONG)
 _STAT_TYPES = {
     **dict.fromkeys(SESSION_STATS, DOUBLE),
     **dict.fromkeys(("session_count", *DISTINCT_COUNTS, *INTENTS), LONG),
@@ -37,7 +38,7 @@ class SessionStatsStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._events = f"{location}/events"
+        self._counts = f"{location}/counts"
         self._stats = KeyedTable(spark, f"{location}/stats", _STORED_STATS, ("user_id",))
 
     def read(self) -> DataFrame:
@@ -47,14 +48,18 @@ class SessionStatsStore:
         """Merge in the delivery of this name, unless that has been done. A broken merge can be rerun."""
         if self._stats.has(delivery):
             return
-        if not any(editions.published(self._spark, self._events, delivery)):
-            with editions.publishing(self._spark, self._events, delivery) as edition:
-                events.where("user_id IS NOT NULL").select(*_KEPT_COLUMNS).write.parquet(edition.part("rows"))
+        if not any(editions.published(self._spark, self._counts, delivery)):
+            with editions.publishing(self._spark, self._counts, delivery) as edition:
+                origin = {"delivery": F.lit(delivery), "turn": F.lit(edition.number).cast("long")}
+                count_values(events).orderBy(*COUNTED).withColumns(origin).write.parquet(edition.part("rows"))
 
-        stats = session_stats(self._history_of_users_in(delivery))
-        known = stats.join(self.read().select("user_id", "first_delivery"), "user_id", "left")
-        provenance = {"first_delivery": F.coalesce("first_delivery", F.lit(delivery)), "last_delivery": F.lit(delivery)}
-        self._stats.upsert(known.withColumns(provenance), delivery)
+        with releasing_checkpoints():
+            first = F.min(F.struct("turn", "delivery")).alias("first")
+            merged = self._counts_of_users_in(delivery).groupBy(*COUNTED).agg(F.sum("count").alias("count"), first)
+            merged = materialize(merged)
+            firsts = merged.groupBy("user_id").agg(F.min("first")["delivery"].alias("first_delivery"))
+            stats = stats_of_counts(merged).join(firsts, "user_id")
+            self._stats.upsert(stats.withColumn("last_delivery", F.lit(delivery)), delivery)
 
     def outcomes(self, delivery: str) -> DataFrame:
         """The statistics, with what the latest ``delivery`` did to each user: inserted, updated or kept."""
@@ -65,15 +70,17 @@ class SessionStatsStore:
         )
         return self.read().withColumn("outcome", outcome).drop("first_delivery", "last_delivery")
 
-    def _history_of_users_in(self, delivery: str) -> DataFrame:
-        """The events of a stored delivery, and all other stored events of the same users."""
-        folders = {edition.tag: edition.part("rows") for edition in editions.published(self._spark, self._events)}
-        delivered = self._spark.read.schema(_KEPT_EVENTS).parquet(folders.pop(delivery))
+    def _counts_of_users_in(self, delivery: str) -> DataFrame:
+        """The counts of a stored delivery, and all other stored counts of the same users."""
+        folders = {edition.tag: edition.part("rows") for edition in editions.published(self._spark, self._counts)}
+        delivered = self._spark.read.schema(_STORED_COUNTS).parquet(folders.pop(delivery))
         if not folders:
             return delivered
-        touched = broadcast_if_small(delivered.select("user_id").distinct())
-        others = self._spark.read.schema(_KEPT_EVENTS).parquet(*folders.values())
-        return delivered.union(materialize(others.join(touched, "user_id", "left_semi")))
+        others = self._spark.read.schema(_STORED_COUNTS).parquet(*folders.values())
+        touched = delivered.select("user_id").distinct()
+        if (few := inline_rows(touched)) is not None:
+            return delivered.union(others.where(F.col("user_id").isin([row.user_id for row in few])))
+        return delivered.union(others.join(broadcast_if_small(touched), "user_id", "left_semi"))
 
 
 def refresh_session_stats(spark: SparkSession, sessions: str, delivery: str, store: str) -> None:

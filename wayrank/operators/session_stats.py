@@ -12,6 +12,9 @@ from wayrank.sources.workspace import materialize
 
 MISSING = "unknown"
 
+# An event counts once more towards the size of its user for each of so many bytes of text.
+_TEXT_BYTES_PER_ROW = 128
+
 # Each statistic, with the event column that it describes.
 DISTINCT_COUNTS = {
     "unique_actions": "action",
@@ -30,6 +33,7 @@ INTENTS = {
     "review_count": ("action", REVIEW_ACTIONS),
 }
 DESCRIBED_COLUMNS = (*DISTINCT_COUNTS.values(), "secs_elapsed")
+COUNTED = ("user_id", "facet", "text", "value")
 SESSION_STATS = (
     "session_count",
     "total_secs",
@@ -48,8 +52,11 @@ def session_stats(events: DataFrame) -> DataFrame:
 
     A tie for the most common value goes to the smallest.
     """
-    stats = by_group_size(_identified(events), "user_id", _in_one_task, _spread_out)
-    return stats.fillna(MISSING, list(MODES)).selectExpr("user_id", *SESSION_STATS)
+    text_bytes = " + ".join(f"coalesce(octet_length({column}), 0)" for column in DISTINCT_COUNTS.values())
+    weight = f"1 + ({text_bytes}) div {_TEXT_BYTES_PER_ROW}"
+    return by_group_size(
+        _identified(events), "user_id", _in_one_task, lambda hot: stats_of_counts(materialize(count_values(hot))), weight
+    )
 
 
 def approx_session_stats(events: DataFrame, accuracy: int = 1_000, sketch_bits: int = 12) -> DataFrame:
@@ -108,25 +115,29 @@ def _in_one_task(events: DataFrame) -> DataFrame:
         )
     )
     runs = gathered.withColumns({f"{column}_runs": run_bounds(column) for column in DISTINCT_COUNTS.values()})
-    return runs.withColumns(
+    stats = runs.withColumns(
         {
             "median_secs": median_of_sorted("secs_elapsed"),
             **{name: F.expr(f"greatest(size({column}_runs) - 1, 0L)") for name, column in DISTINCT_COUNTS.items()},
             **{name: mode_of_sorted(column, f"{column}_runs") for name, column in MODES.items()},
         }
-    ).selectExpr("user_id", *SESSION_STATS)
+    )
+    return _finished(stats)
+
 
+def _finished(stats: DataFrame) -> DataFrame:
+    return stats.selectExpr("user_id", *SESSION_STATS).fillna(MISSING, list(MODES))
 
-def _spread_out(events: DataFrame) -> DataFrame:
-    """The same statistics for hot users. One scan counts each of their values, and all else follows."""
+
+def count_values(events: DataFrame) -> DataFrame:
+    """The ``count`` of each user's values, as ``COUNTED``. Counts of several deliveries can simply be added."""
     facets = ", ".join(f"'{column}', {column}, NULL" for column in DISTINCT_COUNTS.values())
     stacked = f"stack({len(DESCRIBED_COLUMNS)}, {facets}, 'seconds', '', secs_elapsed) AS (facet, text, value)"
-    counts = materialize(
-        events.selectExpr("user_id", stacked)
-        .where("text IS NOT NULL")
-        .groupBy("user_id", "facet", "text", "value")
-        .count()
-    )
+    return _identified(events).selectExpr("user_id", stacked).where("text IS NOT NULL").groupBy(*COUNTED).count()
+
+
+def stats_of_counts(counts: DataFrame) -> DataFrame:
+    """The statistics from stored ``count_values``, without ever gathering a user's events."""
     stats = counts.groupBy("user_id").agg(
         *exprs(
             "sum(if(facet = 'seconds', `count`, 0)) AS session_count",
@@ -147,4 +158,5 @@ def _spread_out(events: DataFrame) -> DataFrame:
     seconds = counts.where("facet = 'seconds'").select("user_id", "value", "count")
     deviation = "sqrt(sum(`count` * pow(value - mean_secs, 2)) / greatest(sum(`count`) - 1, 1)) AS std_secs"
     spread = seconds.join(stats, "user_id").groupBy("user_id").agg(F.expr(deviation))
-    return spread.join(quantiles_of_counts(seconds, "user_id", {"median_secs": 0.5}), "user_id").join(stats, "user_id")
+    medians = quantiles_of_counts(seconds, "user_id", {"median_secs": 0.5})
+    return _finished(spread.join(medians, "user_id").join(stats, "user_id"))

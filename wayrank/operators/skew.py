@@ -28,8 +28,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     the partitions of hot keys.
     """
     stored = materialize(frame)
-    size = stored.selectExpr(f"sum({' + '.join(map(_bytes_of, stored.schema))})").first()[0] or 0
-    return F.broadcast(stored) if size <= settings.BROADCAST_BYTES.get(frame.sparkSession) else stored
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame's measured size allows a broadcast."""
+    size = frame.selectExpr(f"sum({' + '.join(map(_bytes_of, frame.schema))})").first()[0] or 0
+    return size <= settings.BROADCAST_BYTES.get(frame.sparkSession)
 
 
 def _bytes_of(column: StructField) -> str:
@@ -42,14 +47,15 @@ def _bytes_of(column: StructField) -> str:
     return f"{_FIELD_BYTES}L + coalesce(octet_length({content}), 0)"
 
 
-def by_group_size(frame: DataFrame, key: str, ordinary: Step, hot: Step) -> DataFrame:
+def by_group_size(frame: DataFrame, key: str, ordinary: Step, hot: Step, weight: str = "1") -> DataFrame:
     """Apply ``ordinary`` to the groups that fit in one task and ``hot`` to the others.
 
     Both steps must compute the same per-group result; ``hot`` must do so without gathering a group.
     The key must not be null. Finding the hot keys costs one pre-aggregated pass over the key column.
+    ``weight`` says, in SQL, for how many ordinary rows a row counts.
     """
     most_rows = settings.GROUP_ROWS.get(frame.sparkSession)
-    oversized = frame.groupBy(key).count().where(f"count > {most_rows}").select(key)
+    oversized = frame.groupBy(key).agg(F.expr(f"sum({weight}) AS _rows")).where(f"_rows > {most_rows}").select(key)
     listed = inline_rows(oversized)
     if listed is None:
         hot_keys = broadcast_if_small(oversized)

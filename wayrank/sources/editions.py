@@ -41,12 +41,15 @@ class Edition:
         return f"{self.path}/{name}"
 
 
-def published(spark: SparkSession, location: str, tag: str | None = None) -> Iterator[Edition]:
-    """The complete editions at a location, newest first; only those with ``tag`` if one is given."""
+def published(
+    spark: SparkSession, location: str, tag: str | None = None, up_to: int | None = None
+) -> Iterator[Edition]:
+    """The complete editions at a location, newest first; if given, only those with ``tag`` or ``up_to`` a number."""
     for name in reversed(storage.list_names(spark, location)):
         match = _FOLDER_NAME.fullmatch(name)
         manifest = f"{location}/{name}/{MANIFEST}"
-        if match and tag in (None, match["tag"]) and storage.exists(spark, manifest):
+        wanted = match and tag in (None, match["tag"]) and (up_to is None or int(match["number"]) <= up_to)
+        if wanted and storage.exists(spark, manifest):
             details = storage.read_json(spark, manifest)
             yield Edition(f"{location}/{name}", int(match["number"]), match["tag"], details)
 

@@ -1,12 +1,12 @@
-"""A partitioned Parquet table that takes each key once, so that any write to it can be repeated."""
+"""Partitioned Parquet tables that take each key once, so that any write to them can be repeated."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayrank.operators.skew import broadcast_if_small, inline_rows
+from wayrank.operators.skew import broadcast_if_small
 from wayrank.sources import storage
 from wayrank.sources.tables import small_frame
 from wayrank.sources.workspace import materialize
@@ -14,42 +14,33 @@ from wayrank.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """Rows that arrive together with the same ``key`` must be copies.
-
-    The table itself is the memory of what has arrived: there is no horizon after which a copy would be
-    taken for new. If ``key_fixes_partition``, a key is looked for only in the partition that its row
-    belongs to. The table takes one writer at a time.
-    """
+    """The table takes one writer at a time, and rows that arrive together must differ in their ``key``."""
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
     partition: str
-    key_fixes_partition: bool = True
 
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other files are opened."""
-        touched = inline_rows(rows.select(self.partition).distinct())
-        if touched is None:
-            return self.read()
-        values = [row[0] for row in touched]
-        wanted = F.col(self.partition).isin([value for value in values if value is not None])
-        return self.read().where(wanted | F.isnull(self.partition) if None in values else wanted)
-
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Append the rows whose key the table lacks. Repeating a broken write completes it."""
-        new = rows.select(*self.schema.names).distinct()
-        if storage.exists(self.spark, self.path):
-            new = materialize(new)
-            key = F.struct(*self.key)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def insert_absent(self, rows: DataFrame, stored: DataFrame | None) -> None:
+        """Append the rows whose key is not in ``stored``, the part of the table that could hold them."""
+        new = rows.select(*self.schema.names)
+        if stored is not None:
+            new, key = materialize(new), F.struct(*self.key)
             arriving = broadcast_if_small(new.select(key.alias("_key")))
-            candidates = self.partitions_of(new) if self.key_fixes_partition else self.read()
-            known = candidates.select(key.alias("_key")).join(arriving, "_key", "left_semi")
+            known = stored.select(key.alias("_key")).join(arriving, "_key", "left_semi")
             new = new.join(known, key == F.col("_key"), "left_anti")
         new.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+
+    def insert_batch(self, rows: DataFrame, batch: str) -> None:
+        """Append a batch of a stream that has already dropped copies. Replaying a broken write completes it.
+
+        Each batch has a folder of its own, so no other batch is read or even listed.
+        """
+        own = replace(self, path=f"{self.path}/batch={batch}")
+        own.insert_absent(rows, own.read() if storage.exists(self.spark, own.path) else None)

@@ -15,18 +15,19 @@ from wayrank.sources.tables import small_frame
 class KeyedTable:
     """Each change is published as an edition that holds only the changed keys, so its cost follows its size.
 
-    Every ``snapshot_every``-th edition holds the whole table instead, which bounds what a read must merge.
-    A key may have several rows; they are replaced together.
+    Editions roll up like the digits of a counter: with a ``fan`` of 8, every 8th also takes in the 7 changes
+    before it, every 64th the 63 before it, and so on. A row is thus rewritten, and a read merges layers, only
+    in proportion to the logarithm of the number of changes. A key's rows are replaced together.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: tuple[str, ...]
-    snapshot_every: int = 32
+    fan: int = 8
 
     def read(self) -> DataFrame:
-        return self._merged([])
+        return self._merged([], since=0)
 
     def has(self, change: str) -> bool:
         """Whether the change of this name is already part of the table."""
@@ -36,23 +37,26 @@ class KeyedTable:
         """Insert or replace the keys of ``rows``, all or nothing. A repeated change does nothing."""
         if self.has(change):
             return
-        rows = rows.select(*self.schema.names)
         with editions.publishing(self.spark, self.location, change) as edition:
-            edition.manifest["snapshot"] = whole = (edition.number - 1) % self.snapshot_every == 0
-            (self._merged([rows]) if whole else rows).write.parquet(edition.part("rows"))
-
-    def _merged(self, pending: list[DataFrame]) -> DataFrame:
-        """The newest rows of every key, among ``pending`` and the editions since the last snapshot."""
-        layers = list(pending)
-        for edition in editions.published(self.spark, self.location):
-            layers.append(self.spark.read.schema(self.schema).parquet(edition.part("rows")))
-            if edition.manifest["snapshot"]:
+            covers = 1
+            while edition.number % (covers * self.fan) == 0:
+                covers *= self.fan
+            edition.manifest["since"] = since = edition.number - covers
+            self._merged([rows.select(*self.schema.names)], since).write.parquet(edition.part("rows"))
+
+    def _merged(self, pending: list[DataFrame], since: int) -> DataFrame:
+        """The newest rows of every key, among ``pending`` and the changes after edition number ``since``."""
+        layers, up_to = list(pending), None
+        while (edition := next(editions.published(self.spark, self.location, up_to=up_to), None)) is not None:
+            if edition.number <= since:
                 break
-        *changes, snapshot = layers or [small_frame(self.spark, [], self.schema)]
+            layers.append(self.spark.read.schema(self.schema).parquet(edition.part("rows")))
+            up_to = edition.manifest["since"]
+        *changes, oldest = layers or [small_frame(self.spark, [], self.schema)]
         if not changes:
-            return snapshot
+            return oldest
 
         changed = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))
         recency = F.rank().over(Window.partitionBy(*self.key).orderBy("_age"))
         newest = changed.withColumn("_recency", recency).where("_recency = 1").drop("_age", "_recency")
-        return newest.unionByName(snapshot.join(changed.select(*self.key), list(self.key), "left_anti"))
+        return newest.unionByName(oldest.join(changed.select(*self.key), list(self.key), "left_anti"))

@@ -6,8 +6,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from wayrank.errors import DataQualityError
 from wayrank.schemas import PREDICTION_LOG, REQUEST_FIELDS
+from wayrank.sources import storage
 from wayrank.sources.insert_only import InsertOnlyTable
-from wayrank.sources.workspace import materialize
+from wayrank.sources.workspace import materialize, releasing_checkpoints
 
 _SCHEMA = StructType([*PREDICTION_LOG.schema, StructField("log_date", DateType())])
 
@@ -21,10 +22,15 @@ _INCOMPLETE = " OR ".join(
 
 
 class PredictionLog:
-    """An append-only log in which each ``log_id`` stands once."""
+    """An append-only log in which each ``log_id`` stands once.
+
+    Before each append, the range of its ids is noted per day and length of id. A later append looks for its
+    ids only in the days whose ranges they touch. Ids that count up thus never lead back into old days.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = InsertOnlyTable(spark, path, _SCHEMA, ("log_id",), "log_date", key_fixes_partition=False)
+        self._spark, self._path, self._ranges = spark, path, f"{path}/_index/ranges"
+        self._table = InsertOnlyTable(spark, path, _SCHEMA, ("log_id",), "log_date")
 
     def read(self) -> DataFrame:
         """All entries. A filter on ``log_date`` reads only those days."""
@@ -32,8 +38,29 @@ class PredictionLog:
 
     def append(self, entries: DataFrame) -> None:
         """Add the entries that the log lacks. If any has a null input or prediction field, add none."""
-        entries = materialize(entries.withColumn("log_date", F.expr("date(created_at)")))
-        incomplete = entries.where(_INCOMPLETE).select("log_id").first()
-        if incomplete:
-            raise DataQualityError(f"log entry {incomplete.log_id} has a null field")
-        self._table.insert_absent(entries)
+        with releasing_checkpoints():
+            entries = materialize(entries.withColumn("log_date", F.expr("date(created_at)")).distinct())
+            incomplete = entries.where(_INCOMPLETE).select("log_id").first()
+            if incomplete:
+                raise DataQualityError(f"log entry {incomplete.log_id} has a null field")
+            stored = self.days_that_may_hold(entries)
+            _id_ranges(entries).write.mode("append").parquet(self._ranges)
+            self._table.insert_absent(entries, stored)
+
+    def days_that_may_hold(self, entries: DataFrame) -> DataFrame | None:
+        """The stored entries of the days in which these ids could stand; None if there is no such day."""
+        if not storage.exists(self._spark, self._path):
+            return None
+        if not storage.exists(self._spark, f"{self._ranges}/_SUCCESS"):
+            _id_ranges(self.read()).write.mode("append").parquet(self._ranges)
+        arriving = entries.groupBy(F.length("log_id").alias("width"))
+        arriving = arriving.agg(F.min("log_id").alias("first"), F.max("log_id").alias("last"))
+        touched = self._spark.read.parquet(self._ranges).join(arriving, "width").where("low <= last AND high >= first")
+        days = (f"{self._path}/log_date={day}" for (day,) in touched.select("log_date").distinct().collect())
+        folders = [folder for folder in days if storage.exists(self._spark, folder)]
+        return self._spark.read.schema(_SCHEMA).option("basePath", self._path).parquet(*folders) if folders else None
+
+
+def _id_ranges(entries: DataFrame) -> DataFrame:
+    groups = entries.groupBy("log_date", F.length("log_id").alias("width"))
+    return groups.agg(F.min("log_id").alias("low"), F.max("log_id").alias("high"))

@@ -1,7 +1,5 @@
 """Streams over the clickstream: distinct events, per-user activity and live rankings."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +10,7 @@ from wayrank.models.serving import load_ranker
 from wayrank.operators.events import EVENT_COLUMNS, add_event_time, fill_missing
 from wayrank.operators.ranking import unfold
 from wayrank.operators.session_stats import activity_totals
-from wayrank.operators.skew import broadcast_if_small
-from wayrank.plans.serving_inputs import account_fields, add_activity, serving_age_median
+from wayrank.plans.serving_inputs import account_fields, serving_age_median
 from wayrank.schemas import (
     DOUBLE,
     LONG,
@@ -54,9 +51,11 @@ def read_rankings(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_clean_events(spark: SparkSession, sessions: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Fill arriving events and store each distinct one once."""
-    events = add_event_time(fill_missing(read_stream(spark, sessions, SESSION_EVENTS, pace).drop("seq")))
-    dated = events.withColumn("week", F.expr("trunc(date(event_time), 'week')"))
-    return start(dated, output, lambda batch, _: event_table(batch.sparkSession, output).insert_absent(batch), pace)
+    filled = fill_missing(read_stream(spark, sessions, SESSION_FILES, pace))
+    # The state store compares bytes, so negative zero must first become zero.
+    unseen = filled.withColumn("secs_elapsed", F.col("secs_elapsed") + 0.0).dropDuplicates()
+    dated = add_event_time(unseen).withColumn("week", F.expr("trunc(date(event_time), 'week')"))
+    return start(dated, output, event_table(spark, output).insert_batch, pace)
 
 
 def stream_user_activity(spark: SparkSession, sessions: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -79,24 +78,20 @@ def stream_user_rankings(
 ) -> StreamingQuery:
     """Rank destinations for ``users`` from signup on, and refresh a ranking whenever its user clicks.
 
-    Users who have no stored ranking get one at the start, so a restart picks up new signups.
+    Accounts arrive as a stream too, and wait in the state beside their activity. So a batch ranks the users
+    that it touches without looking any account up, and it doesn't matter which of the two comes first.
     """
     ranker = load_ranker(spark, model)
     age_median = serving_age_median(read_parquet(spark, train_users, TRAIN_USERS))
-    accounts = account_fields(read_parquet(spark, users, TEST_USERS), age_median)
-    activity, rankings = activity_table(spark, output), _ranking_table(spark, output)
-
-    unranked = accounts.join(rankings.read().select("id"), "id", "left_anti")
-    if not unranked.isEmpty():
-        rankings.upsert(ranker.rank(add_activity(unranked, activity.read())), f"signups-{uuid.uuid4().hex}")
+    signups = read_stream(spark, users, TEST_USERS, pace).select(*read_parquet(spark, users, TEST_USERS).columns)
+    accounts = account_fields(signups, age_median).select(F.col("id").alias("user_id"), F.struct("*").alias("account"))
+    arrivals = read_stream(spark, sessions, SESSION_EVENTS, pace).unionByName(accounts, allowMissingColumns=True)
 
     def refresh(changed: DataFrame, batch: str) -> None:
-        changed = materialize(changed)
-        activity.upsert(changed, batch)
-        totals = broadcast_if_small(changed.selectExpr("user_id AS id", "total_actions", "total_time"))
-        rankings.upsert(ranker.rank(accounts.join(totals, "id")), batch)
+        known = materialize(changed.where("account IS NOT NULL").select("account.*", "total_actions", "total_time"))
+        _ranking_table(spark, output).upsert(ranker.rank(known), batch)
 
-    return start(_running_activity(spark, sessions, pace), output, refresh, pace)
+    return start(activity_totals(arrivals, F.max("account").alias("account")), output, refresh, pace)
 
 
 def _ranking_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType, DateType
 from wayrank.models.serving import load_ranker
 from wayrank.operators.rate_limit import SERVICE_QUOTA, Quota, attributable, window_counts
 from wayrank.operators.requests import parse_requests
-from wayrank.operators.skew import broadcast_if_small
 from wayrank.plans.responses import answer, rejections
 from wayrank.schemas import LONG, PREDICT_REQUESTS, RANKING, REQUEST_FIELDS, TEXT, TIME, struct
 from wayrank.session import side_by_side
@@ -28,7 +27,6 @@ _RESPONSES = struct(
     day=DateType(),
 )
 _REJECTIONS = struct(request_id=LONG, received_at=TIME, body=TEXT, errors=ArrayType(TEXT), day=DateType())
-_HITS = struct(request_id=LONG, ip_address=TEXT, received_at=TIME, window_start=TIME, day=DateType())
 _WINDOWS = struct(ip_address=TEXT, window_start=TIME, window_end=TIME, requests=LONG, excess=LONG)
 _WINDOW_KEY = ("ip_address", "window_start")
 
@@ -53,38 +51,28 @@ def stream_score_requests(
     """Validate, score and log arriving requests, each exactly once. The model is loaded once, here."""
     ranker = load_ranker(spark, model)
 
-    def log(batch: DataFrame, _: str) -> None:
-        parsed = materialize(parse_requests(batch.distinct()))
+    def log(unseen: DataFrame, batch: str) -> None:
+        parsed = materialize(parse_requests(unseen))
         answered = answer(parsed, ranker).withColumn("day", F.expr("date(created_at)"))
         rejected = rejections(parsed).withColumn("day", F.expr("date(received_at)"))
         side_by_side(
             spark,
             [
-                lambda: response_table(spark, output).insert_absent(answered),
-                lambda: quarantine_table(spark, output).insert_absent(rejected),
+                lambda: response_table(spark, output).insert_batch(answered, batch),
+                lambda: quarantine_table(spark, output).insert_batch(rejected, batch),
             ],
         )
 
-    return start(read_stream(spark, requests, PREDICT_REQUESTS, pace), output, log, pace)
+    return start(read_stream(spark, requests, PREDICT_REQUESTS, pace).dropDuplicates(["request_id"]), output, log, pace)
 
 
 def stream_quota_windows(
     spark: SparkSession, requests: str, output: str, pace: Pace = CATCH_UP, quota: Quota = SERVICE_QUOTA
 ) -> StreamingQuery:
-    """Keep the number of requests per address and clock-aligned window current.
-
-    The windows that a batch touches are recounted from the distinct requests seen so far, so neither a
-    copy of a request nor a replayed batch can count twice.
-    """
-    seen = InsertOnlyTable(spark, f"{output}/seen", _HITS, ("request_id",), "day")
-
-    def recount(hits: DataFrame, batch: str) -> None:
-        hits = materialize(hits)
-        seen.insert_absent(hits)
-        touched = broadcast_if_small(hits.select(*_WINDOW_KEY).distinct())
-        members = seen.partitions_of(hits).join(touched, list(_WINDOW_KEY), "left_semi")
-        window_table(spark, output).upsert(window_counts(members, quota), batch)
-
-    placed = {"window_start": quota.clock_window("received_at"), "day": F.to_date(quota.clock_window("received_at"))}
-    hits = attributable(read_stream(spark, requests, PREDICT_REQUESTS, pace)).withColumns(placed)
-    return start(hits, output, recount, pace)
+    """Keep the number of distinct requests per address and clock-aligned window current."""
+
+    def store(changed: DataFrame, batch: str) -> None:
+        window_table(spark, output).upsert(materialize(changed), batch)
+
+    hits = attributable(read_stream(spark, requests, PREDICT_REQUESTS, pace)).dropDuplicates(["request_id"])
+    return start(window_counts(hits, quota), output, store, pace)

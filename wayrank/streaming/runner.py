@@ -1,7 +1,8 @@
 """Starting file streams whose batches are applied to stored tables.
 
-No stream uses a watermark, because data may be late without bound and must still count. Spark replays the
-last batch after a stop, and every table write here is safe to repeat.
+No stream uses a watermark, because data may be late without bound and must still count. What a stream must
+remember lies in Spark's state store, so a batch reads none of the output of earlier ones. Spark replays the last
+batch after a stop, and every table write here is safe to repeat.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayrank.schemas import Table
 from wayrank.sources import storage
+from wayrank.sources.workspace import releasing_checkpoints
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,10 +45,15 @@ def start(stream: DataFrame, output: str, apply: Callable[[DataFrame, str], None
     Progress is kept under ``output``. Unless the session chose a state store, keyed state is kept on disk.
     It advances only if ``apply`` reads all rows, even those of a replayed batch.
     """
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        with releasing_checkpoints():
+            apply(rows, f"batch-{batch_id}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: apply(rows, f"batch-{batch_id}"))
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
     )
