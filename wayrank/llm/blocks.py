@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wayrank.llm.arrays import from_cells, reuse_freed_memory, run_starts, to_cells
 from wayrank.llm.documents import parts_for, texts_of
+from wayrank.operators.skew import broadcast_if_small
 from wayrank.sources.workspace import materialize
 
 BLOCK_BYTES = 6 << 20
@@ -87,7 +88,7 @@ class Blocks:
         digests = materialize(rows.select("doc_id", "stamp", digest, size))
         self.count = parts_for(docs.sparkSession, digests.agg(F.sum("size")).first()[0], block_bytes)
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-        copies = digests.join(firsts.where("copies > 1"), "digest").where("doc_id > original")
+        copies = digests.join(broadcast_if_small(firsts.where("copies > 1")), "digest").where("doc_id > original")
         marked = rows.unionByName(copies.select("doc_id", "stamp"), allowMissingColumns=True)
         self._rows = marked.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.llm.documents import settle
+from wayrank.operators.skew import broadcast_if_small
 
 TASK_EDGES = 500_000
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the ids in a column by their components."""
-    joined = frame.join(components.toDF(column, "_component"), column, "left")
+    joined = frame.join(broadcast_if_small(components.toDF(column, "_component")), column, "left")
     return joined.withColumn(column, F.coalesce("_component", column)).select(*frame.columns)
 
 
