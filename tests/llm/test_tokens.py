@@ -64,7 +64,8 @@ def test_a_tokenizer_with_other_boundaries_gets_whole_texts(byte_tokenizer, tmp_
 
 @pytest.mark.parametrize("corpus", [odd_corpus, list])
 def test_token_counts(spark, byte_tokenizer, corpus):
-    counted, encode = count_tokens(documents(spark, corpus()), byte_tokenizer, 9_000), whole_text_encoder(byte_tokenizer)
+    counted = count_tokens(documents(spark, corpus()), byte_tokenizer, batch_bytes=9_000)
+    encode = whole_text_encoder(byte_tokenizer)
     expected = [(row["doc_id"], len(row["text"].encode()), len(encode(row["text"]))) for row in named(corpus())]
     assert sorted(map(tuple, counted.collect())) == sorted(expected)
     assert "Exchange" not in physical_plan(counted)

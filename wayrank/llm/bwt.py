@@ -172,7 +172,8 @@ class _NextRound:
         found = [np.concatenate(parts) for parts in zip(*self._found)]
         order = np.argsort(found[0], kind="stable")
         symbol, rank, common, string = (values[order] for values in found)
-        rows = self._empty_suffixes + np.r_[: len(beginning), len(beginning) + bounds_of(self._seen).take(symbol) + rank]
+        among_others = bounds_of(self._seen).take(symbol) + rank
+        rows = self._empty_suffixes + np.r_[: len(beginning), len(beginning) + among_others]
         string, common = np.r_[beginning, string], np.r_[np.zeros(len(beginning), np.int16), common]
         inserted = np.flatnonzero(string >= 0)
         return _Changes(rows[inserted], string[inserted], rows, common)

@@ -25,7 +25,9 @@ from wayrank.sources.workspace import materialize
 
 BLOCK_TOKENS = 2 << 20
 
-_PIECES = "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 
 # Quanta and deficits are whole multiples of one token divided by 2 to this power, which keeps them exact.
 _FRACTION_BITS = 16

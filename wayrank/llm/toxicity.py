@@ -103,7 +103,8 @@ class ToxicityModel:
             [self.doc_ids[found], similarity, self.toxic[found], seats], ["doc_id", "similarity", "toxic", "votes"]
         )
         evidence = pa.ListArray.from_arrays(bounds_of(np.bincount(voter, minlength=len(vectors))).astype("i4"), voters)
-        return pa.StructArray.from_arrays([_sigmoid(self.slope * vote + self.intercept), evidence], ["score", "evidence"])
+        score = _sigmoid(self.slope * vote + self.intercept)
+        return pa.StructArray.from_arrays([score, evidence], ["score", "evidence"])
 
 
 def fit_toxicity(
