@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame_of, records
+from tests.support import by_key, frame_of, physical_plan, records
 from wayrank import settings
 from wayrank.domain import LABEL
 from wayrank.errors import DataQualityError, MissingInputError
@@ -122,3 +122,31 @@ def test_histogram_of_one_value_or_none(users):
 def test_others_are_listed_even_when_nobody_is_labelled(users):
     nobody = users.withColumn("label", F.col(LABEL)).where("label = 'none of these'")
     assert records(top_shares(nobody)) == [{"place": 6, "label": "Others", "users": 0, "share": None}]
+
+
+def test_only_the_wanted_users_events_are_shuffled_and_recency_still_counts_everyone(spark, users, tmp_path):
+    times = {"a": "2014-01-01 00:00:00", "stranger": "2014-01-01 00:01:00"}
+    clicks = [{"seq": n, "user_id": user, "action": "x", "timestamp": times[user]} for n, user in enumerate(times)]
+    frame_of(spark, SESSION_EVENTS, clicks).write.parquet(str(tmp_path / "events"))
+    events = spark.read.parquet(str(tmp_path / "events"))
+    table = fit_features(users, events)[0].transform(users.where("id = 'a'"), events)
+    plan = physical_plan(table)
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning(user_id")
+    assert column(table, "recency_gap") == [60]
+
+
+def test_a_lenient_transform_skips_absent_optional_columns_with_a_warning(spark, users, caplog):
+    events = frame_of(spark, SESSION_EVENTS, [{"seq": 1, "user_id": "a", "action": "x"}])
+    state, table = fit_features(users, events)
+    delivery = users.drop("language"), events.drop("action_type")
+    with pytest.raises(DataQualityError, match="language"):
+        state.transform(*delivery)
+    kept = table.drop("language", "unique_action_types")
+    assert by_key(state.transform(*delivery, lenient=True), "id") == by_key(kept, "id")
+    assert "column language" in caplog.text and "column action_type" in caplog.text
+    with pytest.raises(DataQualityError, match="gender"):
+        state.transform(users.drop("gender"), events, lenient=True)
+
+
+def test_narrowed_counts_stop_at_the_largest_integer(spark):
+    assert narrow_types(spark.sql("SELECT 3000000000L AS total_actions")).first() == (2**31 - 1,)

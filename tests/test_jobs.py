@@ -13,12 +13,13 @@ from tests.support import assert_same_rows, by_key, mean_gain, records, write_ro
 from wayrank.cli import JOBS, build_parser, main
 from wayrank.domain import LABEL
 from wayrank.errors import DataQualityError, MissingInputError
-from wayrank.jobs import features, scoring, training
+from wayrank.jobs import features, lifecycle, scoring, training
 from wayrank.jobs.refresh import SessionStatsStore
 from wayrank.models.boosting import BoostedTrees
 from wayrank.models.forest import RandomForest
 from wayrank.models.histograms import TreeSettings
 from wayrank.models.logistic import Logistic
+from wayrank.models.registry import Registry
 from wayrank.models.serving import load_ranker
 from wayrank.operators.session_stats import session_stats
 from wayrank.schemas import TRAIN_USERS
@@ -172,3 +173,30 @@ def test_command_line_runs_jobs_and_reports_failures(spark, table, small_data_di
 
 def test_every_job_has_a_command():
     assert all(job.__name__.replace("_", "-") in build_parser().format_help() for job in JOBS)
+
+
+def test_the_best_version_is_promoted_and_earlier_ones_can_be_put_back(spark, raw_inputs, tmp_path):
+    (train, test, events), registry, output = raw_inputs, str(tmp_path / "registry"), str(tmp_path / "out")
+    with pytest.raises(MissingInputError, match="production"):
+        lifecycle.rank_new_users(spark, registry, test, events, output)
+    learners = {"boosted": SHALLOW, "forest": RandomForest(trees=4, max_depth=3, trees_per_grove=2)}
+    report = lifecycle.train_and_promote(spark, train, events, registry, output, learners).manifest
+    best = Registry(spark, registry).load().record
+    assert best["model"] == report["champion"] and best["macro_f1"] == max(report["macro_f1"].values())
+    assert best["confusion_matrix"] and "balanced" in best["settings"]
+
+    (other,) = set(learners) - {best["model"]}
+    Registry(spark, registry).promote(report["versions"][other])
+    ranked = spark.read.parquet(lifecycle.rank_new_users(spark, registry, test, events, output).part("rankings"))
+    assert ranked.groupBy("model").count().collect() == [(other, 5 * spark.read.parquet(test).count())]
+
+
+def test_a_wide_model_answers_requests_from_its_bundle_alone(spark, table, tmp_path):
+    users, bundle = tmp_path / "users.parquet", str(tmp_path / "bundle")
+    shutil.copy(table("train_users"), users)
+    saved = training.train_wide_model(spark, str(users), table("session_events"), bundle, SHALLOW).manifest
+    assert len(saved["inputs"]) == 13 and saved["fills"]["language"]
+    users.unlink()
+    answered = scoring.score_requests(spark, table("predict_requests"), bundle, str(tmp_path / "out"))
+    responses, rejected = (spark.read.parquet(answered.part(name)).count() for name in ("responses", "quarantine"))
+    assert responses == 5 * (spark.read.parquet(table("predict_requests")).distinct().count() - rejected)

@@ -55,6 +55,7 @@ STATEMENTS = {
     profiles.destination_shares: profiles_sql.DESTINATION_SHARES,
     profiles.age_histogram: profiles_sql.AGE_HISTOGRAM,
     profiles.numeric_describe: profiles_sql.NUMERIC_DESCRIPTION,
+    profiles.feature_drift: features_sql.FEATURE_DRIFT,
     resampling.class_balance: resampling_sql.CLASS_BALANCE,
     resampling.balanced_class_weights: resampling_sql.BALANCED_WEIGHTS,
     evaluation.top_k_classes: evaluation_sql.TOP_CLASSES,
@@ -76,6 +77,7 @@ STATEMENTS = {
     service.recent_predictions: service_sql.RECENT_PREDICTIONS,
     service.prediction_cards: service_sql.PREDICTION_CARDS,
     service.daily_top_picks: service_sql.DAILY_TOP_PICKS,
+    service.model_change_report: service_sql.MODEL_CHANGES,
     service.rate_limit_decisions: service_sql.RATE_LIMIT_DECISIONS,
     streams.stream_score_requests: streams_sql.RESPONSES,
     streams.request_quota_windows: streams_sql.QUOTA_WINDOWS,
@@ -97,6 +99,7 @@ SIZE_DEPENDENT = (
     clickstream.action_count_vectors,
     profiles.check_input_files,
     profiles.numeric_describe,
+    profiles.feature_drift,
     resampling.balanced_class_weights,
     service.rate_limit_decisions,
     service.append_prediction_log,

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayrank.errors import WayrankError
-from wayrank.jobs import features, ingest, refresh, scoring, training
+from wayrank.jobs import features, ingest, lifecycle, refresh, scoring, training
 from wayrank.models.boosting import BoostedTrees
 from wayrank.queries import catalog
 from wayrank.session import build_session
@@ -29,6 +29,7 @@ def show_current(spark: SparkSession, location: str) -> Edition:
 JOBS = (
     ingest.ingest_users,
     ingest.ingest_sessions,
+    ingest.ingest_event_folders,
     features.build_features,
     features.build_features_from_files,
     features.transform_users,
@@ -37,6 +38,9 @@ JOBS = (
     training.train_and_submit,
     training.compare_models_and_submit,
     training.train_serving_model,
+    training.train_wide_model,
+    lifecycle.train_and_promote,
+    lifecycle.rank_new_users,
     scoring.validate_requests,
     scoring.score_requests,
     scoring.log_requests,
@@ -50,6 +54,12 @@ JOBS = (
     show_current,
 )
 
+_SWITCHES = {
+    "strict": "fail instead of setting anything aside",
+    "lenient": "leave out the features of optional columns that were not delivered",
+    "timed": "train one model after the other, and report how long each took",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayrank", description="Rank new users' likely travel destinations.")
@@ -86,8 +96,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("query", choices=sorted(catalog.named_queries()), metavar="query", help="%(choices)s")
         elif parameter.annotation is str:
             command.add_argument(f"--{_dashed(name)}", required=True)
-        elif name == "strict":
-            command.add_argument("--strict", action="store_true", help="fail instead of setting anything aside")
+        elif name in _SWITCHES:
+            command.add_argument(f"--{name}", action="store_true", help=_SWITCHES[name])
         elif name in ("learner", "learners"):
             command.add_argument("--rounds", type=int, help="boosting rounds, if not the preset's")
         elif name == "pace":

@@ -30,5 +30,7 @@ LOGISTIC = Logistic()
 
 # Trained on oversampled rows, which need no weights.
 OVERSAMPLED = {"boosted": BOOSTED, "boosted_deep": BOOSTED_DEEP}
+CONTENDERS = {"boosted": BOOSTED, "forest": FOREST}
+
 BOOSTERS = {"boosted": BOOSTED, "boosted_balanced": BOOSTED_BALANCED}
 CANDIDATES = {**BOOSTERS, "forest": FOREST, "logistic": LOGISTIC}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayrank.functions.sql import exprs
 from wayrank.operators.events import UNKNOWN, add_event_time, drop_resent, fill_missing
 from wayrank.operators.quality import require_columns
-from wayrank.operators.skew import aggregate_per_key
+from wayrank.operators.skew import aggregate_per_key, is_small
 from wayrank.schemas import SESSION_EVENTS
 from wayrank.sources.workspace import materialize
 
@@ -88,6 +88,20 @@ def behaviour_features(events: DataFrame, deduplicate: bool = True, as_of: datet
     return _select(features if timed else features.fillna(0.0, list(_PACE)), events, BEHAVIOUR_FEATURES)
 
 
+def behaviour_of(users: DataFrame, events: DataFrame) -> DataFrame:
+    """``behaviour_features`` of at least the users with these ids; recency still counts everyone's events.
+
+    If the ids can be broadcast, other users' events are dropped before the shuffle. If they cannot, the join
+    would itself shuffle every event, and nothing would be saved.
+    """
+    require_columns(events, SESSION_EVENTS.required, "events")
+    wanted = users.selectExpr("id AS user_id")
+    if not is_small(wanted):
+        return behaviour_features(events)
+    latest = add_event_time(events).selectExpr("max(event_time)").first()[0]
+    return behaviour_features(fill_missing(events).join(F.broadcast(wanted), "user_id", "left_semi"), as_of=latest)
+
+
 def _per_user(events: DataFrame, deduplicate: bool, totals) -> DataFrame:
     require_columns(events, SESSION_EVENTS.required, "events")
     stand_ins = {name: F.lit(value) for name, (value, _) in _OPTIONAL.items() if name not in events.columns}

@@ -118,6 +118,11 @@ def approx_describe(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def table_summary(table: DataFrame) -> DataFrame:
     """One row per column of a feature table: its type and role, the row count and its numeric range."""
+    return table.selectExpr(f"{summary_aggregate(table)} AS described").selectExpr("inline(described)")
+
+
+def summary_aggregate(table: DataFrame) -> str:
+    """SQL for the rows of ``table_summary`` as one array, so that they can share a scan with other aggregates."""
     numeric = set(numeric_columns(table))
     roles = {"id": "key", LABEL: "label", **dict.fromkeys(LEAKAGE_COLUMNS, "leakage")}
 
@@ -129,7 +134,7 @@ def table_summary(table: DataFrame) -> DataFrame:
         )
 
     columns = ", ".join(described(position, *column) for position, column in enumerate(table.dtypes, 1))
-    return table.selectExpr(f"array({columns}) AS described").selectExpr("inline(described)")
+    return f"array({columns})"
 
 
 def session_coverage(users: DataFrame, events: DataFrame) -> DataFrame:

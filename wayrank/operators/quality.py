@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from wayrank.domain import LABEL, LEAKAGE_COLUMNS
@@ -35,27 +35,33 @@ def gate_checks(table: DataFrame) -> DataFrame:
     ``violations`` counts columns that leak the label, missing cells, rows that repeat an id, and labels
     that are no longer text.
     """
-    leaking = len(set(LEAKAGE_COLUMNS) & set(table.columns))
-    encoded_label = LABEL in table.columns and not isinstance(table.schema[LABEL].dataType, StringType)
-    missing_in_row = " + ".join(f"int({is_missing(column)})" for column in table.schema)
-    measured = table.selectExpr(
-        "count(*) AS row_count",
-        f"coalesce(sum({missing_in_row}), 0) AS missing_cells",
-        "count(DISTINCT id) AS ids",
-    )
-    checks = f"""stack(4,
-        'no_leakage', {leaking}L,
-        'no_nulls', missing_cells,
-        'unique_id', row_count - ids,
-        'label_is_text', {int(encoded_label)}L
-    ) AS (check_name, violations)"""
-    return measured.selectExpr("row_count", checks).selectExpr(
+    checks = table.selectExpr("count(*) AS row_count", f"{gate_aggregate(table)} AS checks")
+    return checks.selectExpr("row_count", "inline(checks)").selectExpr(
         "check_name", "row_count", "violations", "violations = 0 AS passed"
     )
 
 
-def enforce_gate(table: DataFrame, subject: str) -> None:
-    """The strict form of ``gate_checks``: fail, naming every violated check."""
-    failed = {check.check_name: check.violations for check in gate_checks(table).collect() if not check.passed}
+def gate_aggregate(table: DataFrame) -> str:
+    """SQL for each check's name and violations as one array, which can share a scan with other aggregates."""
+    encoded_label = LABEL in table.columns and not isinstance(table.schema[LABEL].dataType, StringType)
+    missing_in_row = " + ".join(f"int({is_missing(column)})" for column in table.schema)
+    violations = {
+        "no_leakage": len(set(LEAKAGE_COLUMNS) & set(table.columns)),
+        "no_nulls": f"coalesce(sum({missing_in_row}), 0)",
+        "unique_id": "count(*) - count(DISTINCT id)",
+        "label_is_text": int(encoded_label),
+    }
+    checks = (f"struct('{name}' AS check_name, bigint({count}) AS violations)" for name, count in violations.items())
+    return f"array({', '.join(checks)})"
+
+
+def raise_if_violated(checks: Iterable[Row], subject: str) -> None:
+    """Fail, naming every violated check."""
+    failed = {check.check_name: check.violations for check in checks if check.violations}
     if failed:
         raise DataQualityError(f"{subject}: violations of {failed}")
+
+
+def enforce_gate(table: DataFrame, subject: str) -> None:
+    """The strict form of ``gate_checks``."""
+    raise_if_violated(gate_checks(table).collect(), subject)

@@ -54,9 +54,7 @@ def session_stats(events: DataFrame) -> DataFrame:
     """
     text_bytes = " + ".join(f"coalesce(octet_length({column}), 0)" for column in DISTINCT_COUNTS.values())
     weight = f"1 + ({text_bytes}) div {_TEXT_BYTES_PER_ROW}"
-    return by_group_size(
-        _identified(events), "user_id", _in_one_task, lambda hot: stats_of_counts(materialize(count_values(hot))), weight
-    )
+    return by_group_size(_identified(events), "user_id", _in_one_task, _spread_out, weight)
 
 
 def approx_session_stats(events: DataFrame, accuracy: int = 1_000, sketch_bits: int = 12) -> DataFrame:
@@ -125,6 +123,11 @@ def _in_one_task(events: DataFrame) -> DataFrame:
     return _finished(stats)
 
 
+def _spread_out(events: DataFrame) -> DataFrame:
+    """The same statistics for hot users. One scan counts each of their values, and all else follows."""
+    return stats_of_counts(materialize(count_values(events)))
+
+
 def _finished(stats: DataFrame) -> DataFrame:
     return stats.selectExpr("user_id", *SESSION_STATS).fillna(MISSING, list(MODES))
 

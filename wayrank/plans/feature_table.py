@@ -1,23 +1,34 @@
 """The feature table: one encoded, null-free row per user, and the state that reproduces it for new users."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayrank.domain import LABEL, USER_CATEGORIES
 from wayrank.errors import DataQualityError
-from wayrank.operators.behaviour import BEHAVIOUR_FEATURES, DAY_PARTS, FAVOURITES, SPAN, VOLUME, behaviour_features
+from wayrank.operators.behaviour import (
+    BEHAVIOUR_FEATURES,
+    DAY_PARTS,
+    FAVOURITES,
+    SPAN,
+    VOLUME,
+    behaviour_features,
+    behaviour_of,
+)
 from wayrank.operators.encoding import UNSEEN_CODE, UNSEEN_SHARE, Encoder, fit_frequency, fit_ordinal
 from wayrank.operators.profiling import numeric_columns
 from wayrank.operators.quality import require_columns
 from wayrank.operators.users import DEFAULT_DATE_PARTS, clean_users, median_age
-from wayrank.schemas import DOUBLE, INT, LONG, TEXT, TRAIN_USERS, Table, struct
+from wayrank.schemas import DOUBLE, INT, LONG, SESSION_EVENTS, TEST_USERS, TEXT, TRAIN_USERS, Table, struct
 from wayrank.session import side_by_side
 from wayrank.sources import editions, storage
 from wayrank.sources.tables import small_frame
 from wayrank.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Stands for the session texts of a user without events, and for an unknown label.
 ABSENT = "None"
 
@@ -48,9 +59,22 @@ class FeatureState:
         if LABEL in (*self.ordinal.columns, *self.frequency.columns):
             raise DataQualityError(f"the fitted state holds an encoder for the label {LABEL}")
 
-    def transform(self, users: DataFrame, events: DataFrame) -> DataFrame:
-        """The feature table of any users. Nothing is learned from them."""
-        return self.encode(attach_behaviour(clean_users(users, self.age_median), behaviour_features(events)))
+    def transform(self, users: DataFrame, events: DataFrame, lenient: bool = False) -> DataFrame:
+        """The feature table of any users. Nothing is learned from them.
+
+        It fails if a fitted feature lacks its input column. With ``lenient``, such features are left out
+        with a warning, and only the required columns must be there.
+        """
+        require_columns(users, TRAIN_USERS.required, "users")
+        cleaned = clean_users(users, self.age_median)
+        joined = attach_behaviour(cleaned, behaviour_of(cleaned, events))
+        if not lenient:
+            return self.encode(joined)
+        for name in sorted({*TEST_USERS.schema.names, *SESSION_EVENTS.optional} - {*users.columns, *events.columns}):
+            log.warning("the delivery lacks the column %s, which is skipped", name)
+        for name in sorted(set(self.features) - set(joined.columns)):
+            log.warning("the feature %s is left out", name)
+        return replace(self, features=tuple(name for name in self.features if name in joined.columns)).encode(joined)
 
     def encode(self, joined: DataFrame) -> DataFrame:
         """Encode cleaned users with their behaviour attached, and fill whatever is still missing."""
@@ -127,15 +151,23 @@ def fit_features(users: DataFrame, events: DataFrame) -> tuple[FeatureState, Dat
     return state, state.encode(joined)
 
 
+def model_inputs(table: DataFrame) -> Column:
+    """``features``: all numeric columns of a feature table, by name, as floats."""
+    inputs = ", ".join(f"float(coalesce(`{name}`, 0))" for name in sorted(numeric_columns(table)))
+    return F.expr(f"array({inputs}) AS features")
+
+
 def training_points(table: DataFrame) -> DataFrame:
-    """``id``, ``label`` and ``features`` of the labelled users: all numeric columns by name, as floats."""
+    """``id``, ``label`` and ``features`` of the labelled users."""
     require_columns(table, [LABEL], FEATURE_TABLE.name)
-    inputs = ", ".join(f"float(coalesce(`{name}`, 0))" for name in sorted(numeric_columns(table)))
-    return table.where(f"{LABEL} <> '{ABSENT}'").selectExpr("id", f"{LABEL} AS label", f"array({inputs}) AS features")
+    return table.where(f"{LABEL} <> '{ABSENT}'").select("id", F.col(LABEL).alias("label"), model_inputs(table))
 
 
 def narrow_types(table: DataFrame) -> DataFrame:
-    """Halve the width of the behaviour features, for consumers that load the table into memory."""
-    narrower = {"double": "float", "bigint": "int"}
+    """Halve the width of the behaviour features, for consumers that load the table into memory.
+
+    A count that doesn't fit into 32 bits becomes the largest one that does.
+    """
+    narrower = {"double": "float({})", "bigint": f"int(least({{}}, {2**31 - 1}))"}
     wide = {name: kind for name, kind in table.dtypes if name in BEHAVIOUR_FEATURES and kind in narrower}
-    return table.withColumns({name: F.col(name).cast(narrower[kind]) for name, kind in wide.items()})
+    return table.withColumns({name: F.expr(narrower[kind].format(name)) for name, kind in wide.items()})

@@ -28,22 +28,35 @@ def _cleaned(users: str) -> str:
     """
 
 
-def _with_behaviour(users: str) -> str:
-    """Cleaned users joined to the table ``behaviour``, filled but not yet encoded."""
+def _with_behaviour(users: str, behaviour: str = "behaviour") -> str:
+    """Cleaned users joined to their behaviour, filled but not yet encoded."""
     fills = {name: "'None'" if name in (*FAVOURITES, *SPAN) else "0" for name in BEHAVIOUR_FEATURES}
     return f"""
     SELECT id, age, {each("@", USER_CATEGORIES)}, {_FLOW_AS_TEXT}, {each("coalesce(@, 0) AS @", _DATE_PARTS)},
         {", ".join(f"coalesce({name}, {fill}) AS {name}" for name, fill in fills.items())},
         CAST(user_id IS NULL AS INT) AS no_session, coalesce(country_destination, 'None') AS country_destination
-    FROM ({_cleaned(users)}) LEFT JOIN behaviour ON id = user_id
+    FROM ({_cleaned(users)}) LEFT JOIN {behaviour} ON id = user_id
     """
 
 
-_FITTED = f"""
-behaviour AS MATERIALIZED ({clickstream_sql.SESSION_FEATURES}),
-seen AS MATERIALIZED ({_with_behaviour("train_users")}),
-fresh AS ({_with_behaviour("(SELECT *, NULL::VARCHAR AS country_destination FROM test_users)")})
-"""
+def _fitted(new_behaviour: str = "behaviour") -> str:
+    return f"""
+    behaviour AS MATERIALIZED ({clickstream_sql.SESSION_FEATURES}),
+    seen AS MATERIALIZED ({_with_behaviour("train_users")}),
+    fresh AS ({_with_behaviour("(SELECT *, NULL::VARCHAR AS country_destination FROM test_users)", new_behaviour)})
+    """
+
+
+def new_user_features(behaviour: str = "behaviour") -> str:
+    """The test users' features under the training state, given a table of their behaviour."""
+    return f"""
+    WITH {_fitted(behaviour)}
+    SELECT * EXCLUDE (country_destination) REPLACE ({each(_SEEN_CODE, _ORDINALS)}, {each(_SEEN_SHARE, FAVOURITES)})
+    FROM fresh
+    """
+
+
+_FITTED = _fitted()
 _SEEN_CODE = "CAST(coalesce(list_position((SELECT list_sort(list(DISTINCT s.@)) FROM seen s), @), 0) - 1 AS INT) AS @"
 _SEEN_SHARE = "(SELECT count(*) FROM seen s WHERE s.@ = fresh.@) / (SELECT count(*) FROM seen) AS @"
 
@@ -62,10 +75,26 @@ NARROW_FEATURE_TABLE = f"""
 SELECT * REPLACE ({each("@::INT AS @", VOLUME)}, {each("@::FLOAT AS @", _MEASURES)}) FROM ({FEATURE_TABLE})
 """
 
-NEW_USER_FEATURES = f"""
-WITH {_FITTED}
-SELECT * EXCLUDE (country_destination) REPLACE ({each(_SEEN_CODE, _ORDINALS)}, {each(_SEEN_SHARE, FAVOURITES)})
-FROM fresh
+NEW_USER_FEATURES = new_user_features()
+
+_CELLS = f"UNPIVOT (SELECT {each('@::FLOAT AS @', NUMERIC_FEATURES)} FROM {{}}) ON COLUMNS(*) INTO NAME feature VALUE x"
+
+FEATURE_DRIFT = f"""
+WITH trained AS MATERIALIZED ({FEATURE_TABLE}), later AS MATERIALIZED ({NEW_USER_FEATURES}),
+shares AS (
+    SELECT feature, x, count(*) FILTER (NOT is_new) / (SELECT count(*) FROM trained) AS p,
+        count(*) FILTER (is_new) / (SELECT nullif(count(*), 0) FROM later) AS q
+    FROM (SELECT *, false AS is_new FROM ({_CELLS.format("trained")})
+        UNION ALL SELECT *, true FROM ({_CELLS.format("later")}))
+    GROUP BY feature, x),
+walked AS (
+    SELECT *, sum(p - q) OVER (PARTITION BY feature ORDER BY x) AS gap,
+        x BETWEEN min(x) FILTER (p > 0) OVER whole AND max(x) FILTER (p > 0) OVER whole AS inside
+    FROM shares WINDOW whole AS (PARTITION BY feature))
+SELECT feature, if(feature IN {_ORDINALS}, 'category', 'number') AS kind,
+    if(feature IN {_ORDINALS}, sum(abs(p - q)) / 2, max(abs(gap))) AS distance,
+    sum(q * (NOT inside)::INT) AS outside_share
+FROM walked GROUP BY feature
 """
 
 _CODE_ENTRIES = "SELECT 'ordinal', '@', @, rank() OVER (ORDER BY @) - 1 FROM seen GROUP BY @"

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayrank.domain import LABEL
 from wayrank.functions.text import strip
-from wayrank.operators import profiling
+from wayrank.operators import drift, profiling
 from wayrank.operators.quality import gate_checks
 from wayrank.operators.users import labelled
-from wayrank.queries.inputs import all_users, clicks, feature_table, train_users
+from wayrank.plans.feature_table import ORDINAL_COLUMNS, fit_features
+from wayrank.queries.inputs import all_users, clicks, feature_table, new_users, train_users
 from wayrank.schemas import (
     PREDICT_REQUESTS,
     SESSION_CSV_LINES,
@@ -91,3 +92,11 @@ def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stacked(column: str, reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS {column}", "*") for name, rows in reports.items()))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the test users have drifted from the training users in each model input."""
+    events = clicks(spark, data_dir)
+    state, training = fit_features(train_users(spark, data_dir), events)
+    new = state.transform(new_users(spark, data_dir), events)
+    return drift.feature_drift(training, new, profiling.numeric_columns(training), ORDINAL_COLUMNS)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayrank.jobs import scoring
+from wayrank.models.serving import load_ranker
 from wayrank.operators import monitoring, rate_limit
 from wayrank.operators.requests import align_to_model, canonical_requests
+from wayrank.plans.responses import change_report
 from wayrank.queries.inputs import paths, train_users
 from wayrank.schemas import PREDICT_REQUESTS, PREDICTION_LOG, SERVING_MODEL
 from wayrank.sources.prediction_log import PredictionLog
@@ -59,6 +61,12 @@ def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_top_picks(load(spark, data_dir, PREDICTION_LOG))
 
 
+def model_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the deployed model's answers to the logged requests differ from those that were logged."""
+    model = load_ranker(spark, *paths(data_dir, SERVING_MODEL))
+    return change_report(load(spark, data_dir, PREDICTION_LOG), model)
+
+
 def rate_limit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requests the limit of 100 per address and quarter of an hour allows."""
     return rate_limit.decisions(load(spark, data_dir, PREDICT_REQUESTS))

@@ -38,13 +38,12 @@ SELECT *, len(errors) = 0 AS accepted FROM (
 
 REQUEST_VERDICTS = f"SELECT request_id, accepted, errors FROM ({_PARSED})"
 
-CANONICAL_REQUESTS = f"""
-SELECT request_id, input.age AS age, coalesce({_spelled("gender", GENDERS)}, '-unknown-') AS gender,
+_CANONICAL_FIELDS = f"""input.age AS age, coalesce({_spelled("gender", GENDERS)}, '-unknown-') AS gender,
     {_spelled("signup_method", SIGNUP_METHODS)} AS signup_method,
     coalesce({_spelled("device_type", DEVICE_TYPES)}, '-unknown-') AS device_type,
-    input.total_actions AS total_actions, input.total_time AS total_time
-FROM ({_PARSED}) WHERE accepted
-"""
+    input.total_actions AS total_actions, input.total_time AS total_time"""
+
+CANONICAL_REQUESTS = f"SELECT request_id, {_CANONICAL_FIELDS} FROM ({_PARSED}) WHERE accepted"
 
 _MODE = "(SELECT @ FROM train_users WHERE @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1) AS @"
 
@@ -89,6 +88,21 @@ SELECT *, created_at::DATE AS log_date FROM (
     UNION ALL SELECT 'req-' || request_id, * EXCLUDE (request_id), created_at FROM ({RESPONSES}))
 """
 
+MODEL_CHANGES = f"""
+WITH replayed AS MATERIALIZED (
+    SELECT log_id, [pick.country FOR pick IN predictions] AS logged, {_CANONICAL_FIELDS} FROM prediction_log
+    WHERE input.age BETWEEN 15 AND 90 AND input.gender <> '' AND input.device_type <> '' AND input.total_actions >= 0
+        AND {_spelled("signup_method", SIGNUP_METHODS)} IS NOT NULL
+        AND input.total_time >= 0 AND isfinite(input.total_time)),
+compared AS (
+    SELECT coalesce(logged[1], 'None') AS logged_pick, arg_min(country, rank) AS new_pick,
+        count(*) FILTER (list_contains(logged, country)) AS overlap
+    FROM replayed JOIN ({scored("FROM replayed", "log_id")}) USING (log_id) GROUP BY log_id, logged)
+SELECT logged_pick, new_pick, count(*) AS entries, count(*) / (SELECT count(*) FROM replayed) AS share,
+    avg(overlap) AS mean_overlap
+FROM compared GROUP BY logged_pick, new_pick
+"""
+
 RECENT_PREDICTIONS = """
 SELECT log_id, row_number() OVER (ORDER BY created_at DESC, log_id)::INT AS place,
     input, predictions, top1_country, created_at, updated_at

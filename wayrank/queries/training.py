@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayrank.jobs import scoring
+from wayrank.jobs import lifecycle, scoring
 from wayrank.jobs import training as jobs
 from wayrank.jobs.features import build_features
 from wayrank.models import presets, selection
@@ -53,6 +53,27 @@ def retrain_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(edition.part("responses"))
 
 
+def score_widened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rankings of held-out users and of all valid requests, from a reloaded model of 13 account inputs."""
+    work = scratch_folder(spark, "wide-model")
+    trained = jobs.train_wide_model(spark, *paths(data_dir, TRAIN_USERS, SESSION_EVENTS), f"{work}/model")
+    answered = scoring.score_requests(spark, table_path(data_dir, PREDICT_REQUESTS), f"{work}/model", f"{work}/answers")
+    ranking = ("rank", "country", "probability")
+    held_out = spark.read.parquet(trained.part("rankings")).selectExpr("'holdout' AS cohort", "id", *ranking)
+    responses = spark.read.parquet(answered.part("responses"))
+    return held_out.union(responses.selectExpr("'request'", "string(request_id)", *ranking))
+
+
+def train_promote_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rankings of a booster and a forest, and test rankings from the reloaded better one."""
+    work = scratch_folder(spark, "life-cycle")
+    train, test, events = paths(data_dir, TRAIN_USERS, TEST_USERS, SESSION_EVENTS)
+    trained = lifecycle.train_and_promote(spark, train, events, f"{work}/registry", f"{work}/training")
+    ranked = lifecycle.rank_new_users(spark, f"{work}/registry", test, events, f"{work}/ranking")
+    held_out = spark.read.parquet(trained.part("rankings")).selectExpr("'holdout' AS cohort", "*")
+    return held_out.union(spark.read.parquet(ranked.part("rankings")).selectExpr("'test'", "*"))
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out users' class probabilities under unweighted boosted trees."""
     return selection.holdout_probabilities(presets.BOOSTED, _labelled_points(spark, data_dir))
