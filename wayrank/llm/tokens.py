@@ -6,17 +6,20 @@ the pieces between boundaries are mostly words that a worker has met before, so
 the new ones. The ids are those that the library gives for the whole text.
 """
 
+import codecs
 import json
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +32,7 @@ from wayrank.llm.documents import texts_of
 from wayrank.llm.words import hash_spans, is_blank, is_capital, small_slices
 from wayrank.session import broadcast_with_code
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # Texts whose ids are wanted are taken in slices of about this size, which nearly always fit one batch.
 SLICE_BYTES = BATCH_BYTES * 7 // 8
@@ -37,6 +40,7 @@ SLICE_BYTES = BATCH_BYTES * 7 // 8
 # The most ids that a worker remembers; it forgets them all beyond that.
 _REMEMBERED_IDS = 16 << 20
 _PIECES_AT_ONCE = 256
+_SCAN_BYTES = 1 << 17
 
 # The split pattern of tokenizers that mark word ends: contractions, letters, one digit, or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -44,11 +48,11 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SIGNS = ".,;:!?)#$%&*"
 
 # Latin and Cyrillic letters that are already in composed form, and whose lower case needs no context.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+\z"
 
 # Byte-level models spell the bytes that have no visible Latin-1 character with the code points from 256 on.
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -132,8 +136,8 @@ class Encoder:
         while start < len(data):
             stretch = data[start : start + reach]
             is_cut = np.zeros(len(stretch) + 1, bool)
-            if self._cuts_words:
-                is_cut[3:-1] = _safe_boundaries(stretch)
+            for first in range(3, len(stretch) if self._cuts_words else 0, _SCAN_BYTES):
+                is_cut[:-1][first : first + _SCAN_BYTES] = _safe_boundaries(stretch[first - 3 : first + _SCAN_BYTES])
             is_cut[0] = is_cut[bounds[(bounds >= start) & (bounds <= start + len(stretch))] - start] = True
             cuts = start + np.flatnonzero(is_cut)
             if len(cuts) > 1:
@@ -154,9 +158,7 @@ class Encoder:
             example[codes] = np.arange(len(codes))
             sizes = np.diff(cuts)[example[new]]
             pieces = to_cells(data[ranges(cuts[example[new]], sizes)], bounds_of(sizes)).view(pa.string())
-            ids, lengths = self._encode_pieces(pieces)
-            entries[new] = (len(self._ids) + bounds_of(lengths)[:-1]) << 32 | lengths
-            self._ids = np.concatenate([self._ids, ids])
+            entries[new] = self._remember(pieces)
             self._keys = np.insert(self._keys, places[new], keys[new])
             self._entries = np.insert(self._entries, places[new], entries[new])
         entries = entries[codes]
@@ -167,46 +169,54 @@ class Encoder:
         self._keys, self._entries = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int64)
         self._ids = np.empty(0, self.id_type)
 
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            encoded = self._library(pieces[first : first + _PIECES_AT_ONCE].to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Add the ids of new pieces to the memory, and return their entries."""
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._cuts_words
+        texts, ids, lengths = pieces.to_numpy(zero_copy_only=False), [], []
+        for chosen, encode in ((texts[~is_word], self._encode_texts), (texts[is_word], self._encode_words)):
+            for first in range(0, len(chosen), _PIECES_AT_ONCE):
+                flat, counts = encode(chosen[first : first + _PIECES_AT_ONCE].tolist())
+                ids.append(np.fromiter(flat, self.id_type))
+                lengths += counts
+        entries = np.empty(len(pieces), np.int64)
+        entries[np.argsort(is_word, kind="stable")] = (len(self._ids) + bounds_of(lengths)[:-1]) << 32 | lengths
+        self._ids = np.concatenate([self._ids, *ids])
+        return entries
+
+    def _encode_texts(self, texts: list[str]) -> tuple[Iterator[int], Iterator[int]]:
+        """All ids end to end, and how many each text has."""
+        if self._is_json:
+            encoded = [found.ids for found in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        else:
+            encoded = self._library.encode(texts)
+        return chain.from_iterable(encoded), map(len, encoded)
+
+    def _encode_words(self, words: list[str]) -> tuple[Iterator[int], Iterator[int]]:
+        """A plain word cannot be split further, so it goes straight to the library's model, at a fifth of the cost.
+
+        A probe shows whether the steps before the model would drop its leading space and lower its case.
+        """
+        tokenizer, lines = self._library, "\n".join(words)
+        probe = " A" if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(" A")
+        ((probe, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(probe)
+        if probe.endswith("a"):
+            lines = lines.lower()
+        if len(probe) == 1:
+            lines = lines.replace(" ", "")
+        spelled, _ = codecs.charmap_decode(lines.encode(), "strict", _BYTE_SPELLING)
+        encoded = [*map(tokenizer.model.tokenize, spelled.split(_BYTE_SPELLING[ord("\n")]))]
+        return map(attrgetter("id"), chain.from_iterable(encoded)), map(len, encoded)
 
     @cached_property
-    def _library(self) -> Callable[[list[str]], list[list[int]]]:
+    def _library(self) -> Tokenizer | SentencePieceProcessor:
         """A task has one core, so the libraries' own threads stay off."""
         if not self._is_json:
-            return SentencePieceProcessor(model_proto=self._file, num_threads=1).encode
+            return SentencePieceProcessor(model_proto=self._file, num_threads=1)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(pieces: list[str]) -> list[list[int]]:
-            return [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-        return _with_word_shortcut(tokenizer, encode) if self._cuts_words else encode
-
-
-def _with_word_shortcut(tokenizer: Tokenizer, encode: Callable) -> Callable[[list[str]], list[list[int]]]:
-    """A plain word cannot be split further, so it goes straight to the tokenizer's model, at a fifth of the cost."""
-    probe = " A" if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(" A")
-    ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(probe)
-    dropped, lowers, tokenize = " " * (len(spelled) == 1), spelled.endswith("a"), tokenizer.model.tokenize
-
-    def encode_word(piece: str) -> list[int]:
-        word = (piece.lower() if lowers else piece).lstrip(dropped)
-        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
-
-    def encode_all(pieces: list[str]) -> list[list[int]]:
-        plain = [*map(_PLAIN_WORD.fullmatch, pieces)]
-        others = iter(encode([piece for piece, is_plain in zip(pieces, plain) if not is_plain]))
-        return [encode_word(piece) if is_plain else next(others) for piece, is_plain in zip(pieces, plain)]
-
-    return encode_all
+        return tokenizer
 
 
 def _per_text(lengths: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
