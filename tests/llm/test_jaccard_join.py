@@ -5,12 +5,14 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, named, odd_corpus, prose, rows_of, words_of
 from tests.support import assert_matches_sql
 from wayrank.llm import queries, queries_sql, voronoi
 from wayrank.llm.components import connected_components
 from wayrank.llm.jaccard_join import near_duplicates
+from wayrank.llm.regions import Space
 from wayrank.sources.tables import small_frame
 
 
@@ -41,6 +43,14 @@ def crowds() -> list[dict]:
     return rows_of([" ".join(heads), *families, *(edited(chance, base, chance.randint(1, 2)) for _ in range(24))])
 
 
+def tight_crowd() -> list[dict]:
+    """Near copies close to one text, some of them twice, and a fringe that is linked with only part of them."""
+    chance = random.Random(13)
+    base = prose(chance, 150)
+    core = [edited(chance, base, 1) for _ in range(40)]
+    return rows_of([*(edited(chance, base, edits) for edits in (3, 3, 4, 4, 4, 5)), *core, *core[:5]])
+
+
 def on_the_threshold() -> list[dict]:
     """Sets of 4, 3, 2 and 5 shingles, each within the next larger, and one id with two different texts."""
     rows = rows_of([" ".join("abcdefghi"[:length]) for length in (8, 7, 6, 9)] + ["v w x y z"])
@@ -53,6 +63,7 @@ def on_the_threshold() -> list[dict]:
         (odd_corpus, {"block_bytes": 40_000}),
         (odd_corpus, {"threshold": 0.4}),
         (crowds, {"region_load": 5_000}),
+        (tight_crowd, {"region_load": 9_000}),
         (on_the_threshold, {}),
         (list, {}),
     ],
@@ -75,6 +86,18 @@ def test_leaves_save_comparisons_and_hold_each_close_pair_once():
     assert meetings.mean() < 0.2
 
 
+def test_a_tight_crowd_is_compared_only_with_its_outsiders(spark):
+    sets = [np.r_[np.arange(100), 1_000 + point] for point in range(600)] + [np.arange(20, 100)]
+    rows = [(point, shingles.astype(np.uint64).tobytes()) for point, shingles in enumerate(sets)]
+    space = Space(small_frame(spark, rows, "point long, shingles binary"), radius=0.25, region_load=10_000)
+    members = space.sets.selectExpr("'0' region", "0L root", "point", "100L load", "true seeks", "true offered")
+    cliques = space.cliques(members)
+    assert sorted(row.point for row in cliques.collect()) == list(range(600))
+    regions = space.around_cliques(members, cliques).groupBy("region")
+    sides = regions.agg(F.count_if("seeks"), F.count_if("offered")).drop("region").collect()
+    assert sorted(sides) == [(1, 601), (600, 1)]
+
+
 def test_components_of_a_graph_too_large_for_one_task(spark):
     nodes = random.Random(2).sample(range(-50, 500), 70)
     edges = [*zip(nodes[:39], nodes[1:40]), *((nodes[40], leaf) for leaf in nodes[40:65]), (nodes[66], nodes[67])]

@@ -6,32 +6,33 @@
    enter the region of the first point that has it.
 3. Regions are divided recursively into Voronoi regions, and the triangle inequality says which points on a
    boundary must be replicated. Large regions are divided by Spark, small ones within their task.
-4. A large region that no pivots can divide, such as a crowd of near copies, is cut into tiles of bounded size.
+4. In a crowd of near copies, the triangle inequality links all points near the centre without comparing them.
+   What else no pivots can divide is cut into tiles of bounded size.
 5. Leaves are joined exactly. They report link counts and a spanning forest, never all their pairs.
 """
 
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.llm import voronoi
-from wayrank.llm.arrays import bounds_of, from_cells, run_starts
+from wayrank.llm.arrays import bounds_of, run_starts
 from wayrank.llm.blocks import BLOCK_BYTES, Block, Blocks
 from wayrank.llm.components import connected_components, merge_labels, relabel
 from wayrank.llm.documents import settle
+from wayrank.llm.regions import Space, unpack_sets
 from wayrank.llm.words import Words, is_capital
 from wayrank.operators.skew import broadcast_if_small
 
 REGION_LOAD = 1 << 21
 
 _SIGNATURES = "doc_id long, n_shingles long, digest binary, shingles binary, rarest array<long>"
-_MEMBER = ("region", "root", "point", "load", "seeks", "offered")
-_PLACED = "region string, root long, point long, load long, seeks boolean, offered boolean, part long"
+_LINKS = "point long, first_id long, peer_id long, partners long"
 
 # A point weighs its shingles and this much more, so that a limit on load also limits the number of points.
 _POINT_LOAD = 256
@@ -130,99 +131,41 @@ def _sign(block: Block, totals: pa.Table, width: int, least: Fraction) -> pa.Tab
 
 
 def _join(points: DataFrame, least: Fraction, region_load: int) -> DataFrame:
-    """Per point and region: ``partners``, the rows linked to it there, and ``peer_id``, an id that it reaches."""
+    """Per point, in each region and clique: ``partners``, the rows linked to it, and ``peer_id``, an id it reaches."""
     postings = points.select("point", "first_id", "n_shingles", F.explode("rarest").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("first_id").alias("root"), F.count("*").alias("holders"))
+
+    # Adaptive execution splits a frequent shingle's postings only if the other side is a stored table.
     rooted = settle(
-        postings.join(holders.where("holders > 1"), "shingle")
+        postings.join(settle(holders.where("holders > 1").drop("holders")), "shingle")
         .groupBy("point", (F.col("n_shingles") + _POINT_LOAD).alias("load"))
         .agg(F.collect_set("root").alias("roots"))
     )
     members = rooted.select("point", "load", F.explode("roots").alias("root")).withColumns(
         {"region": F.col("root").cast("string"), "seeks": F.lit(True), "offered": F.lit(True)}
     )
-    regions = _bounded_regions(members, points.select("point", "shingles"), float(1 - least), region_load)
+    space = Space(points.select("point", "shingles"), float(1 - least), region_load)
+    cliques = space.cliques(members)
+    regions = space.bounded(space.around_cliques(members, cliques))
     details = points.select("point", "first_id", "copies", "shingles").join(rooted.drop("load"), "point")
-    joined = regions.join(details, "point").groupBy("region")
-    schema = "point long, first_id long, peer_id long, partners long"
-    return settle(joined.applyInArrow(lambda region: _join_region(region, least), schema))
-
-
-def _bounded_regions(members: DataFrame, sets: DataFrame, radius: float, region_load: int) -> DataFrame:
-    """Divide regions, level by level, until each fits into a task."""
-    finished = []
-    while not (large := settle(_loads(members, "region").where(f"total > {region_load}"))).isEmpty():
-        large = broadcast_if_small(large)
-        finished.append(members.join(large, "region", "left_anti"))
-        crowded = members.join(large, "region")
-        placed = settle(_place_by_pivots(crowded, sets, radius, region_load))
-        parts = _loads(placed, "region", "part").where("sought > 0")
-        work = parts.groupBy("region").agg(F.sum(F.expr("sought * offers")).alias("work"))
-        gains = work.join(large, "region").where(f"work <= {voronoi.WORTHWHILE} * sought * offers")
-        divided = broadcast_if_small(gains.select("region"))
-        finished.append(_tiles(crowded.join(divided, "region", "left_anti"), region_load))
-        alive = broadcast_if_small(parts.join(divided, "region").select("region", "part"))
-        members = settle(placed.join(alive, ["region", "part"]).withColumn("region", _subregion("part")).drop("part"))
-    return reduce(DataFrame.union, (part.select(*_MEMBER) for part in (*finished, members)))
-
-
-def _loads(members: DataFrame, *keys: str) -> DataFrame:
-    sums = {"total": "true", "sought": "seeks", "offers": "offered"}
-    return members.groupBy(*keys).agg(*(F.expr(f"sum(if({when}, load, 0D)) AS {name}") for name, when in sums.items()))
-
-
-def _subregion(*names: str) -> Column:
-    return F.concat_ws("/", "region", *names)
-
-
-def _dealt(count: Column) -> Column:
-    """One of ``count`` numbers for each member, drawn anew in every region."""
-    return F.pmod(F.xxhash64("region", "point"), count)
-
-
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-
-def _place_by_pivots(crowded: DataFrame, sets: DataFrame, radius: float, region_load: int) -> DataFrame:
-    """Assign the members of large regions to parts, a bounded batch at a time."""
-    batches = F.ceil(F.col("total") / region_load)
-    slots = crowded.where("seeks").groupBy("region", "total", _dealt(F.lit(voronoi.PIVOTS)).alias("slot"))
-    pivots = slots.agg(F.min("point").alias("point")).join(sets, "point")
-    pivots = pivots.select("region", "slot", "shingles", _each_of(batches)).toDF("of", "slot", "pivot", "for_batch")
-    members = crowded.join(sets, "point").select(*_MEMBER, "shingles", _dealt(batches))
-    members = members.toDF(*_MEMBER, "shingles", "batch")
-
-    def assign(batch: pa.Table, chosen: pa.Table) -> pa.Table:
-        seeks_in, offered_in = voronoi.place(_sets(batch["shingles"]), _sets(chosen.sort_by("slot")["pivot"]), radius)
-        seeks = (seeks_in[:, None] == np.arange(offered_in.shape[1])) & batch["seeks"].to_numpy()[:, None]
-        offered = offered_in & batch["offered"].to_numpy()[:, None]
-        member, part = np.nonzero(seeks | offered)
-        kept = {name: batch[name].take(member) for name in ("region", "root", "point", "load")}
-        return pa.table({**kept, "seeks": seeks[member, part], "offered": offered[member, part], "part": part})
-
-    return members.groupBy("region", "batch").cogroup(pivots.groupBy("of", "for_batch")).applyInArrow(assign, _PLACED)
-
-
-def _tiles(crowded: DataFrame, region_load: int) -> DataFrame:
-    """Cut regions into grids, in which each seeker meets each offer in exactly one tile."""
-    rows, columns = (F.greatest(F.ceil(2 * F.col(name) / region_load), F.lit(1)) for name in ("sought", "offers"))
-    seekers = crowded.where("seeks").withColumns({"offered": F.lit(False), "row": _dealt(rows)})
-    offers = crowded.where("offered").withColumns({"seeks": F.lit(False), "column": _dealt(columns)})
-    tiled = seekers.withColumn("column", _each_of(columns)).unionByName(offers.withColumn("row", _each_of(rows)))
-    return tiled.withColumn("region", _subregion("row", "column"))
+    joined = regions.join(details.join(cliques, "point", "left"), "point").groupBy("region")
+    compared = joined.applyInArrow(lambda region: _join_region(region, least), _LINKS)
+    return settle(compared.unionByName(_links_within(cliques, points)))
 
 
-def _sets(cells: pa.ChunkedArray) -> np.ndarray:
-    values, bounds = from_cells(cells, np.uint64)
-    return np.fromiter(np.split(values, bounds[1:-1]), object)
+def _links_within(cliques: DataFrame, points: DataFrame) -> DataFrame:
+    """Each point of a clique is linked with all of its rows."""
+    inside = cliques.join(points.select("point", "first_id", "copies"), "point")
+    totals = inside.groupBy("clique").agg(F.min("first_id").alias("peer_id"), F.sum("copies").alias("partners"))
+    return inside.join(broadcast_if_small(totals), "clique").drop("clique", "copies")
 
 
 def _join_region(members: pa.Table, least: Fraction) -> pa.Table:
-    sets, copies, root = _sets(members["shingles"]), members["copies"].to_numpy(), members["root"][0].as_py()
+    sets, copies, root = unpack_sets(members["shingles"]), members["copies"].to_numpy(), members["root"][0].as_py()
     sizes = np.array([*map(len, sets)])
+    cliques, is_loose = members["clique"].fill_null(0).to_numpy(), members["clique"].is_null().to_numpy()
 
-    # A pair that shares several first pivots counts under the smallest of them only.
+    # A pair that shares several first pivots counts under the smallest of them only. Cliques count their own.
     earlier = np.fromiter((roots[roots < root] for roots in members["roots"].to_numpy()), object)
     labels, partners = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     roles = (np.flatnonzero(members[role].to_numpy()) for role in ("seeks", "offered"))
@@ -231,6 +174,7 @@ def _join_region(members: pa.Table, least: Fraction) -> pa.Table:
             common = voronoi.overlaps(sets[some], sets[offered])
             union = np.add.outer(sizes[some], sizes[offered]) - common
             linked = common * least.denominator >= union * least.numerator
+            linked &= (cliques[some, None] != cliques[offered]) | is_loose[some, None] | is_loose[offered]
             if any(map(len, earlier[some])):
                 linked &= voronoi.overlaps(earlier[some], earlier[offered]) == 0
             partners[some] += linked @ copies[offered]

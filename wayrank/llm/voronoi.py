@@ -41,14 +41,28 @@ def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     return counts
 
 
+def distances(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> np.ndarray:
+    """The Jaccard distance of each set from each pivot."""
+    common = overlaps(sets, pivots)
+    return 1 - common / (np.add.outer([*map(len, sets)], [*map(len, pivots)]) - common)
+
+
+def in_core(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float) -> np.ndarray:
+    """Which sets lie within half the radius of one centre, and so within the radius of each other.
+
+    The centre holds what most pivots hold. For near copies that is their text without anyone's edits.
+    """
+    shingles, votes = np.unique(np.concatenate(list(pivots)), return_counts=True)
+    return distances(sets, [shingles[2 * votes > len(pivots)]])[:, 0] <= radius / 2 - _ROUNDING
+
+
 def place(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float) -> tuple[np.ndarray, np.ndarray]:
     """The region in which each set seeks, and a matrix of the regions in which it is offered.
 
     Unrelated sets are at distance 1 from every pivot, on all boundaries at once. So pivots have a limited
     reach, and one more region, the last, takes the sets that are beyond the reach of all of them.
     """
-    common = overlaps(sets, pivots)
-    distance = 1 - common / (np.add.outer([*map(len, sets)], [*map(len, pivots)]) - common)
+    distance = distances(sets, pivots)
     nearest, reach = distance.min(axis=1), (1 - radius) * 2 / 3
     seeks_in = np.where(nearest <= reach, distance.argmin(axis=1), len(pivots))
     window = np.minimum(nearest + 2 * radius, reach + radius) + _ROUNDING
