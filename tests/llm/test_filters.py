@@ -12,7 +12,7 @@ from tests.support import by_key, frame_of, physical_plan, records
 from wayrank import settings
 from wayrank.llm import queries
 from wayrank.llm.block_max import BlockMaxIndex
-from wayrank.llm.decontamination import SpacedSeeds, flag_contaminated
+from wayrank.llm.decontamination import SpacedSeeds, _alignments, flag_contaminated
 from wayrank.llm.documents import BENCHMARK, LABELS
 from wayrank.llm.quality import Rule, judge_quality, learn_thresholds, measure, sketch
 from wayrank.llm.toxicity import fit_toxicity
@@ -30,8 +30,8 @@ def matching_windows(text: str, item: str | None) -> int:
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_overlaps_equal_brute_force(spark, configure, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "crowded"), [(1 << 20, 64), (0, 64), (0, 0)])
+def test_overlaps_equal_brute_force(spark, configure, broadcast_bytes, crowded):
     configure({settings.BROADCAST_BYTES.key: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
     chance = random.Random(6)
     items = [prose(chance, length) for length in (13, 30, 9, 3)] + [None, ""]
@@ -45,7 +45,19 @@ def test_overlaps_equal_brute_force(spark, configure, broadcast_bytes):
     for row in named(rows):
         windows = [matching_windows(row["text"], item) for item in items]
         expected.append((row["doc_id"], any(windows), sum(windows), np.flatnonzero(windows).tolist()))
-    assert sorted(map(tuple, flag_contaminated(documents(spark, rows), benchmark).collect())) == expected
+    flags = flag_contaminated(documents(spark, rows), benchmark, SpacedSeeds(crowded=crowded))
+    assert sorted(map(tuple, flags.collect())) == expected
+
+
+def test_a_phrase_that_all_items_share_aligns_only_real_overlaps(spark):
+    chance = random.Random(12)
+    phrase = prose(chance, 10)
+    items = [f"{phrase} " + " ".join(f"q{number}w{place}" for place in range(9)) for number in range(500)]
+    texts = [f"{prose(chance, 6)} {phrase} {prose(chance, 6)}" for _ in range(500)] + [f"so {items[7]}"]
+    wanted = frame_of(spark, BENCHMARK, [{"item_id": number, "text": text} for number, text in enumerate(items)])
+    wanted = wanted.selectExpr("item_id AS item", "split(text, ' ') AS wanted")
+    docs = documents(spark, [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    assert _alignments(docs.select("doc_id", "text"), wanted, SpacedSeeds()).collect() == [(500, 7, 1)]
 
 
 def test_empty_sides_contaminate_nothing(spark):

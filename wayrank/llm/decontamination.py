@@ -5,6 +5,10 @@ The masks are chosen so that, wherever the allowed substitutions fall in a windo
 unchanged tokens. Joining the seeds of both sides therefore finds every overlap. A hit fixes how an item is
 aligned with a document, and the tokens around it are then compared one by one.
 
+A seed from a phrase that many items share, such as the wording of a question, would align every document that
+holds the phrase with all those items. Such a *crowded* seed only marks places. The windows around them are
+joined by masks that ignore no more tokens than may be replaced, so they meet only where they really match.
+
 Everything here runs in Spark's own operators.
 """
 
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wayrank.llm.documents import texts_of, whole_text
 from wayrank.operators.skew import broadcast_if_small
+from wayrank.sources.workspace import materialize
 
 
 def _ones(mask: str) -> list[int]:
@@ -24,11 +29,15 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """Masks that miss no run of ``window`` tokens with up to ``substitutions`` of them replaced."""
+    """Masks that miss no run of ``window`` tokens with up to ``substitutions`` of them replaced.
+
+    A seed with more than ``crowded`` places in the benchmark is crowded; that doesn't affect the result.
+    """
 
     masks: tuple[str, ...] = ("11101011", "110100111")
     window: int = 13
     substitutions: int = 2
+    crowded: int = 64
 
     def __post_init__(self):
         fits = [
@@ -40,6 +49,16 @@ class SpacedSeeds:
             if not any(fit.isdisjoint(replaced) for fit in fits):
                 raise ValueError(f"the masks miss a window whose tokens {replaced} are replaced")
 
+    @property
+    def shortest(self) -> int:
+        return min(map(len, self.masks))
+
+    def exact_masks(self) -> list[str]:
+        """One mask for each way to replace tokens of a window, and one for each length of a shorter item."""
+        ways = combinations(range(self.window), self.substitutions)
+        spaced = ["".join("0" if offset in replaced else "1" for offset in range(self.window)) for replaced in ways]
+        return spaced + ["1" * length for length in range(self.shortest, self.window)]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per alignment of a benchmark item with a document in which at least one window matches.
@@ -52,14 +71,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     texts = texts_of(docs)
     items = benchmark.select("item_id", _tokens(whole_text()).alias("wanted")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "wanted"))
-    item_seeds = _seeds(items, "item", F.col("wanted"), seeds, whole_only=True).withColumnRenamed("at", "item_at")
-    hits = _seeds(texts, "doc_id", _tokens(F.col("text")), seeds).join(broadcast_if_small(item_seeds), "seed")
-    alignments = hits.select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    suspects = alignments.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift")).alias("alignments"))
+    lengths = broadcast_if_small(items.select("item", F.size("wanted").alias("length")))
+    alignments = _alignments(texts, items, seeds).join(lengths, "item")
+    suspects = alignments.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift", "length")).alias("alignments"))
+    facing = F.expr("slice(tokens, greatest(shift, 0) + 1, length + least(shift, 0))")
     aligned = (
         texts.join(broadcast_if_small(suspects), "doc_id")
         .select("doc_id", "alignments", _tokens(F.col("text")).alias("tokens"))
         .select("doc_id", "tokens", F.inline("alignments"))
+        .select("doc_id", "item", "shift", facing.alias("found"))
         .join(broadcast_if_small(items), "item")
     )
     return _verified(aligned, seeds)
@@ -85,6 +105,57 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _alignments(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The distinct ``doc_id``, ``item`` and ``shift`` (where the item starts in the document) that seeds suggest."""
+    text_tokens, item_tokens = _tokens(F.col("text")), F.col("wanted")
+    item_seeds = materialize(_seeds(items, "item", item_tokens, seeds, whole_only=True))
+    crowded = broadcast_if_small(item_seeds.groupBy("seed").count().where(f"count > {seeds.crowded}").select("seed"))
+    rare = item_seeds.join(crowded, "seed", "left_anti").withColumnRenamed("at", "item_at")
+    lookup = rare.unionByName(crowded.withColumn("item_at", F.lit(0)), allowMissingColumns=True)
+    hits = _seeds(texts, "doc_id", text_tokens, seeds).join(broadcast_if_small(lookup), "seed")
+    hits = hits.selectExpr("doc_id", "item", "at - item_at AS shift").distinct()
+    if crowded.isEmpty():
+        return hits
+
+    hits = materialize(hits)
+    marked = hits.where("item IS NULL").withColumnRenamed("shift", "at")
+    in_texts = _windows_around(marked, texts, "doc_id", text_tokens, seeds)
+    in_items = _windows_around(item_seeds.join(crowded, "seed"), items, "item", item_tokens, seeds)
+    in_items = in_items.where(f"size(tokens) = {seeds.window} OR at = 0")
+    item_side = _exact_seeds(in_items, seeds).where("whole").selectExpr("seed", "window AS item_window")
+    pairs = _exact_seeds(in_texts, seeds).join(broadcast_if_small(item_side), "seed")
+    matched = (
+        in_texts.select("doc_id", "at", "window")
+        .join(broadcast_if_small(pairs.select("window", "item_window").distinct()), "window")
+        .join(in_items.selectExpr("item", "at AS item_at", "window AS item_window"), "item_window")
+        .selectExpr("doc_id", "item", "at - item_at AS shift")
+    )
+    return hits.where("item IS NOT NULL").union(matched).distinct()
+
+
+def _windows_around(places: DataFrame, rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds) -> DataFrame:
+    """``key``, ``at``, ``tokens`` and their hash ``window``, for each window that can hold a seed at those places."""
+    firsts = F.expr(f"explode(sequence(greatest(at - {seeds.window - seeds.shortest}, 0), at)) AS at")
+    starts = places.select(key, firsts).groupBy(key).agg(F.collect_set("at").alias("starts"))
+    windows = (
+        rows.join(broadcast_if_small(starts), key)
+        .select(key, "starts", tokens.alias("tokens"))
+        .select(key, "tokens", F.explode("starts").alias("at"))
+        .withColumn("tokens", F.slice("tokens", F.col("at") + 1, seeds.window))
+    )
+    return materialize(windows.withColumn("window", F.xxhash64("tokens")))
+
+
+def _exact_seeds(windows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The ``seed`` of each distinct ``window`` under each exact mask that fits, and whether that spans it ``whole``."""
+    masked = windows.select("window", "tokens").distinct().withColumn("mask", F.explode(F.lit(seeds.exact_masks())))
+    return masked.where("length(mask) <= size(tokens)").selectExpr(
+        "window",
+        "xxhash64(mask, filter(tokens, (token, i) -> substring(mask, i + 1, 1) = '1')) AS seed",
+        "length(mask) = size(tokens) AS whole",
+    )
+
+
 def _seeds(rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds, whole_only: bool = False) -> DataFrame:
     """``key``, ``at`` and ``seed`` for each mask at each token.
 
@@ -104,25 +175,23 @@ def _seeds(rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds, whole_
 
 def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Keep the alignments that have a window inside both texts with few enough differing tokens."""
-    width = F.least(F.size("wanted"), F.lit(seeds.window))
-    compared = aligned.select(
+    compared = aligned.selectExpr(
         "doc_id",
         "item_id",
         "shift",
-        width.alias("width"),
-        F.expr("transform(wanted, (token, i) -> token <=> get(tokens, i + shift))").alias("same"),
-        F.greatest(-F.col("shift"), F.lit(0)).alias("first"),
-        (F.least(F.size("wanted"), F.size("tokens") - F.col("shift")) - width).alias("last"),
+        f"least(size(wanted), {seeds.window}) AS width",
+        "transform(found, (token, i) -> token = get(wanted, i - least(shift, 0))) AS same",
+        "size(found) AS length",
     )
-    windows = compared.where("first <= last").withColumn("at", F.explode(F.sequence("first", "last")))
+    windows = compared.where("width <= length").withColumn("at", F.expr("explode(sequence(0, length - width))"))
     differing = F.size(F.array_remove(F.slice("same", F.col("at") + 1, F.col("width")), True))
     allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
     return (
         windows.where(differing <= allowed)
         .groupBy("doc_id", "item_id", "shift")
         .agg(
-            F.min(F.expr("at + shift")).alias("start"),
-            F.max(F.expr("at + shift + width")).alias("end"),
+            F.min(F.expr("at + greatest(shift, 0)")).alias("start"),
+            F.max(F.expr("at + greatest(shift, 0) + width")).alias("end"),
             F.count_distinct("at").alias("n_windows"),
         )
         .drop("shift")
