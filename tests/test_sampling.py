@@ -103,11 +103,30 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, cloud, configure
     too_far = []
     for row, distances in checked_neighbours(found, x, labels).items():
         best = true_distances(x, labels, row)
-        assert len(distances) == len(best)
+        assert distances == pytest.approx(best, rel=1e-12)
         too_far += [distance > best[-1] + 1e-9 for distance in distances]
     assert np.mean(too_far) < 0.05
 
 
+def test_neighbours_beyond_the_probed_cells_are_found(spark, configure):
+    configure({settings.CELL_POINTS.key: 16})
+    x, labels = np.random.default_rng(5).random((5_000, 8)), ["US"] * 5_000
+    points = points_of(spark, x, labels)
+    assert len(divide(points, fewest=6)[1]) > 1
+    for row, distances in checked_neighbours(nearest_neighbours(points, probes=PROBES), x, labels).items():
+        assert distances == pytest.approx(np.sort(np.linalg.norm(x - x[row], axis=1))[1:6], rel=1e-12)
+
+
+def test_oversampling_uses_true_neighbours_in_a_class_of_many_cells(spark, configure):
+    configure({settings.CELL_POINTS.key: 32})
+    x, labels = np.random.default_rng(6).random((1_500, 40)), ["US"] * 500 + ["NDF"] * 1_000
+    synthetic = records(oversample(points_of(spark, x, labels)).where("synthetic"))
+    assert len(synthetic) == 500
+    for row in synthetic:
+        base, other = int(row["base_id"]), int(row["neighbour_id"])
+        assert np.linalg.norm(x[base] - x[other]) <= true_distances(x, labels, base)[-1] + 1e-9
+
+
 @pytest.mark.parametrize("size", [1_250, 5_000])
 def test_cells_visited_stay_level_even_where_every_cell_is_in_reach(spark, tight_limits, size):
     placed, tiers = divide(points_of(spark, np.random.default_rng(4).random((size, 40)), ["US"] * size), fewest=6)

@@ -38,7 +38,7 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near users of the same destination per minority user, from a cheaper search."""
+    """Each minority user's five nearest of the same destination, from a search that tries near cells first."""
     return nearest_neighbours(minority_points(_points(spark, data_dir)), probes=PROBES)
 
 
