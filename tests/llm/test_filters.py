@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -23,10 +24,10 @@ def matching_windows(text: str, item: str | None) -> int:
     have, wanted = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     width = min(len(wanted), 13)
     return sum(
-        sum(a != b for a, b in zip(have[at : at + width], wanted[place:])) <= (2 if width == 13 else 0)
+        sum(a != b for a, b in zip(have[at : at + width], wanted[place:])) <= 2 * width // 13
         for at in range(len(have) - width + 1)
         for place in range(len(wanted) - width + 1)
-        if width >= 8
+        if width
     )
 
 
@@ -49,6 +50,31 @@ def test_overlaps_equal_brute_force(spark, configure, broadcast_bytes, crowded):
     assert sorted(map(tuple, flags.collect())) == expected
 
 
+@pytest.mark.parametrize("crowded", [64, 0])
+def test_items_shorter_than_a_window_are_found_at_every_length(spark, crowded):
+    # The items and their altered quotations are made up for the test.
+    items = {length: [f"i{length}w{place}" for place in range(length)] for length in range(1, 13)}
+    cases = []
+    for length, words in items.items():
+        for replaced in (places for count in range(3) for places in combinations(range(length), count)):
+            quote = " ".join("other" if place in replaced else word for place, word in enumerate(words))
+            found = [length] if len(replaced) <= (1 if length >= 7 else 0) else []
+            cases += [(quote, found), (f"{'before ' * 15}{quote} and after", found)]
+    benchmark = frame_of(spark, BENCHMARK, [{"item_id": key, "text": " ".join(words)} for key, words in items.items()])
+    docs = documents(spark, rows_of([text for text, _ in cases]))
+    flags = sorted(flag_contaminated(docs, benchmark, SpacedSeeds(crowded=crowded)).collect())
+    assert [(row.n_windows, row.item_ids) for row in flags] == [(len(found), found) for _, found in cases]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["小猫每天早上吃几条鱼，晚上又喝几碗水", "แมวสีดำกินปลากี่ตัวในหนึ่งวันและดื่มน้ำกี่ถ้วยก่อนที่มันจะเข้านอนที่บ้าน"]
+    texts = [f"请问{items[0]}呢", f"请问{items[0].replace('鱼', '虾')}呢", f"ถาม{items[1]}นะ", "小猫每天睡觉", "แมวสีดำ"]
+    benchmark = frame_of(spark, BENCHMARK, [{"item_id": number, "text": text} for number, text in enumerate(items)])
+    flags = sorted(flag_contaminated(documents(spark, rows_of(texts)), benchmark).collect())
+    assert [row.item_ids for row in flags] == [[0], [0], [1], [], []]
+
+
 def test_a_phrase_that_all_items_share_aligns_only_real_overlaps(spark):
     chance = random.Random(12)
     phrase = prose(chance, 10)

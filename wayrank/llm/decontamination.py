@@ -5,6 +5,9 @@ The masks are chosen so that, wherever the allowed substitutions fall in a windo
 unchanged tokens. Joining the seeds of both sides therefore finds every overlap. A hit fixes how an item is
 aligned with a document, and the tokens around it are then compared one by one.
 
+An item shorter than a window is one window itself. It is cut into one part more than it may have substitutions,
+so some part is unchanged, and each part is a seed.
+
 A seed from a phrase that many items share, such as the wording of a question, would align every document that
 holds the phrase with all those items. Such a *crowded* seed only marks places. The windows around them are
 joined by masks that ignore no more tokens than may be replaced, so they meet only where they really match.
@@ -22,6 +25,20 @@ from wayrank.llm.documents import texts_of, whole_text
 from wayrank.operators.skew import broadcast_if_small
 from wayrank.sources.workspace import materialize
 
+_IDEOGRAPHS = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+# Thai, Lao, Myanmar and Khmer put no spaces between words, so their vowel and tone marks end a token.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+
+# Naming a-z first spares the commonest letters the slower tests.
+_TOKEN = "|".join(
+    [
+        r"[a-z[\p{L}\p{N}\p{M}&&[^" + _IDEOGRAPHS + _UNSPACED + "]]]+",
+        f"[{_IDEOGRAPHS}]",
+        r"[\p{L}\p{N}&&[" + _UNSPACED + r"]]+\p{M}*",
+    ]
+)
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -49,24 +66,36 @@ class SpacedSeeds:
             if not any(fit.isdisjoint(replaced) for fit in fits):
                 raise ValueError(f"the masks miss a window whose tokens {replaced} are replaced")
 
-    @property
-    def shortest(self) -> int:
-        return min(map(len, self.masks))
+    def allowed(self, length: int) -> int:
+        """The substitutions among so many tokens that stay within the rate of a window."""
+        return self.substitutions * length // self.window
 
-    def exact_masks(self) -> list[str]:
-        """One mask for each way to replace tokens of a window, and one for each length of a shorter item."""
-        ways = combinations(range(self.window), self.substitutions)
-        spaced = ["".join("0" if offset in replaced else "1" for offset in range(self.window)) for replaced in ways]
-        return spaced + ["1" * length for length in range(self.shortest, self.window)]
+    def part(self, length: int) -> int:
+        """The tokens in each part of an item that is shorter than a window."""
+        return length // (self.allowed(length) + 1)
+
+    def all_masks(self, short: list[int]) -> list[str]:
+        """The spaced masks, followed by those for the parts of items with the ``short`` lengths."""
+        return [*self.masks, *sorted({"1" * self.part(length) for length in short})]
+
+    def exact_masks(self, short: list[int]) -> list[str]:
+        """One mask for each way to replace tokens of a window, or of an item with one of the ``short`` lengths."""
+        return [
+            "".join("0" if offset in replaced else "1" for offset in range(length))
+            for length in (self.window, *short)
+            for replaced in combinations(range(length), self.allowed(length))
+        ]
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per alignment of a benchmark item with a document in which at least one window matches.
 
     Returns ``doc_id``, ``item_id``, the document's tokens from ``start`` up to ``end`` that the matching
-    windows span, and ``n_windows``. Tokens are lower-cased runs of letters and digits. An item shorter than
-    a window must appear whole and unchanged. One shorter than every mask, or null, is too little evidence
-    and matches nothing. The benchmark's seeds are broadcast if their measured size allows, or else shuffled.
+    windows span, and ``n_windows``. Tokens are lower-cased runs of letters and digits or, in scripts without
+    spaces, single ideographs and runs up to a vowel or tone mark. An item shorter than a window must appear
+    whole, with no higher rate of substitutions than a window: by default one from 7 tokens on, and none below.
+    Only an item without tokens matches nothing. The benchmark's seeds are broadcast if their measured size
+    allows, or else shuffled.
     """
     texts = texts_of(docs)
     items = benchmark.select("item_id", _tokens(whole_text()).alias("wanted")).distinct()
@@ -102,28 +131,30 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
 def _alignments(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The distinct ``doc_id``, ``item`` and ``shift`` (where the item starts in the document) that seeds suggest."""
     text_tokens, item_tokens = _tokens(F.col("text")), F.col("wanted")
-    item_seeds = materialize(_seeds(items, "item", item_tokens, seeds, whole_only=True))
+    lengths = items.select(F.size(item_tokens).alias("length")).where(f"length BETWEEN 1 AND {seeds.window - 1}")
+    short = sorted(row.length for row in lengths.distinct().collect())
+    item_seeds = materialize(_seeds(items, "item", item_tokens, seeds, short, whole_only=True))
     crowded = broadcast_if_small(item_seeds.groupBy("seed").count().where(f"count > {seeds.crowded}").select("seed"))
     rare = item_seeds.join(crowded, "seed", "left_anti").withColumnRenamed("at", "item_at")
     lookup = rare.unionByName(crowded.withColumn("item_at", F.lit(0)), allowMissingColumns=True)
-    hits = _seeds(texts, "doc_id", text_tokens, seeds).join(broadcast_if_small(lookup), "seed")
+    hits = _seeds(texts, "doc_id", text_tokens, seeds, short).join(broadcast_if_small(lookup), "seed")
     hits = hits.selectExpr("doc_id", "item", "at - item_at AS shift").distinct()
     if crowded.isEmpty():
         return hits
 
     hits = materialize(hits)
     marked = hits.where("item IS NULL").withColumnRenamed("shift", "at")
-    in_texts = _windows_around(marked, texts, "doc_id", text_tokens, seeds)
-    in_items = _windows_around(item_seeds.join(crowded, "seed"), items, "item", item_tokens, seeds)
+    in_texts = _windows_around(marked, texts, "doc_id", text_tokens, seeds, short)
+    in_items = _windows_around(item_seeds.join(crowded, "seed"), items, "item", item_tokens, seeds, short)
     in_items = in_items.where(f"size(tokens) = {seeds.window} OR at = 0")
-    item_side = _exact_seeds(in_items, seeds).where("whole").selectExpr("seed", "window AS item_window")
-    pairs = _exact_seeds(in_texts, seeds).join(broadcast_if_small(item_side), "seed")
+    item_side = _exact_seeds(in_items, seeds, short).where("whole").selectExpr("seed", "window AS item_window")
+    pairs = _exact_seeds(in_texts, seeds, short).join(broadcast_if_small(item_side), "seed")
     matched = (
         in_texts.select("doc_id", "at", "window")
         .join(broadcast_if_small(pairs.select("window", "item_window").distinct()), "window")
@@ -133,9 +164,12 @@ def _alignments(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataF
     return hits.where("item IS NOT NULL").union(matched).distinct()
 
 
-def _windows_around(places: DataFrame, rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds) -> DataFrame:
+def _windows_around(
+    places: DataFrame, rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds, short: list[int]
+) -> DataFrame:
     """``key``, ``at``, ``tokens`` and their hash ``window``, for each window that can hold a seed at those places."""
-    firsts = F.expr(f"explode(sequence(greatest(at - {seeds.window - seeds.shortest}, 0), at)) AS at")
+    shortest = min(map(len, seeds.all_masks(short)))
+    firsts = F.expr(f"explode(sequence(greatest(at - {seeds.window - shortest}, 0), at)) AS at")
     starts = places.select(key, firsts).groupBy(key).agg(F.collect_set("at").alias("starts"))
     windows = (
         rows.join(broadcast_if_small(starts), key)
@@ -146,9 +180,10 @@ def _windows_around(places: DataFrame, rows: DataFrame, key: str, tokens: Column
     return materialize(windows.withColumn("window", F.xxhash64("tokens")))
 
 
-def _exact_seeds(windows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _exact_seeds(windows: DataFrame, seeds: SpacedSeeds, short: list[int]) -> DataFrame:
     """The ``seed`` of each distinct ``window`` under each exact mask that fits, and whether that spans it ``whole``."""
-    masked = windows.select("window", "tokens").distinct().withColumn("mask", F.explode(F.lit(seeds.exact_masks())))
+    masks = F.lit(seeds.exact_masks(short))
+    masked = windows.select("window", "tokens").distinct().withColumn("mask", F.explode(masks))
     return masked.where("length(mask) <= size(tokens)").selectExpr(
         "window",
         "xxhash64(mask, filter(tokens, (token, i) -> substring(mask, i + 1, 1) = '1')) AS seed",
@@ -156,20 +191,28 @@ def _exact_seeds(windows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _seeds(rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds, whole_only: bool = False) -> DataFrame:
+def _seeds(
+    rows: DataFrame, key: str, tokens: Column, seeds: SpacedSeeds, short: list[int], whole_only: bool = False
+) -> DataFrame:
     """``key``, ``at`` and ``seed`` for each mask at each token.
 
-    A mask that runs past the end hashes fewer tokens, so it can meet no seed of a ``whole_only`` side. The
-    outer explosion keeps the optimizer from adding an emptiness filter, which would tokenize everything again.
+    A mask that runs past the end hashes fewer tokens, so it can meet no seed of a ``whole_only`` side. On
+    that side, a row with one of the ``short`` lengths has just the seeds of its parts. The outer explosion
+    keeps the optimizer from adding an emptiness filter, which would tokenize everything again.
     """
     hashed = rows.select(key, F.transform(tokens, lambda token: F.xxhash64(token)).alias("hashes"))
     placed = hashed.select(key, "hashes", F.posexplode_outer("hashes").alias("at", "hash"))
 
+    def applies(number: int, mask: str) -> Column:
+        at, size = F.col("at"), F.size("hashes")
+        is_part = size.isin([length for length in short if seeds.part(length) == len(mask)]) & (at % len(mask) == 0)
+        return (at + len(mask) <= size) & (size >= seeds.window if number < len(seeds.masks) else is_part)
+
     def seed(number: int, mask: str) -> Column:
         value = F.xxhash64(F.lit(number), *(F.get("hashes", F.col("at") + offset) for offset in _ones(mask)))
-        return F.when(F.col("at") + len(mask) <= F.size("hashes"), value) if whole_only else value
+        return F.when(applies(number, mask), value) if whole_only else value
 
-    each = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
+    each = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.all_masks(short))))
     return placed.select(key, "at", F.explode(each).alias("seed")).dropna(subset="seed")
 
 
@@ -185,7 +228,7 @@ def _verified(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
     windows = compared.where("width <= length").withColumn("at", F.expr("explode(sequence(0, length - width))"))
     differing = F.size(F.array_remove(F.slice("same", F.col("at") + 1, F.col("width")), True))
-    allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.expr(f"{seeds.substitutions} * width div {seeds.window}")
     return (
         windows.where(differing <= allowed)
         .groupBy("doc_id", "item_id", "shift")
