@@ -17,7 +17,7 @@ from wayrank.models.action_terms import ActionInputs, ActionTermLearner
 from wayrank.models.base import softmax
 from wayrank.models.boosting import BoostedTrees
 from wayrank.models.forest import RandomForest
-from wayrank.models.histograms import TreeSettings
+from wayrank.models.histograms import TreeSettings, row_type
 from wayrank.models.leaf_table import LeafTableModel
 from wayrank.models.logistic import Logistic
 from wayrank.models.scans import TrainingRows
@@ -123,6 +123,22 @@ def test_what_sets_two_percent_of_the_rows_apart_is_learned(spark, rare):
     assert chances[:400, 0].min() > 0.9 and chances[400:, 0].max() < 0.01
 
 
+def test_a_small_training_set_is_divided_among_tasks_without_copies(points, monkeypatch):
+    layouts, scan = [], TrainingRows.scan
+
+    def watched(rows: TrainingRows, *arguments):
+        sizes = rows.frame.groupBy(F.spark_partition_id()).agg(F.sum(F.length("rows")))
+        layouts.append((rows.tasks, [size for _, size in sizes.collect()]))
+        return scan(rows, *arguments)
+
+    monkeypatch.setattr(TrainingRows, "scan", watched)
+    BoostedTrees(rounds=2, tree=TreeSettings(max_depth=2), checkpoint_rounds=1).fit(points)
+    assert len(layouts) == 4
+    for tasks, sizes in layouts:
+        assert tasks == len(sizes) >= 2
+        assert sum(sizes) == 3_000 * row_type(len(INPUTS), len(CLASSES)).itemsize
+
+
 def test_sums_are_the_same_when_merged_in_two_steps(spark):
     rows = TrainingRows(spark.range(0, 1_000, 1, 7), tasks=7, fan_in=2)
     totals = rows.scan(lambda batch: [(0, np.array([len(batch)])), (5, batch["id"].to_numpy().sum(keepdims=True))], 2)

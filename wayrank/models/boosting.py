@@ -12,7 +12,6 @@ splits. Two things keep the scans few:
 That model takes 306 scans, every one of them over all training rows.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -27,20 +26,17 @@ from wayrank.models.binning import Bins, fit_bins, merge_histograms
 from wayrank.models.histograms import Pass, TreeSettings, row_type
 from wayrank.models.scans import TrainingRows, task_count
 from wayrank.models.trees import BoostedModel, Tree
-from wayrank.session import share_of_cores
 
 # A task's histograms weigh as much as a few hundred thousand rows, so smaller shares are not worth merging.
 ROWS_PER_SHARE = 250_000
 
-_FEWEST_ROWS_PER_LANE = 2_000
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """A learner of boosted trees.
 
-    Rows are stored anew with their scores every ``checkpoint_rounds``, and are divided among tasks in shares of
-    at least ``rows_per_share``. Neither affects the model.
+    Rows are stored anew with their scores every ``checkpoint_rounds``, and are divided among two tasks or more,
+    aiming at ``rows_per_share`` each. Neither affects the model.
     """
 
     rounds: int = 300
@@ -60,14 +56,14 @@ class BoostedTrees:
         classes, weights = list(sizes), np.array(class_weights(sizes, self.balanced))
         base = np.log(weights * list(sizes.values()) / sum(sizes.values()))
         bins = fit_bins(points, self.max_bins)
-        shares, lanes = self._layout(points, sum(sizes.values()))
-        rows = TrainingRows(_binned(points, classes, bins, base, shares, lanes), shares)
+        shares = task_count(points, sum(sizes.values()), self.rows_per_share)
+        rows = TrainingRows(_binned(points, classes, bins, base, shares), shares)
 
         finished, growing, stored = [], {}, 0
         for number in range(self.rounds + self.tree.max_depth):
             if number < self.rounds:
                 growing[number] = Tree.seedling()
-            scan = Pass(self.tree, bins.fullest, weights, lanes, finished[stored:], growing)
+            scan = Pass(self.tree, bins.fullest, weights, finished[stored:], growing)
             if len(scan.finished) >= self.checkpoint_rounds:
                 rows, stored = rows.updated(scan.update_scores), len(finished)
                 scan = replace(scan, finished=[])
@@ -78,28 +74,20 @@ class BoostedTrees:
                     growing[tree_no].add_level(*decision)
         return BoostedModel(classes, base, [_in_feature_units(tree, bins.edges) for tree in finished])
 
-    def _layout(self, points: DataFrame, rows: int) -> tuple[int, int]:
-        """Shares of the rows, and lanes: where cores are left over, each share's trees are dealt among them."""
-        shares = task_count(points, rows, self.rows_per_share, fewest_tasks=1)
-        spare = share_of_cores(points.sparkSession) // shares
-        return shares, max(1, min(spare, self.tree.max_depth, math.ceil(rows / _FEWEST_ROWS_PER_LANE)))
-
 
-def _binned(points: DataFrame, classes: list[str], bins: Bins, base: np.ndarray, shares: int, lanes: int) -> DataFrame:
-    """The rows that scans read, with the scores before any tree: a batch to a cell, and a copy for each lane."""
+def _binned(points: DataFrame, classes: list[str], bins: Bins, base: np.ndarray, shares: int) -> DataFrame:
+    """The rows that scans read, with the scores before any tree: a batch to a cell."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.empty(len(batch), row_type(len(bins.edges), len(classes)))
             rows["bins"], rows["scores"] = bins.encode(batch["features"]), base
             rows["code"], rows["lot"] = batch["code"].to_numpy(), batch["lot"].to_numpy().view(np.uint64)
-            tasks = batch["share"][0].as_py() * lanes + np.arange(lanes, dtype=np.int32)
-            yield pa.record_batch({"rows": [rows.tobytes()] * lanes, "task": tasks})
+            yield pa.record_batch({"rows": [rows.tobytes()]})
 
     coded = points.select("features", class_code("label", classes).alias("code"), F.xxhash64("id").alias("lot"))
     shared = coded.withColumn("share", F.pmod("lot", shares).cast("int")).repartitionById(shares, "share")
-    encoded = shared.sortWithinPartitions("lot").mapInArrow(encode, "rows binary, task int")
-    return encoded.repartitionById(shares * lanes, "task") if lanes > 1 else encoded
+    return shared.sortWithinPartitions("lot").mapInArrow(encode, "rows binary")
 
 
 def _in_feature_units(tree: Tree, edges: list[np.ndarray]) -> Tree:

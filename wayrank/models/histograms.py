@@ -42,7 +42,7 @@ def row_type(features: int, classes: int) -> np.dtype:
 
 @dataclass(frozen=True)
 class Pass:
-    """The work of one scan. A stored cell holds ``rows``, and its ``task`` says which of the ``lanes`` it is for.
+    """The work of one scan. A stored cell holds a batch of ``rows``.
 
     Each ``growing`` tree gains one level or, once it is deep enough, its leaves. ``finished`` are the
     trees that the stored scores don't include yet.
@@ -51,7 +51,6 @@ class Pass:
     settings: TreeSettings
     fullest_bins: np.ndarray
     class_weights: np.ndarray
-    lanes: int
     finished: list[Tree]
     growing: dict[int, Tree]
 
@@ -65,22 +64,20 @@ class Pass:
             rows = self._rows(cell).copy()
             rows["scores"] = self._scores(rows)
             cells.append(rows.tobytes())
-        return pa.record_batch({"rows": cells, "task": batch["task"]})
+        return pa.record_batch({"rows": cells})
 
     def sums(self, batch: pa.RecordBatch) -> Keyed:
-        """One histogram per growing tree of this lane: slope and curvature of every class, and rows.
+        """One histogram per growing tree: slope and curvature of every class, and rows.
 
         Curvature is taken twice over, which bounds the true one. A grown tree's cells are just its leaves.
         """
         rows = np.concatenate([self._rows(cell) for cell in batch["rows"]])
-        x, codes, lane = rows["bins"].copy(), rows["code"], batch["task"][0].as_py() % self.lanes
+        x, codes = rows["bins"].copy(), rows["code"]
         chances, weights = softmax(self._scores(rows)).T.copy(), self.class_weights[codes]
         slopes = weights * (chances - (codes == np.arange(len(chances))[:, None]))
         amounts = np.vstack([slopes, weights * 2 * chances * (1 - chances), np.ones(len(x))])
 
         for number, tree in self.growing.items():
-            if tree.depth % self.lanes != lane:
-                continue
             scrambled = rows["lot"] * np.uint64(self._chance(number, _FOR_ROWS).bit_generator.random_raw() | 1)
             drawn = np.flatnonzero(scrambled <= self.settings.row_sample * 2.0**64)
             sample, sampled = x.take(drawn, axis=0), amounts.take(drawn, axis=1)

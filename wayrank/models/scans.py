@@ -26,10 +26,10 @@ _FAN_IN = 256
 _ARRAYS = struct(key=LONG, array=BinaryType())
 
 
-def task_count(points: DataFrame, rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK, fewest_tasks: int = 2) -> int:
+def task_count(points: DataFrame, rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK) -> int:
     """Into how many partitions to divide this many training rows."""
     cores = share_of_cores(points.sparkSession)
-    return max(fewest_tasks, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return max(2, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 class TrainingRows:
@@ -57,24 +57,18 @@ class TrainingRows:
     ) -> dict[int, np.ndarray]:
         """Add up, key by key, the arrays that ``sums_of`` makes of each batch; return what ``decide`` says.
 
-        Each task sends one array per key. The ``keys`` are spread over reducers, where ``decide`` runs. If a
-        key's rows are few enough for one task, there is nothing to merge, and that task decides.
+        Each task sends one array per key. The ``keys`` are spread over reducers, where ``decide`` runs.
         """
 
         def own_sums(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
             return _added((pair for batch in batches for pair in sums_of(batch)), add)
 
-        def decided(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-            return _packed({key: decide(key, total) for key, total in totals.items()})
-
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _packed(_added(_unpacked(batches), add))
 
         def merge_and_decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return decided(_added(_unpacked(batches), add))
+            return _packed({key: decide(key, total) for key, total in _added(_unpacked(batches), add).items()})
 
-        if self.tasks == 1:
-            return _collected(self.frame.mapInArrow(lambda batches: decided(own_sums(batches)), _ARRAYS))
         sums = self.frame.mapInArrow(lambda batches: _packed(own_sums(batches)), _ARRAYS)
         reducers = min(self.tasks, keys)
         if self.tasks > self.fan_in:
