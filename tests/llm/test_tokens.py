@@ -109,6 +109,25 @@ def test_packing_uses_every_token_once_and_leaves_no_gap(spark, byte_tokenizer,
     assert as_ids(b"".join(row["ids"] for row in sequences)) == stream + [7] * (-len(stream) % 256)
 
 
+def test_each_of_many_sources_keeps_its_own_pace(spark, byte_tokenizer):
+    rows = [{"doc_id": number, "text": "word " * 20, "source": f"site{number}"} for number in range(300)]
+    rows[0]["source"] = None
+    pieces = pack_by_mixture(documents(spark, rows), byte_tokenizer, 1, window=300).collect()
+    tokens = len(whole_text_encoder(byte_tokenizer)("word " * 20)) + 1
+    expected = [(number, row["source"], 1) for number in range(tokens) for row in rows]
+    assert Counter((piece.sequence_id, piece.source, piece.length) for piece in pieces) == Counter(expected)
+
+
+@pytest.mark.parametrize("shares", [None, {"books": 0.7, "news": 0.002, "code": 0, "absent": 0.1}])
+def test_scheduling_in_a_table_gives_the_same_pieces(spark, byte_tokenizer, shares):
+    chance = random.Random(5)
+    docs = documents(spark, rows_of([prose(chance, chance.randint(1, 90)) for _ in range(100)]))
+    in_memory, in_table = (
+        pack_by_mixture(docs, byte_tokenizer, 1, 100, shares, max_queues=most, block_tokens=2_000) for most in (256, 2)
+    )
+    assert sorted(in_memory.collect()) == sorted(in_table.collect())
+
+
 def test_every_window_has_the_target_mixture_whatever_the_partitioning(spark, byte_tokenizer):
     chance, shares = random.Random(4), {"books": 0.5, "code": 0.3, "web": 0.195, "news": 0.005}
     docs = documents(spark, rows_of([prose(chance, chance.randint(1, 90)) for _ in range(300)]))

@@ -7,6 +7,9 @@ the rest over as its deficit. What the rounds send is cut into windows, so only
 After ``r`` rounds a queue has sent ``floor(r * quantum)`` tokens, or all that it has. A task therefore knows
 every deficit at any point from the queues' totals alone, and continues the one global schedule exactly where
 the task before it stops. The result is that of a sequential run, for any partitioning.
+
+With very many sources, no task could go through all other queues for each of its own. The queues then stay in a
+table, and a running total over all their turns gives the same schedule.
 """
 
 from collections.abc import Mapping
@@ -17,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayrank.functions.sql import literal_array
 from wayrank.llm.arrays import from_cells, ranges, reuse_freed_memory, run_starts, to_cells
 from wayrank.llm.documents import parts_for
 from wayrank.llm.tokens import Encoder, encode_documents
+from wayrank.operators.ordering import ranged_total
+from wayrank.operators.skew import broadcast_if_small
+from wayrank.sources.tables import small_frame
 from wayrank.sources.workspace import materialize
 
 BLOCK_TOKENS = 2 << 20
@@ -86,9 +91,9 @@ def pack_by_mixture(
 
     ``shares`` gives sources their part of every window. The other sources split what is left in proportion
     to their tokens; by default, then, every window mirrors the corpus. Every token is used exactly once, so
-    the share of a source that has run out passes to the others. Beyond the named sources, the ``max_queues``
-    largest get a queue each, and the rest wait in one queue with the rows that have no source. Within a
-    queue, documents are shuffled by ``seed``.
+    the share of a source that has run out passes to the others. Every source has a queue of its own, as have
+    the rows without a source. Within a queue, documents are shuffled by ``seed``. Up to ``max_queues`` queues are
+    scheduled in each task's memory, and more than that in a table; this doesn't affect the result.
 
     A null or empty text is just ``end_id``, and a long one spans many sequences. Repeated rows are each
     packed. Rows without an id are left out, and other columns are ignored.
@@ -101,27 +106,33 @@ def pack_by_mixture(
     sourced = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"))
     tokens = materialize(encode_documents(sourced, encoder, end_id, ["source"]))
     lengths = materialize(tokens.drop("ids"))
-    names, schedule = _plan_queues(lengths, shares, window, max_queues)
+    queues, all_tokens = _plan_queues(lengths, shares)
+    first = queues.orderBy("source").limit(max_queues + 1).collect()
+    in_memory, numbers = len(first) <= max_queues, {queue.source: number for number, queue in enumerate(first)}
+    schedule = Schedule.of([q.total for q in first], [q.share for q in first], window) if in_memory else None
 
     # Blocks are ranges of the shuffled order, so each holds one stretch of every queue, however large a source is.
-    blocks = parts_for(docs.sparkSession, int(schedule.totals.sum()), block_tokens)
+    blocks = parts_for(docs.sparkSession, all_tokens, block_tokens)
     rank = f"shiftrightunsigned(xxhash64(doc_id, {seed}), 2)"
-    placement = {
-        "queue": F.coalesce(F.array_position(literal_array(names, "string"), F.col("source")), F.lit(0)),
-        "rank": F.expr(rank),
-        "block": F.expr(f"{rank} div {(1 << 62) // blocks + 1}"),
-    }
+    placement = {"rank": F.expr(rank), "block": F.expr(f"{rank} div {(1 << 62) // blocks + 1}")}
     queued = tokens.withColumns(placement)
-    sizes = lengths.withColumns(placement).groupBy("block", "queue").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("queue").orderBy("block")) - F.col("size")
-    places = sizes.select("block", "queue", before).toDF("of_block", "of_queue", "before")
+    sizes = lengths.withColumns(placement).groupBy("block", "source").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("block")) - F.col("size")
+    stretches = sizes.withColumn("before", before)
+    places = stretches if in_memory else _all_turns(stretches, queues, window)
+    places = places.withColumnsRenamed({"block": "of_block", "source": "of_source"})
+
+    def turns_of(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        if not in_memory:
+            return own["before"].to_numpy(), own["ahead"].to_numpy()
+        (stretch,) = own.to_pylist()
+        return schedule.turns(numbers[stretch["of_source"]], stretch["before"], stretch["before"] + stretch["size"])
 
     def cut(rows: pa.Table, starts: pa.Table) -> pa.Table:
         reuse_freed_memory()
-        rows = rows.sort_by([(name, "ascending") for name in ("queue", "rank", "doc_id", "source", "ids")])
-        firsts = run_starts(rows["queue"].to_numpy()).tolist()
-        stretches = zip(firsts, [*firsts[1:], len(rows)], starts.sort_by("of_queue")["before"].to_pylist())
-        return pa.concat_tables(_pieces(rows[a:b], at, schedule, window, id_type) for a, b, at in stretches)
+        pairs = zip(_split(rows, "source", "rank", "doc_id", "ids"), _split(starts, "of_source", "before"), strict=True)
+        pieces = pa.concat_tables(_pieces(queue, *turns_of(own), window, id_type) for queue, own in pairs)
+        return pieces if in_memory else pieces.combine_chunks()
 
     return queued.groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(cut, _PIECES)
 
@@ -139,23 +150,57 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _plan_queues(lengths: DataFrame, shares: dict, window: int, max_queues: int) -> tuple[list[str], Schedule]:
-    """The sources with a queue of their own, numbered from 1, and the schedule. Queue 0 takes all others."""
-    sizes = materialize(lengths.groupBy("source").agg(F.sum("n_tokens").alias("size")))
-    ranked = sizes.dropna().orderBy(F.col("source").isin(list(shares)).desc(), F.desc("size"), "source")
-    own = dict(sorted(ranked.limit(len(shares) + max_queues).collect()))
-    totals = {None: (sizes.agg(F.sum("size")).first()[0] or 0) - sum(own.values()), **own}
-    unnamed = sum(size for name, size in totals.items() if name not in shares)
+def _plan_queues(lengths: DataFrame, shares: dict) -> tuple[DataFrame, int]:
+    """Each ``source`` with its ``total`` of tokens and its ``share`` of a window, and the sum of the totals."""
+    given = [(name, float(share)) for name, share in shares.items()]
+    given = F.broadcast(small_frame(lengths.sparkSession, given, "name string, given double"))
+    totals = lengths.groupBy("source").agg(F.sum("n_tokens").alias("total"))
+    totals = materialize(totals.join(given, F.expr("source <=> name"), "left"))
+    all_tokens, unnamed, named = totals.selectExpr(
+        "coalesce(sum(total), 0)", "coalesce(sum(total) FILTER (WHERE given IS NULL), 0)", "collect_list(given)"
+    ).first()
     left = max(0, 1 - sum(shares.values())) / max(unnamed, 1)
-    wanted = [shares.get(name, left * size) for name, size in totals.items()]
-    return list(own), Schedule.of(list(totals.values()), wanted, window)
+    share = F.coalesce("given", left * F.col("total")) / (sum(sorted(named)) + left * unnamed or 1)
+    return totals.select("source", "total", share.alias("share")), all_tokens
+
+
+def _all_turns(stretches: DataFrame, queues: DataFrame, window: int) -> DataFrame:
+    """Per turn: ``block``, ``source``, and the tokens sent by its queue ``before`` it and by others ``ahead`` of it."""
+    one = 1 << _FRACTION_BITS
+    quanta = queues.selectExpr("source AS name", f"greatest(bigint(rint(share * {window * one})), 1) AS quantum")
+
+    def round_of(token: str) -> str:
+        return f"(({token} + 1) * {one} - 1) div quantum"
+
+    # A queue that earns under a token a round sits most rounds out, so its turns are listed by token.
+    rounds = f"sequence({round_of('before')}, {round_of('before + size - 1')})"
+    steps = f"explode(if(quantum < {one}, sequence(before, before + size - 1), {rounds})) AS step"
+    start = f"greatest(round * quantum div {one}, before)"
+    end = f"least((round + 1) * quantum div {one}, before + size)"
+    tasks = parts_for(queues.sparkSession, queues.agg(F.sum("total")).first()[0], BLOCK_TOKENS)
+    turns = (
+        stretches.join(broadcast_if_small(quanta), F.expr("source <=> name"))
+        .repartition(tasks, "block", "source")
+        .selectExpr("*", steps)
+        .selectExpr("*", f"if(quantum < {one}, {round_of('step')}, step) AS round")
+        .selectExpr("block", "source", "round", f"{start} AS before", f"{end} - {start} AS size")
+    )
+    sent = ranged_total(turns, "sent", ["round", "source", "before"], weight="size")
+    return sent.selectExpr("block", "source", "before", "sent - size - before AS ahead")
+
+
+def _split(rows: pa.Table, key: str, *order: str) -> list[pa.Table]:
+    """The sorted rows of each value of ``key``, null included, in the order of those values."""
+    rows = rows.sort_by([(name, "ascending") for name in (key, *order)])
+    firsts = run_starts(rows[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()).tolist()
+    return [rows[a:b] for a, b in zip(firsts, [*firsts[1:], len(rows)])]
 
 
-def _pieces(rows: pa.Table, start: int, schedule: Schedule, window: int, id_type: np.dtype) -> pa.Table:
-    """Cut consecutive documents of one queue at the ends of documents, turns and windows."""
+def _pieces(rows: pa.Table, turns: np.ndarray, ahead: np.ndarray, window: int, id_type: np.dtype) -> pa.Table:
+    """Cut consecutive documents of one queue at the ends of documents and windows, and where others come between."""
     ids, bounds = from_cells(rows["ids"], id_type)
-    turns, ahead = schedule.turns(rows["queue"][0].as_py(), start, start + len(ids))
-    turns, shifts = turns - start, ahead + start
+    start, interrupted = turns[0], run_starts(ahead)
+    turns, shifts = turns[interrupted] - start, ahead[interrupted] + start
     first_window, last_window = (turns + shifts) // window, (np.append(turns[1:], len(ids)) - 1 + shifts) // window
     crossings = last_window - first_window
     window_starts = ranges(first_window + 1, crossings) * window - np.repeat(shifts, crossings)
