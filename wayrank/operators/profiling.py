@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from wayrank import settings
 from wayrank.domain import LABEL, LEAKAGE_COLUMNS, TOP_K
 from wayrank.functions.sql import exprs
 from wayrank.operators.events import flag_active_users
 from wayrank.operators.ordering import number_rows
 from wayrank.operators.quality import is_missing
 from wayrank.operators.quantiles import exact_quantiles
+from wayrank.operators.skew import aggregate_per_key
 from wayrank.sources.tables import small_frame
 from wayrank.sources.workspace import materialize
 
@@ -44,18 +46,29 @@ def null_profile(frame: DataFrame) -> DataFrame:
 
 def duplicate_counts(keys: DataFrame) -> DataFrame:
     """One row that says how many rows of ``keys`` repeat another in every column."""
-    return (
-        keys.groupBy(*keys.columns)
-        .agg(F.expr("count(*) AS _copies"))
-        .selectExpr(
-            "coalesce(sum(_copies), 0) AS row_count",
-            "count(*) AS distinct_keys",
-            "coalesce(sum(_copies - 1), 0) AS excess",
-            "count_if(_copies > 1) AS repeated_keys",
-        )
+    return copy_counts(keys).selectExpr(
+        "coalesce(sum(_copies), 0) AS row_count",
+        "count(*) AS distinct_keys",
+        "coalesce(sum(_copies - 1), 0) AS excess",
+        "count_if(_copies > 1) AS repeated_keys",
     )
 
 
+def copy_counts(keys: DataFrame) -> DataFrame:
+    """Each distinct row of ``keys`` with its number of ``_copies``.
+
+    Counting before the shuffle would hold a whole input split of mostly distinct rows in memory. So rows are hashed
+    into small buckets and shuffled as they are; only a bucket that copies make hot is counted first.
+    """
+    buckets = 1 + 8 * keys.count() // settings.GROUP_ROWS.get(keys.sparkSession)
+    bucketed = keys.withColumn("_bucket", F.pmod(F.xxhash64(*keys.columns), buckets))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("_bucket", *keys.columns).agg(F.expr("count(*) AS _copies"))
+
+    return aggregate_per_key(bucketed, "_bucket", counted).drop("_bucket")
+
+
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Users per non-null value of each text column, placed from the most common; ties go by value."""
     counts = (
