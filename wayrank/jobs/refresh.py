@@ -8,29 +8,18 @@ that it touches. If they are few, the filter reaches the files; otherwise the st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayrank.operators.session_stats import (
-    COUNTED,
-    DISTINCT_COUNTS,
-    INTENTS,
-    MODES,
-    SESSION_STATS,
-    count_values,
-    stats_of_counts,
-)
-from wayrank.operators.skew import broadcast_if_small, inline_rows
+from wayrank.operators.gathered_stats import STAT_TYPES, stats_of_gathered_counts
+from wayrank.operators.session_stats import COUNTED, count_values, stats_of_counts
+from wayrank.operators.skew import aggregate_per_key, broadcast_if_small, inline_rows
 from wayrank.schemas import DOUBLE, LONG, TEXT, struct
 from wayrank.sources import editions
 from wayrank.sources.inputs import read_events
 from wayrank.sources.keyed_table import KeyedTable
+from wayrank.sources.tables import small_frame
 from wayrank.sources.workspace import materialize, releasing_checkpoints
 
 _STORED_COUNTS = struct(user_id=TEXT, facet=TEXT, text=TEXT, value=DOUBLE, count=LONG, delivery=TEXT, turn=LONG)
-_STAT_TYPES = {
-    **dict.fromkeys(SESSION_STATS, DOUBLE),
-    **dict.fromkeys(("session_count", *DISTINCT_COUNTS, *INTENTS), LONG),
-    **dict.fromkeys(MODES, TEXT),
-}
-_STORED_STATS = struct(user_id=TEXT, **_STAT_TYPES, first_delivery=TEXT, last_delivery=TEXT)
+_STORED_STATS = struct(user_id=TEXT, **STAT_TYPES, first_delivery=TEXT, last_delivery=TEXT)
 
 
 class SessionStatsStore:
@@ -54,11 +43,9 @@ class SessionStatsStore:
                 count_values(events).orderBy(*COUNTED).withColumns(origin).write.parquet(edition.part("rows"))
 
         with releasing_checkpoints():
-            first = F.min(F.struct("turn", "delivery")).alias("first")
-            merged = self._counts_of_users_in(delivery).groupBy(*COUNTED).agg(F.sum("count").alias("count"), first)
-            merged = materialize(merged)
-            firsts = merged.groupBy("user_id").agg(F.min("first")["delivery"].alias("first_delivery"))
-            stats = stats_of_counts(merged).join(firsts, "user_id")
+            stats = aggregate_per_key(self._counts_of_users_in(delivery), "user_id", _ordinary_stats, _hot_stats)
+            turns = [(edition.number, edition.tag) for edition in editions.published(self._spark, self._counts)]
+            stats = stats.join(F.broadcast(small_frame(self._spark, turns, "turn long, first_delivery string")), "turn")
             self._stats.upsert(stats.withColumn("last_delivery", F.lit(delivery)), delivery)
 
     def outcomes(self, delivery: str) -> DataFrame:
@@ -83,6 +70,21 @@ class SessionStatsStore:
         return delivered.union(others.join(broadcast_if_small(touched), "user_id", "left_semi"))
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*COUNTED).agg(F.sum("count").alias("count"), F.min("turn").alias("turn"))
+
+
+def _ordinary_stats(counts: DataFrame) -> DataFrame:
+    """Each user's statistics and first ``turn``, from counts that are partitioned by user."""
+    return stats_of_gathered_counts(_added_up(counts), least="turn")
+
+
+def _hot_stats(counts: DataFrame) -> DataFrame:
+    """The same for users with too many counts for one task."""
+    merged = materialize(_added_up(counts))
+    return stats_of_counts(merged).join(merged.groupBy("user_id").agg(F.min("turn").alias("turn")), "user_id")
+
+
 def refresh_session_stats(spark: SparkSession, sessions: str, delivery: str, store: str) -> None:
     """Merge a named delivery of events into the stored per-user statistics."""
     SessionStatsStore(spark, store).merge(read_events(spark, sessions), delivery)
