@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank import settings
-from wayrank.operators.behaviour import behaviour_features
+from wayrank.operators.behaviour import behaviour_features, behaviour_of
 
 
 def clicks(spark, rows: int) -> DataFrame:
@@ -21,3 +21,10 @@ def test_events_per_task_stay_level_as_the_clickstream_grows(spark, configure, r
     configure({settings.TASK_ROWS.key: 500})
     sizes = events_per_task(behaviour_features(clicks(spark, rows)))
     assert sum(sizes) == rows and max(sizes) < 1_000
+
+
+def test_tasks_stay_small_for_the_events_of_chosen_users(spark, configure):
+    configure({settings.TASK_ROWS.key: 500})
+    users = spark.range(800).selectExpr("string(id) AS id")
+    sizes = events_per_task(behaviour_of(users, clicks(spark, 16_000)))
+    assert sum(sizes) == 8_000 and max(sizes) < 1_000
