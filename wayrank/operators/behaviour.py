@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayrank.functions.sql import exprs
-from wayrank.operators.events import UNKNOWN, add_event_time, drop_resent, fill_missing
+from wayrank.operators.events import UNKNOWN, add_event_time, drop_resent, drop_resent_in_small_tasks, fill_missing
 from wayrank.operators.quality import require_columns
-from wayrank.operators.skew import aggregate_per_key, is_small
+from wayrank.operators.skew import Step, aggregate_per_key, is_small
 from wayrank.schemas import SESSION_EVENTS
 from wayrank.sources.workspace import materialize
 
@@ -106,10 +106,10 @@ def _per_user(events: DataFrame, deduplicate: bool, totals) -> DataFrame:
     require_columns(events, SESSION_EVENTS.required, "events")
     stand_ins = {name: F.lit(value) for name, (value, _) in _OPTIONAL.items() if name not in events.columns}
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        return totals(add_event_time(drop_resent(rows) if deduplicate else rows).withColumns(stand_ins))
+    def summary(distinct: Step) -> Step:
+        return lambda rows: totals(add_event_time(distinct(rows) if deduplicate else rows).withColumns(stand_ins))
 
-    return aggregate_per_key(fill_missing(events), "user_id", summarise)
+    return aggregate_per_key(fill_missing(events), "user_id", summary(drop_resent), summary(drop_resent_in_small_tasks))
 
 
 def _all_totals(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayrank.functions.dates import exact_time
 from wayrank.operators.ordering import ranged_total
-from wayrank.operators.skew import by_group_size
+from wayrank.operators.skew import by_group_size, tasks_for
 from wayrank.schemas import SESSION_FILES, TEXT
 
 UNKNOWN = "Unknown"
@@ -36,6 +36,20 @@ def drop_resent(filled: DataFrame) -> DataFrame:
     return filled.groupBy(*compared).agg(F.expr("min(seq) AS seq"))
 
 
+def drop_resent_in_small_tasks(filled: DataFrame) -> DataFrame:
+    """``drop_resent`` for users whose events fill many tasks, none of which grows with the input.
+
+    Copies are first dropped within lots, so that even an event sent millions of times is not gathered in one task.
+    """
+    tasks = tasks_for(filled)
+    if tasks == 1:
+        return drop_resent(filled)
+    compared = [name for name in EVENT_COLUMNS if name in filled.columns]
+    lots = filled.withColumn("lot", F.expr(f"pmod(xxhash64(seq), {tasks})")).repartition(tasks, "lot", *compared)
+    firsts = lots.groupBy("lot", *compared).agg(F.expr("min(seq) AS seq"))
+    return drop_resent(firsts.repartition(tasks, *compared))
+
+
 def add_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time``, which is null where the timestamp is unreadable or the column is absent."""
     timed = "timestamp" in events.columns
