@@ -34,3 +34,9 @@ def test_tasks_stay_small_as_one_user_grows(spark, cleaned, events):
     (row,) = behaviour.behaviour_features(clicks_sent_twice(spark, events)).collect()
     assert (row.total_actions, row.first_action, row.last_action) == (events, "0", str((events - 1) % 7))
     assert largest_task(cleaned[-1]) < 500
+
+
+def test_tasks_stay_small_for_a_hot_user_among_the_chosen(spark, cleaned):
+    users = spark.range(1).selectExpr("'crawler' AS id")
+    (row,) = behaviour.behaviour_of(users, clicks_sent_twice(spark, 8_000)).collect()
+    assert row.total_actions == 8_000 and largest_task(cleaned[-1]) < 500
