@@ -1,6 +1,7 @@
 """The behaviour row: what each user does, and when, over their distinct events."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wayrank.functions.sql import exprs
 from wayrank.operators.events import UNKNOWN, add_event_time, drop_resent, drop_resent_in_small_tasks, fill_missing
 from wayrank.operators.quality import require_columns
-from wayrank.operators.skew import Step, aggregate_per_key, is_small
+from wayrank.operators.skew import Census, Step, aggregate_per_key, is_small, take_census
 from wayrank.schemas import SESSION_EVENTS
 from wayrank.sources.workspace import materialize
 
@@ -74,14 +75,17 @@ def time_profile(events: DataFrame, deduplicate: bool = True, as_of: datetime |
     return _select(_add_pace(totals, as_of), events, TIME_PROFILE)
 
 
-def behaviour_features(events: DataFrame, deduplicate: bool = True, as_of: datetime | None = None) -> DataFrame:
+def behaviour_features(
+    events: DataFrame, deduplicate: bool = True, as_of: datetime | None = None, census: Census | None = None
+) -> DataFrame:
     """Both profiles in one row per user, from one pass, with the span as text.
 
     The features follow the columns that ``events`` has. Without timestamps, events go by ``seq``, the span
-    is ``Unknown`` and time features are 0. Features of other absent columns are left out.
+    is ``Unknown`` and time features are 0. Features of other absent columns are left out. A ``census`` of the
+    filled events by user saves the pass that counts them.
     """
     timed = "timestamp" in events.columns
-    totals = _per_user(events, deduplicate, _all_totals)
+    totals = _per_user(events, deduplicate, _all_totals, census)
     features = _add_pace(_add_action_ratios(totals), as_of)
     no_time = "NaT" if timed else UNKNOWN
     features = features.withColumns({name: F.expr(f"coalesce(string({name}), '{no_time}')") for name in SPAN})
@@ -92,24 +96,35 @@ def behaviour_of(users: DataFrame, events: DataFrame) -> DataFrame:
     """``behaviour_features`` of at least the users with these ids; recency still counts everyone's events.
 
     If the ids can be broadcast, other users' events are dropped before the shuffle. If they cannot, the join
-    would itself shuffle every event, and nothing would be saved.
+    would itself shuffle every event, and nothing would be saved. One pass finds the latest time and counts events.
     """
     require_columns(events, SESSION_EVENTS.required, "events")
     wanted = users.selectExpr("id AS user_id")
     if not is_small(wanted):
         return behaviour_features(events)
-    latest = add_event_time(events).selectExpr("max(event_time)").first()[0]
-    return behaviour_features(fill_missing(events).join(F.broadcast(wanted), "user_id", "left_semi"), as_of=latest)
+
+    def of_wanted(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(wanted), "user_id", "left_semi")
+
+    filled = fill_missing(events)
+    activity = materialize(
+        add_event_time(filled).groupBy("user_id").agg(*exprs("count(*) AS count", "max(event_time) AS latest"))
+    )
+    latest = activity.selectExpr("max(latest)").first()[0]
+    return behaviour_features(of_wanted(filled), as_of=latest, census=take_census(of_wanted(activity), "user_id"))
 
 
-def _per_user(events: DataFrame, deduplicate: bool, totals) -> DataFrame:
+def _per_user(events: DataFrame, deduplicate: bool, totals, census: Census | None = None) -> DataFrame:
     require_columns(events, SESSION_EVENTS.required, "events")
     stand_ins = {name: F.lit(value) for name, (value, _) in _OPTIONAL.items() if name not in events.columns}
 
     def summary(distinct: Step) -> Step:
         return lambda rows: totals(add_event_time(distinct(rows) if deduplicate else rows).withColumns(stand_ins))
 
-    return aggregate_per_key(fill_missing(events), "user_id", summary(drop_resent), summary(drop_resent_in_small_tasks))
+    filled = fill_missing(events)
+    census = census or take_census(filled.groupBy("user_id").count(), "user_id")
+    hot = summary(partial(drop_resent_in_small_tasks, rows=census.hot_rows))
+    return aggregate_per_key(filled, "user_id", summary(drop_resent), hot, census)
 
 
 def _all_totals(events: DataFrame) -> DataFrame:

@@ -36,12 +36,12 @@ def drop_resent(filled: DataFrame) -> DataFrame:
     return filled.groupBy(*compared).agg(F.expr("min(seq) AS seq"))
 
 
-def drop_resent_in_small_tasks(filled: DataFrame) -> DataFrame:
-    """``drop_resent`` for users whose events fill many tasks, none of which grows with the input.
+def drop_resent_in_small_tasks(filled: DataFrame, rows: int) -> DataFrame:
+    """``drop_resent`` for users whose events, ``rows`` in all, fill many tasks, none of which grows with the input.
 
     Copies are first dropped within lots, so that even an event sent millions of times is not gathered in one task.
     """
-    tasks = tasks_for(filled)
+    tasks = tasks_for(filled.sparkSession, rows)
     if tasks == 1:
         return drop_resent(filled)
     compared = [name for name in EVENT_COLUMNS if name in filled.columns]
