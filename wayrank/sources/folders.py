ingest_event_folders: decode each file's path once, not for every row

Symptom: Both passes over the delivered files worked out a file's relative path again for each of its rows.
Evidence: On 5M events in 316 files, inspecting the files took 11.9 CPU s and writing the table 36.7 CPU s.
Fix: Rows are counted, filtered and joined by the file address that Spark already supplies. It is decoded once per file. Numbering and quarantine are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 1211 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7289 -> 5511 s, shuffle 15.55 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 22.33 -> 22.33 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1595 -> 1319 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,6 +9,9 @@ from wayrank.sources import storage
 
 HIDDEN = "has a name that starts with _ or . and cannot be read"
 
+# The percent-encoded address of the file that a row was just read from.
+FILE_URI = "_metadata.file_path"
+
 # What writers leave beside their data: commit markers, checksums, summaries and unfinished attempts.
 _BOOKKEEPING = re.compile(
     r"(^|/)(_SUCCESS|_(common_)?metadata|_(started|committed)_[^/]+|\.[^/]+\.crc|_(temporary|spark_metadata)/.*)$"
@@ -29,7 +32,11 @@ class Folder:
         """A reader that enters every subfolder, whatever its name."""
         return self._spark.read.option("recursiveFileLookup", True)
 
-    def relative_path(self) -> Column:
-        """The path, as listed, of the file that a row was just read from."""
-        decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    def relative_path(self, uri: str = FILE_URI) -> Column:
+        """The path, as listed, of the file that the column ``uri`` names."""
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(self.root) + 2))
+
+    def uri_of(self, name: str) -> str:
+        """The ``FILE_URI`` of a listed file."""
+        return storage.resolve(self._spark, f"{self.root}/{name}")[1].toUri().toString()
